@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
 
 # Local time with a numeric UTC offset, e.g. 2012-01-20 12:42:49-07:00.
 OFFSET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
@@ -56,7 +59,7 @@ def strip_code_fences(c: str | Column) -> Column:
 
 def instant_to_utc(c: str | Column) -> Column:
     """An instant (TIMESTAMP) as UTC wall time (TIMESTAMP_NTZ), whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), _epoch_ntz())
 
 
 def utc_date(c: str | Column) -> Column:
