@@ -28,7 +28,11 @@ SCHEMAS = {
     "segments": "segment_id bigint, name string, category string, episode_id bigint, segment_order_in_episode int",
 }
 
-SCOPES = {"all": None, "cast": F.col("capacity") == "cast", "host": F.col("capacity") == "host"}
+
+
+def scopes() -> dict:
+    """Row filters of the three scopes: every row, cast members, hosts (exact, case-sensitive)."""
+    return {"all": None, "cast": F.col("capacity") == "cast", "host": F.col("capacity") == "host"}
 
 
 def staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -133,7 +137,7 @@ def show_segment_product(spark: SparkSession, folder: str) -> DataFrame:
 def show_top_participants(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five actors with the most distinct episodes, overall, as cast and as host."""
     product = show_actor_product(spark, folder)
-    top = W.top_participants(product, "actor_id", "episode_id", k, SCOPES)
+    top = W.top_participants(product, "actor_id", "episode_id", k, scopes())
     names = product.select("actor_id", "actor_name").dropDuplicates(["actor_id"])
     return top.join(names, "actor_id", "left").select(
         "scope", F.col("rank").cast("int").alias("rank"), "actor_id", "actor_name", F.col("_count").alias("episodes"))
@@ -141,7 +145,7 @@ def show_top_participants(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 def show_gender_ratio_by_year(spark: SparkSession, folder: str) -> DataFrame:
     product = show_actor_product(spark, folder)
-    return W.ratio_over_time(product, "season_year", "gender", "female", "male", SCOPES).select(
+    return W.ratio_over_time(product, "season_year", "gender", "female", "male", scopes()).select(
         "season_year", "scope", "female", "male", "ratio")
 
 
