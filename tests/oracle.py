@@ -42,12 +42,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted(((str(k), _norm(x)) for k, x in v.items()), key=lambda kv: kv[0]))
     if isinstance(v, bool):
         return int(v)
     return v
