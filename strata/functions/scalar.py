@@ -41,7 +41,7 @@ def text_after(c: str | Column, sep: str) -> Column:
 
 def strip_prefix(c: str | Column, prefix: str) -> Column:
     """Remove ``prefix`` when the text starts with it."""
-    return F.when(col(c).startswith(prefix), col(c).substr(len(prefix) + 1, F.lit(1 << 30))).otherwise(col(c))
+    return F.when(col(c).startswith(prefix), F.substring(col(c), len(prefix) + 1, 1 << 30)).otherwise(col(c))
 
 
 def safe_key(c: str | Column) -> Column:

@@ -27,6 +27,18 @@ def build_prompts(df: DataFrame, instruction: str, fields: list[str], key: str,
     return df.select(key, F.concat(F.lit(instruction), json_object(*fields)).alias(name))
 
 
+def _ship_by_value(factory: Callable[[], object]) -> None:
+    """Pickle the caller's model module and this module by value, so executors need neither installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in (getattr(factory, "__module__", "") or "", __name__):
+        module = sys.modules.get(name)
+        if module is not None and name not in ("__main__", "builtins"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 class _Pacer:
     """Keeps one partition under its share of a per-minute quota."""
 
@@ -55,6 +67,7 @@ def generate_text(df: DataFrame, model_factory: Callable[[], object], prompt: st
     """
     keys = keys or []
     options = dict(options or {})
+    _ship_by_value(model_factory)
     src = df.select(*keys, prompt)
     parts = parallel_calls or max(src.rdd.getNumPartitions(), 1)
     share = requests_per_minute / parts if requests_per_minute else None
@@ -133,6 +146,7 @@ def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], k
     Returns keys, text, score (NULL on error) and error ('' on success).
     """
     keys = keys or []
+    _ship_by_value(scorer_factory)
     src = df.select(*keys, text)
     parts = parallel_calls or max(src.rdd.getNumPartitions(), 1)
     share = rows_per_second * 60 / parts if rows_per_second else None

@@ -8,7 +8,7 @@ before them. Only one number per range (the offsets) reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
@@ -47,3 +47,35 @@ def assign_ids(df: DataFrame, order: list[str | Column], start: int = 1, name: s
         running += sizes.get(r, 0)
     offset_col = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range")) if offsets else F.lit(0)
     return tagged.withColumn(name, offset_col + F.col("_local") + F.lit(start)).drop("_mid", "_range", "_local")
+
+
+def running_sums(df: DataFrame, order: list[str | Column], sums: dict[str, str],
+                 num_ranges: int | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Running totals (first row through the current row, in ``order``) of several columns.
+
+    Rows are range-partitioned on the order and checkpointed; each range's
+    totals (one row per range) give the offsets, and a window partitioned by
+    range adds them to the sums inside the range. Returns the rows with the
+    running columns ``sums = {output: input}`` and the grand totals per input.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = _cols(order)
+    tagged = (df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    inputs = list(dict.fromkeys(sums.values()))
+    per_range = {r["_range"]: r for r in tagged.groupBy("_range").agg(
+        *[F.sum(c).alias(c) for c in inputs]).collect()}
+    totals = {c: 0 for c in inputs}
+    offsets = {c: [] for c in inputs}
+    for r in range(max(per_range) + 1 if per_range else 0):
+        for c in inputs:
+            offsets[c].append(totals[c])
+            totals[c] += (per_range[r][c] or 0) if r in per_range else 0
+    w = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = tagged.withColumns({
+        name: F.sum(src).over(w) + (F.get(F.array(*[F.lit(o).cast("long") for o in offsets[src]]), F.col("_range"))
+                                    if offsets[src] else F.lit(0))
+        for name, src in sums.items()})
+    return out.drop("_range"), totals

@@ -124,8 +124,7 @@ def weather_insert_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows = [{**{c: None for c in _INSERT_COLUMNS}, **d, "_id": f"ins-{i:06d}"} for i, d in enumerate(NEW_DOCUMENTS, 1)]
     new = spark.createDataFrame(rows, "_id string, st string, elevation int, callLetters string, "
                                       "qualityControlProcess string, dataSource string, type string")
-    taken = new.join(docs.select("_id"), "_id", "left_semi")
-    out = D.insert_documents(docs, new.join(taken, "_id", "left_anti"))
+    out = D.insert_documents(docs, new)
     path = new_location(spark, "weather_collection")
     write_documents(out, path)
     return spark.read.schema(WEATHER_SCHEMA).json(path).select(*_INSERT_COLUMNS)
