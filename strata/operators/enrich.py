@@ -132,10 +132,10 @@ def tag_provenance(df: DataFrame, cols: list[str], tag: str, column: str = "data
 
 def enrichment_coverage(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Rows per value of an extracted field (NULL as its own group) and their share of all rows."""
-    counts = df.groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias("cities"))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select(name, "cities", (F.col("cities") / F.col("_total")).cast("double").alias("share")))
+    counts = df.groupBy(value.alias(name)).agg(F.count(F.lit(1)).alias("cities")).cache()
+    total = counts.agg(F.sum("cities")).first()[0] or 0
+    share = F.col("cities") / F.lit(total) if total else F.lit(None)
+    return counts.select(name, "cities", share.cast("double").alias("share"))
 
 
 def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], keys: list[str] | None = None,

@@ -149,7 +149,7 @@ def list_edges(g: Graph, src_ids: DataFrame | None = None, edge_type: str | None
     if edge_type is not None:
         e = e.where(F.col("type") == edge_type)
     if src_ids is not None:
-        e = e.join(src_ids.select(F.col("id").alias("src")), "src", "left_semi")
+        e = e.join(src_ids.select(F.col("id").alias("src")), "src", "left_semi").select(*g.edges.columns)
     if last is not None:
         e = e.orderBy(F.desc("id")).limit(last)
     return e
@@ -260,15 +260,15 @@ def retype_edges(g: Graph, old: str, new: str, src: Node | None = None, dst: Nod
 def delete_edges(g: Graph, edge_ids: DataFrame) -> tuple[Graph, DataFrame]:
     """Delete the listed edges (column ``id``); vertices stay."""
     doomed = edge_ids.select("id").distinct()
-    return Graph(g.vertices, g.edges.join(doomed, "id", "left_anti")), doomed
+    return Graph(g.vertices, g.edges.join(doomed, "id", "left_anti").select(*g.edges.columns)), doomed
 
 
 def detach_delete(g: Graph, vertex_ids: DataFrame) -> Graph:
     """Delete vertices and every edge touching them, so no edge dangles."""
     doomed = vertex_ids.select("id").distinct()
     edges = (g.edges.join(doomed.select(F.col("id").alias("src")), "src", "left_anti")
-             .join(doomed.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    return Graph(g.vertices.join(doomed, "id", "left_anti"), edges)
+             .join(doomed.select(F.col("id").alias("dst")), "dst", "left_anti")).select(*g.edges.columns)
+    return Graph(g.vertices.join(doomed, "id", "left_anti").select(*g.vertices.columns), edges)
 
 
 def check_graph_unique(df: DataFrame, prop: str, name: str) -> DataFrame:

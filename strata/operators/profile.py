@@ -56,22 +56,23 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def attach_dictionary(df: DataFrame, lookup: DataFrame, key: str, value: str, name: str = "dictionary") -> DataFrame:
-    """Fold a small lookup into 'k:v,k:v,' (keys in binary order) and put it on every row.
+# Largest folded dictionary (characters) put on every row as a literal.
+MAX_DICTIONARY_CHARS = 1_000_000
 
-    The lookup is aggregated to a single row, which is broadcast; the join is
-    on a constant, so every row of ``df`` receives the same text.
-    """
-    folded = lookup.agg(
-        F.listagg(F.concat(F.col(key).cast("string"), F.lit(":"), F.col(value).cast("string"), F.lit(",")), F.lit(""))
-        .withinGroup(F.col(key).asc()).alias(name)
-    ).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(folded), "_one", "left").drop("_one")
 
+def fold_dictionary(lookup: DataFrame, key: str, value: str) -> str:
+    """'k:v,k:v,' over the lookup, keys in binary order; the lookup is small by contract and checked."""
+    folded = lookup.agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v")))),
+        lambda e: F.concat(e["k"], F.lit(":"), e["v"], F.lit(","))), "").alias("d")).first()["d"] or ""
+    if len(folded) > MAX_DICTIONARY_CHARS:
+        raise ValueError(f"dictionary of {len(folded)} characters is too large to attach to every row")
+    return folded
 
-def _interpolated_quantile(column: str, q: float) -> Column:
-    """Quantile with linear interpolation between closest ranks (position q*(n-1))."""
-    return F.percentile(F.col(column), F.lit(q))
+
+def attach_dictionary(df: DataFrame, lookup: DataFrame, key: str, value: str, name: str = "dictionary") -> DataFrame:
+    """Fold a small lookup into one 'k:v,k:v,' text and put it on every row (as a literal, no join)."""
+    return df.withColumn(name, F.lit(fold_dictionary(lookup, key, value)))
 
 
 def describe(df: DataFrame, cols: list[str], name: str = "measure") -> DataFrame:
@@ -119,30 +120,30 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
-    """Equal-width bins over min..max with the last bin closed; empty bins kept with count 0."""
+    """Equal-width bins over min..max with the last bin closed; empty bins kept with count 0.
+
+    The range (two numbers) comes from one aggregation; values are binned
+    against literals, counted per bin, and joined to the bin grid on the bin number.
+    """
     x = F.col(column).cast("double")
-    stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
+    lo, hi = df.agg(F.min(x), F.max(x)).first()
     spark = df.sparkSession
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    # The statistics are one row; joining on a constant broadcasts it to every task.
-    values =df.where(x.isNotNull()).select(x.alias("_v")).withColumn("_one", F.lit(1))
-    stats1 = stats.withColumn("_one", F.lit(1))
-    guess = F.floor((F.col("_v") - F.col("lo")) / width)
-    # Correct the floating-point guess so the bin obeys lower <= v < upper exactly.
-    exact = (F.when(F.col("_v") < F.col("lo") + guess * width, guess - 1)
-             .when(F.col("_v") >= F.col("lo") + (guess + 1) * width, guess + 1)
-             .otherwise(guess))
-    binned = values.join(F.broadcast(stats1), "_one").select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-            F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1))
-        ).cast("int").alias("bin")
-    ).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    edges = grid.withColumn("_one", F.lit(1)).join(F.broadcast(stats1), "_one").select(
-        "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
-    )
+    if lo is None:
+        return grid.select("bin", F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+                           F.lit(0).cast("long").alias("count"))
+    width = (hi - lo) / bins
+    v = F.col("_v")
+    guess = F.floor((v - F.lit(lo)) / F.lit(width)) if width > 0 else F.lit(0)
+    # Correct the floating-point guess so each bin obeys lower <= v < upper exactly.
+    exact = (F.when(v < F.lit(lo) + guess * F.lit(width), guess - 1)
+             .when(v >= F.lit(lo) + (guess + 1) * F.lit(width), guess + 1).otherwise(guess))
+    binned = (df.where(x.isNotNull()).select(x.alias("_v"))
+              .select((F.least(F.greatest(exact, F.lit(0)), F.lit(bins - 1)) if width > 0 else F.lit(0))
+                      .cast("int").alias("bin"))
+              .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
+    edges = grid.select("bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+                        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"))
     return edges.join(binned, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 

@@ -19,9 +19,8 @@ def update_where(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFr
 def _unique_source(src: DataFrame, on: list[str], what: str) -> DataFrame:
     """Fail when ``src`` holds a key twice: a write-back must match at most one source row."""
     counted = src.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*on)))
-    return counted.withColumn(
-        "_copies", F.when(F.col("_copies") > 1, F.raise_error(F.lit(f"duplicate source key in {what}")))
-        .otherwise(F.col("_copies"))
+    return counted.where(
+        F.when(F.col("_copies") > 1, F.raise_error(F.lit(f"duplicate source key in {what}"))).otherwise(F.lit(True))
     ).drop("_copies")
 
 

@@ -169,13 +169,11 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_country_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """'code:cities,' for every country code of the current cities, attached to every current city."""
-    current = city_current_state(spark, folder)
+    from strata.operators.profile import attach_dictionary
+
+    current = city_current_state(spark, folder).select("city_id", "country_code").cache()
     lookup = current.groupBy("country_code").agg(F.count(F.lit(1)).alias("cities"))
-    entries = F.array_sort(F.collect_list(F.struct("country_code", "cities")))
-    folded = lookup.agg(F.array_join(F.transform(entries, lambda e: F.concat(
-        e["country_code"], F.lit(":"), e["cities"].cast("string"), F.lit(","))), "").alias("dictionary"))
-    return (current.select("city_id", "country_code").withColumn("_one", F.lit(1))
-            .join(F.broadcast(folded.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    return attach_dictionary(current, lookup, "country_code", "cities")
 
 
 def city_livability_enrichment(spark: SparkSession, folder: str, model_factory: Callable[[], object],
