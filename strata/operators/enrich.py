@@ -172,3 +172,33 @@ def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], k
                 yield chunk
 
     return src.mapInPandas(run, schema)
+
+
+def enrich(target: DataFrame, key: str, instruction: str, fields: list[str], model_factory: Callable[[], object],
+           replies_path: str, value_path: str, column: str, mode: str = "overwrite", tag: str = "model",
+           requests_per_minute: float | None = None, options: dict | None = None) -> DataFrame:
+    """The whole enrichment: prompt each row, call the model, store the replies, parse, write back, tag.
+
+    ``mode`` is ``overwrite`` (every row takes the reply, NULL without one),
+    ``update`` (only rows with a reply change) or ``fill`` (only NULL cells
+    are filled). The key travels with the prompt, so the write-back never
+    depends on the model echoing it; the newest reply per key wins.
+    """
+    from strata.operators import tables as M
+
+    prompts = build_prompts(target, instruction, fields, key)
+    generate_text(prompts, model_factory, keys=[key], options=options,
+                  requests_per_minute=requests_per_minute).write.mode("overwrite").parquet(replies_path)
+    stored = target.sparkSession.read.parquet(replies_path)
+    parsed = parse_replies(stored, key_name="_echoed", value_path=value_path, value_name="_value")
+    usable = M.latest_per_key(parsed.where(F.col("parse_ok")).select(key, "_value", "generated_at"),
+                              [key], ["generated_at"]).select(key, F.col("_value").alias(column))
+    if column not in target.columns:
+        target = target.withColumn(column, F.lit(None).cast("string"))
+    if mode == "overwrite":
+        out = M.overwrite_from(target, usable, [key], {column: column})
+    elif mode == "update":
+        out = M.update_from(target, usable, [key], {column: column})
+    else:
+        out = M.fill_missing_from(target, usable, [key], {column: column})
+    return tag_provenance(out, [column], tag) if "data_source" in out.columns else out
