@@ -16,6 +16,25 @@ from strata.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
+# Target bytes per range: each range is sorted inside one task.
+RANGE_BYTES = 256 * 1024 * 1024
+MAX_RANGES = 100_000
+
+
+def range_count(df: DataFrame, requested: int | None = None) -> int:
+    """How many ranges to cut: the requested number, else enough for ~256 MB each (at least the
+    session's shuffle partitions), from the optimizer's size estimate of the input."""
+    if requested:
+        return requested
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return int(min(MAX_RANGES, max(base, -(-size // RANGE_BYTES))))
+
+
 def _cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -29,9 +48,8 @@ def assign_ids(df: DataFrame, order: list[str | Column], start: int = 1, name: s
     checkpointed to the shared checkpoint folder so that the numbers survive
     recomputation after a lost executor.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    n = range_count(df, num_ranges)
     keys = _cols(order)
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -58,9 +76,8 @@ def running_sums(df: DataFrame, order: list[str | Column], sums: dict[str, str],
     range adds them to the sums inside the range. Returns the rows with the
     running columns ``sums = {output: input}`` and the grand totals per input.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    n = range_count(df, num_ranges)
     keys = _cols(order)
     tagged = (df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
@@ -79,3 +96,26 @@ def running_sums(df: DataFrame, order: list[str | Column], sums: dict[str, str],
                                     if offsets[src] else F.lit(0))
         for name, src in sums.items()})
     return out.drop("_range"), totals
+
+
+def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> list[float | None]:
+    """Quantiles with linear interpolation between closest ranks (position q * (n - 1), 0-based).
+
+    Exact without holding the values in one task: the non-NULL values are
+    numbered in order by range partitioning, only the rows at the needed
+    positions are fetched, and the interpolation runs on those few values.
+    """
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return [None for _ in qs]
+    wanted = sorted({int(p) for q in qs for p in (q * (n - 1) // 1, -(-(q * (n - 1)) // 1))})
+    numbered = assign_ids(values, ["_v"], start=0, name="_pos")
+    picked = {r["_pos"]: r["_v"] for r in numbered.where(F.col("_pos").isin(wanted)).collect()}
+    out = []
+    for q in qs:
+        pos = q * (n - 1)
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        frac = pos - lo
+        out.append(picked[lo] + (picked[hi] - picked[lo]) * frac)
+    return out

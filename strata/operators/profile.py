@@ -61,7 +61,7 @@ MAX_DICTIONARY_CHARS = 1_000_000
 
 
 def fold_dictionary(lookup: DataFrame, key: str, value: str) -> str:
-    """'k:v,k:v,' over the lookup, keys in binary order; the lookup is small by contract and checked."""
+    """'k:v,k:v,' over the lookup, keys in binary order; the lookup is small by nature, and its size is checked."""
     folded = lookup.agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v")))),
         lambda e: F.concat(e["k"], F.lit(":"), e["v"], F.lit(","))), "").alias("d")).first()["d"] or ""
@@ -76,25 +76,26 @@ def attach_dictionary(df: DataFrame, lookup: DataFrame, key: str, value: str, na
 
 
 def describe(df: DataFrame, cols: list[str], name: str = "measure") -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles, max per column, as doubles."""
-    parts = []
+    """count, mean, sample std, min, interpolated quartiles, max per column, as doubles.
+
+    Moments come from one aggregation; quartiles are exact, by position in
+    the range-partitioned order (:func:`strata.operators.ordering.exact_quantiles`).
+    """
+    from strata.operators.ordering import exact_quantiles
+
+    rows = []
     for c in cols:
         x = F.col(c).cast("double")
-        parts.append(df.agg(
-            F.lit(c).alias(name),
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            F.percentile(x, F.lit(0.25)).alias("q25"),
-            F.percentile(x, F.lit(0.5)).alias("q50"),
-            F.percentile(x, F.lit(0.75)).alias("q75"),
-            F.max(x).alias("max"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        m = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                   F.min(x).alias("min"), F.max(x).alias("max")).first()
+        q25, q50, q75 = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        std = m["std"]
+        if std is not None and std != std:
+            std = None
+        rows.append((c, m["count"], m["mean"], std, m["min"], q25, q50, q75, m["max"]))
+    return df.sparkSession.createDataFrame(
+        rows, f"{name} string, count bigint, mean double, std double, min double, q25 double, q50 double, "
+              "q75 double, max double")
 
 
 def describe_frames(frames: dict[str, tuple[DataFrame, str]], name: str = "measure") -> DataFrame:

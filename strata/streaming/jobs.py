@@ -5,8 +5,8 @@ records which files were consumed.
 Exactly-once without a transactional table format: the target is kept as
 numbered versions ``<target>/v=<batch id>``. Batch N reads the newest
 version older than N, merges its rows and overwrites version N. A batch that
-is replayed after a crash (same id, same input, by the checkpoint's
-contract) rewrites the same version, so a restart at any point neither
+is replayed after a crash (same id, same input, as the checkpoint guarantees)
+rewrites the same version, so a restart at any point neither
 loses nor double-counts rows.
 """
 
