@@ -289,3 +289,18 @@ SHOW_LONG_SERVING_ACTORS_SQL = f"""
   FROM ({_FACT_SQL}) f JOIN actors a USING (actor_id)
   GROUP BY f.actor_id HAVING count(DISTINCT f.season_id) >= 10
 """
+
+
+def show_actor_capacity_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per actor, appearances in each capacity and their share of the actor's appearances (NULL capacity kept)."""
+    product = show_actor_product(spark, folder)
+    counts = product.groupBy("actor_id", "capacity").agg(F.count(F.lit(1)).alias("appearances"))
+    totals = counts.groupBy("actor_id").agg(F.sum("appearances").alias("_total"))
+    return counts.join(totals, "actor_id").select(
+        "actor_id", "capacity", "appearances", (F.col("appearances") / F.col("_total")).cast("double").alias("share"))
+
+
+SHOW_ACTOR_CAPACITY_MIX_SQL = f"""
+  WITH c AS (SELECT actor_id, capacity, count(*) AS appearances FROM ({_ACTOR_PRODUCT_SQL}) GROUP BY 1, 2)
+  SELECT actor_id, capacity, appearances, appearances / sum(appearances) OVER (PARTITION BY actor_id) AS share FROM c
+"""

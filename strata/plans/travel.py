@@ -345,3 +345,19 @@ TICKET_VALUE_COUNTS_SQL = """
   SELECT airline, stops, count(*) AS tickets FROM tickets GROUP BY airline, stops
   ORDER BY tickets DESC, airline NULLS FIRST, stops NULLS FIRST
 """
+
+
+def reservation_stay_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lodging chain: stays, mean and longest stay in nights, and mean payment per night."""
+    res = stores(spark, folder)["reservations"]
+    nights = F.datediff("dep_date", "arr_date")
+    return res.groupBy("prp_ch").agg(
+        F.count(F.lit(1)).alias("stays"), F.avg(nights).alias("mean_nights"), F.max(nights).alias("max_nights"),
+        (F.sum("pmt_amt") / F.sum(nights)).cast("double").alias("payment_per_night"))
+
+
+RESERVATION_STAY_LENGTHS_SQL = """
+  SELECT prp_ch, count(*) AS stays, avg(dep_date - arr_date) AS mean_nights, max(dep_date - arr_date) AS max_nights,
+         CAST(sum(pmt_amt) / sum(dep_date - arr_date) AS DOUBLE) AS payment_per_night
+  FROM reservations GROUP BY prp_ch
+"""

@@ -291,3 +291,20 @@ WEATHER_INSERT_DOCUMENTS_SQL = (
         + (f"'{d['qualityControlProcess']}'" if "qualityControlProcess" in d else "NULL")
         + f", '{d['dataSource']}', " + (f"'{d['type']}'" if "type" in d else "NULL") + "\n"
         for i, d in enumerate(NEW_DOCUMENTS, 1)))
+
+
+def weather_station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: reports, mean air temperature and highest wind rate, missing-value codes excluded."""
+    docs = reports(spark, folder)
+    temp = F.when(D.path("airTemperature.value") != F.lit(MISSING_CODES["air_temperature"]), D.path("airTemperature.value"))
+    wind = F.when(D.path("wind.speed.rate") != F.lit(MISSING_CODES["wind_rate"]), D.path("wind.speed.rate"))
+    return docs.groupBy("st").agg(F.count(F.lit(1)).alias("reports"), F.avg(temp).alias("mean_air_temperature"),
+                                  F.max(wind).alias("max_wind_rate"))
+
+
+WEATHER_STATION_SUMMARY_SQL = """
+  SELECT st, count(*) AS reports,
+         avg(CASE WHEN airTemperature.value <> 999.9 THEN airTemperature.value END) AS mean_air_temperature,
+         max(CASE WHEN wind.speed.rate <> 999.9 THEN wind.speed.rate END) AS max_wind_rate
+  FROM weather_reports GROUP BY st
+"""
