@@ -6,7 +6,7 @@ next state of the table as a DataFrame; callers write it to a new location.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,11 +17,14 @@ def update_where(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFr
 
 
 def _unique_source(src: DataFrame, on: list[str], what: str) -> DataFrame:
-    """Fail when ``src`` holds a key twice: a write-back must match at most one source row."""
-    counted = src.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*on)))
-    return counted.where(
-        F.when(F.col("_copies") > 1, F.raise_error(F.lit(f"duplicate source key in {what}"))).otherwise(F.lit(True))
-    ).drop("_copies")
+    """Fail when ``src`` holds a key twice: a write-back must match at most one source row.
+
+    The check is a grouped count (partial aggregation, so a hot key costs one
+    row per task) run before the write-back is planned.
+    """
+    if src.groupBy(*on).count().where(F.col("count") > 1).limit(1).count() > 0:
+        raise ValueError(f"duplicate source key in {what}")
+    return src
 
 
 def _match(df: DataFrame, src: DataFrame, on: list[str], cols: dict[str, str], what: str) -> DataFrame:

@@ -136,9 +136,10 @@ def show_segment_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def show_top_participants(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five actors with the most distinct episodes, overall, as cast and as host."""
-    product = show_actor_product(spark, folder)
+    t, fact, dims = _model(spark, folder)
+    product = actor_product(fact, dims)
     top = W.top_participants(product, "actor_id", "episode_id", k, scopes())
-    names = product.select("actor_id", "actor_name").dropDuplicates(["actor_id"])
+    names = dims["actor"].select("actor_id", "actor_name")
     return top.join(names, "actor_id", "left").select(
         "scope", F.col("rank").cast("int").alias("rank"), "actor_id", "actor_name", F.col("_count").alias("episodes"))
 
