@@ -2,11 +2,9 @@
 
 import datetime as dt
 import json
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators import enrich as E
 from strata.operators import models as K
