@@ -1,13 +1,14 @@
 """Incremental jobs on Structured Streaming: the file source feeds micro-batches,
-``foreachBatch`` merges each one into a target table, and the checkpoint
+``foreachBatch`` folds each one into a target table, and the checkpoint
 records which files were consumed.
 
-Exactly-once without a transactional table format: the target is kept as
-numbered versions ``<target>/v=<batch id>``. Batch N reads the newest
-version older than N, merges its rows and overwrites version N. A batch that
-is replayed after a crash (same id, same input, as the checkpoint guarantees)
-rewrites the same version, so a restart at any point neither
-loses nor double-counts rows.
+Exactly-once without a transactional table format, at a cost proportional
+to the batch rather than to the table: each micro-batch writes only its own
+aggregated delta, ``<target>/delta/v=<batch id>``, overwriting it when the
+batch is replayed after a crash (same id and same input, as the checkpoint
+guarantees). The table is the combination of the newest snapshot and the
+deltas after it; every ``compact_every`` batches the combination is written
+as a new snapshot, so reads never scan more than that many deltas.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,13 @@ from strata.operators import tables as M
 from strata.session import stable_location
 
 
-# ---- versioned target -------------------------------------------------------------
+# ---- delta-versioned target ----------------------------------------------------------
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed versions of a target (those with a _SUCCESS marker), oldest first."""
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed versions under a folder (those with a _SUCCESS marker), oldest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return []
@@ -42,21 +44,29 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(found)
 
 
-def read_target(spark: SparkSession, target: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-    """The newest committed version (older than ``before`` when given), or an empty table."""
-    versions = [v for v in _versions(spark, target) if before is None or v < before]
-    if not versions:
+def read_target(spark: SparkSession, target: str, schema: StructType | str,
+                combine: Callable[[DataFrame], DataFrame], upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto`` (default: all committed batches): newest snapshot plus later deltas."""
+    snaps = [v for v in _versions(spark, f"{target}/snapshot") if upto is None or v <= upto]
+    base = snaps[-1] if snaps else -1
+    deltas = [v for v in _versions(spark, f"{target}/delta") if v > base and (upto is None or v <= upto)]
+    parts = ([spark.read.schema(schema).parquet(f"{target}/snapshot/v={base:012d}")] if snaps else [])
+    if deltas:
+        parts.append(spark.read.schema(schema).parquet(*[f"{target}/delta/v={v:012d}" for v in deltas]))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/v={versions[-1]:012d}")
+    return combine(reduce(DataFrame.unionByName, parts))
 
 
-def merge_batches(target: str, schema: StructType | str,
-                  merge: Callable[[DataFrame, DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function: ``merge(previous_state, batch, batch_id)`` written as version ``batch_id``."""
+def fold_batches(target: str, schema: StructType | str, delta: Callable[[DataFrame, int], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function: write ``delta(batch, batch_id)`` as that batch's version, compacting now and then."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_target(spark, target, schema, before=batch_id)
-        merge(previous, batch, batch_id).write.mode("overwrite").parquet(f"{target}/v={batch_id:012d}")
+        delta(batch, batch_id).write.mode("overwrite").parquet(f"{target}/delta/v={batch_id:012d}")
+        if (batch_id + 1) % compact_every == 0:
+            state = read_target(spark, target, schema, combine, upto=batch_id)
+            state.write.mode("overwrite").parquet(f"{target}/snapshot/v={batch_id:012d}")
     return run
 
 
@@ -87,22 +97,25 @@ APPEARANCE_SCHEMA = ("appearance_id bigint, actor_id bigint, role string, capaci
 _SEGMENT_COUNTS = "actor_id bigint, capacity string, segment_id bigint, appearances bigint"
 
 
-def _add_segment_counts(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    counts = batch.groupBy("actor_id", "capacity", "segment_id").agg(F.count(F.lit(1)).alias("appearances"))
-    return (previous.unionByName(counts).groupBy("actor_id", "capacity", "segment_id")
-            .agg(F.sum("appearances").alias("appearances")))
+def _segment_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.groupBy("actor_id", "capacity", "segment_id").agg(F.count(F.lit(1)).alias("appearances"))
 
 
-def appearance_counts_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def _sum_segment_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("actor_id", "capacity", "segment_id").agg(F.sum("appearances").alias("appearances"))
+
+
+def appearance_counts_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None,
+                             compact_every: int = 20) -> DataFrame:
     """Running appearances and distinct segments per (actor, capacity); NULL capacity is its own group.
 
-    The target holds counts per (actor, capacity, segment), merged additively
-    batch by batch; the distinct segment count is read off it.
+    Each batch adds its counts per (actor, capacity, segment); the distinct
+    segment count is read off the combined counts.
     """
     target = f"{state_dir}/target"
     run_stream(spark, source, APPEARANCE_SCHEMA, f"{state_dir}/checkpoint",
-               merge_batches(target, _SEGMENT_COUNTS, _add_segment_counts), max_files=max_files)
-    state = read_target(spark, target, _SEGMENT_COUNTS)
+               fold_batches(target, _SEGMENT_COUNTS, _segment_counts, _sum_segment_counts, compact_every), max_files=max_files)
+    state = read_target(spark, target, _SEGMENT_COUNTS, _sum_segment_counts)
     return state.groupBy("actor_id", "capacity").agg(F.sum("appearances").cast("long").alias("appearances"),
                                                      F.count(F.lit(1)).alias("segments"))
 
@@ -113,17 +126,26 @@ CITY_SCHEMA = ("city_id bigint, name string, country_code string, district strin
                "livability string, data_source string, load_time timestamp")
 
 
-def _upsert_latest(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    return M.latest_per_key(previous.unionByName(batch.select(*previous.columns)), ["city_id"], ["load_time"])
+_CITY_COLUMNS = [c.split()[0] for c in CITY_SCHEMA.split(", ")]
+
+
+def _latest_city(df: DataFrame) -> DataFrame:
+    return M.latest_per_key(df.select(*_CITY_COLUMNS), ["city_id"], ["load_time"])
+
 
+def _batch_latest(batch: DataFrame, batch_id: int) -> DataFrame:
+    return _latest_city(batch)
 
-def city_upsert_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+
+def city_upsert_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None,
+                       compact_every: int = 20) -> DataFrame:
     """Upsert each micro-batch into a table keyed by city_id; the greatest load_time wins, so late rows
-    and repeats never overwrite newer data."""
+    and repeats never overwrite newer data (the batch keeps its latest row per city; the table is the
+    latest over snapshot and batches)."""
     target = f"{state_dir}/target"
     run_stream(spark, source, CITY_SCHEMA, f"{state_dir}/checkpoint",
-               merge_batches(target, CITY_SCHEMA, _upsert_latest), max_files=max_files)
-    return read_target(spark, target, CITY_SCHEMA)
+               fold_batches(target, CITY_SCHEMA, _batch_latest, _latest_city, compact_every), max_files=max_files)
+    return read_target(spark, target, CITY_SCHEMA, _latest_city)
 
 
 # ---- daily repository activity -----------------------------------------------------------
@@ -133,7 +155,12 @@ EVENT_SCHEMA = ("row_index bigint, repo_id bigint, repo_name string, event_type
 _DAILY = "day date, repo_id bigint, event_type string, events bigint"
 
 
-def daily_activity_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def _sum_daily(df: DataFrame) -> DataFrame:
+    return df.groupBy("day", "repo_id", "event_type").agg(F.sum("events").cast("long").alias("events"))
+
+
+def daily_activity_stream(spark: SparkSession, source: str, state_dir: str, max_files: int | None = None,
+                          compact_every: int = 20) -> DataFrame:
     """Events per UTC day, repository and event type from cleaned rows.
 
     Copies of a row (same row_index) are dropped by streaming de-duplication
@@ -147,25 +174,27 @@ def daily_activity_stream(spark: SparkSession, source: str, state_dir: str, max_
     target = f"{state_dir}/target"
     quarantine = f"{state_dir}/quarantine"
 
-    def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
         clean, bad = clean_events(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         day = F.to_date(F.col("event_time"))
-        counts = clean.groupBy(day.alias("day"), "repo_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
-        return (previous.unionByName(counts).groupBy("day", "repo_id", "event_type")
-                .agg(F.sum("events").cast("long").alias("events")))
+        return clean.groupBy(day.alias("day"), "repo_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
 
-    run_stream(spark, source, EVENT_SCHEMA, f"{state_dir}/checkpoint", merge_batches(target, _DAILY, merge),
+    run_stream(spark, source, EVENT_SCHEMA, f"{state_dir}/checkpoint", fold_batches(target, _DAILY, delta, _sum_daily, compact_every),
                transform=lambda df: df.dropDuplicates(["row_index"]), max_files=max_files)
-    return read_target(spark, target, _DAILY)
+    return read_target(spark, target, _DAILY, _sum_daily)
 
 
 # ---- jobs over a folder of tables ---------------------------------------------------------
 
+# Bumped whenever the layout of a stream's target changes, so old state is never misread.
+STATE_LAYOUT = "deltas-1"
+
+
 def _state_dir(spark: SparkSession, name: str, folder: str) -> str:
     """A state folder that stays the same for the same input, so a rerun resumes from its checkpoint."""
     digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return stable_location(spark, f"streams/{name}/{digest}")
+    return stable_location(spark, f"streams/{STATE_LAYOUT}/{name}/{digest}")
 
 
 def actor_appearance_stream(spark: SparkSession, folder: str) -> DataFrame:

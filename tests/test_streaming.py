@@ -39,11 +39,13 @@ def test_city_upsert_restart(spark, data_dir):
     loads = city.city_loads(spark, data_dir)
     paths = _split(loads, os.path.join(work, "split"), 6)
     source = os.path.join(work, "source")
+    state = os.path.join(work, "state")
     _feed(paths[:3], source)
-    jobs.city_upsert_stream(spark, source, os.path.join(work, "state"), max_files=1)
+    jobs.city_upsert_stream(spark, source, state, max_files=1, compact_every=2)
     _feed(paths[3:], source)
-    got = jobs.city_upsert_stream(spark, source, os.path.join(work, "state"), max_files=1)
-    again = jobs.city_upsert_stream(spark, source, os.path.join(work, "state"), max_files=1)
+    got = jobs.city_upsert_stream(spark, source, state, max_files=1, compact_every=2)
+    again = jobs.city_upsert_stream(spark, source, state, max_files=1, compact_every=2)
+    assert os.listdir(os.path.join(state, "target", "snapshot"))
     want = city.current_state(loads)
     assert _rows(got, ["city_id"]) == _rows(want, ["city_id"])
     assert _rows(again, ["city_id"]) == _rows(want, ["city_id"])
