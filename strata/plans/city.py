@@ -31,10 +31,12 @@ INSTRUCTION = ("Rate how pleasant daily life is in the city described below. Ans
 
 
 def city_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """All load batches of the city staging table, read with the declared schema."""
     return read_table(spark, folder, "city_loads", CITY_SCHEMA)
 
 
 def model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored replies of the text model, read with the declared schema."""
     return read_table(spark, folder, "model_replies", REPLY_SCHEMA)
 
 
@@ -44,10 +46,12 @@ def current_state(loads: DataFrame) -> DataFrame:
 
 
 def city_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest load of every city (greatest load_time), whatever order the rows arrive in."""
     return current_state(city_loads(spark, folder))
 
 
 def city_load_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """(city_id, load_time) pairs delivered on more than one row, with their number of copies."""
     return (city_loads(spark, folder).groupBy("city_id", "load_time").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
@@ -106,10 +110,12 @@ def pending_city_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ---- prompts, replies, write-back ---------------------------------------------
 
 def build_city_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One prompt per current city: the rating instruction followed by the city as compact JSON."""
     return E.build_prompts(city_current_state(spark, folder), INSTRUCTION, PROMPT_FIELDS, "city_id")
 
 
 def parse_model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reply cleaned of code fences and parsed: echoed city id, livability JSON, parse flag."""
     return E.parse_replies(model_replies(spark, folder)).select("request_id", "city_id", "livability", "parse_ok")
 
 
@@ -154,14 +160,17 @@ def livability_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def livability_update_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities with a usable reply take its livability and the 'model' tag; the others keep theirs."""
     return _write_back(spark, folder, "update", "livability_update")
 
 
 def livability_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Only cities whose livability is NULL and that have a usable reply take the reply's value."""
     return _write_back(spark, folder, "fill", "livability_fill")
 
 
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """After the overwrite, cities per walkability score (NULL as its own group) and their share."""
     city = livability_overwrite(spark, folder)
     walk = F.try_variant_get(F.try_parse_json("livability"), F.lit("$.walkability"), "int")
     return E.enrichment_coverage(city, walk, "walkability")

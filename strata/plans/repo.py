@@ -26,6 +26,7 @@ EVENT_TYPES = ["commit", "issue", "pull_request"]
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw export, read with its declared schema."""
     return read_table(spark, folder, "repo_events", EVENT_SCHEMA)
 
 
@@ -39,6 +40,7 @@ def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows of the export (see clean_events), without writing anything."""
     return clean_events(raw_events(spark, folder))[0]
 
 
@@ -52,6 +54,7 @@ def repo_events_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_repo_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type, the repository with most cleaned events, with its first and last event."""
     return L.busiest(cleaned(spark, folder), ["event_type"], "repo_id", "event_time").select(
         "event_type", "repo_id", "events", "first_event", "last_event")
 
@@ -61,11 +64,13 @@ def _busiest_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repo_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC year in each event type's busiest repository, ranked."""
     return L.activity_by_period(_busiest_rows(spark, folder), ["event_type"], F.year("event_time"), "year").select(
         "event_type", "year", "events", "rank")
 
 
 def repo_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per month of the busiest year of each event type's busiest repository, ranked."""
     rows = _busiest_rows(spark, folder)
     years = L.activity_by_period(rows, ["event_type"], F.year("event_time"), "year").where(F.col("rank") == 1)
     top = years.select(F.col("event_type").alias("_type"), F.col("year"))
@@ -76,6 +81,7 @@ def repo_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repo_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC hour of day in each event type's busiest repository, ranked."""
     return L.activity_by_period(_busiest_rows(spark, folder), ["event_type"], F.hour("event_time"), "hour").select(
         "event_type", "hour", "events", "rank")
 
@@ -86,18 +92,21 @@ def _busiest_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_pr_contributors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top five pull-request contributors of the busiest repository, over all and merged requests."""
     scopes = {"all": None, "merged": F.col("pr_merge_status") == "merged"}
     return L.top_contributors(_busiest_pull_requests(spark, folder), "contributor_name", k, scopes).select(
         "scope", "rank", "contributor_name", "prs", "contributors")
 
 
 def pr_acceptance_rates(spark: SparkSession, folder: str, min_prs: int = 3) -> DataFrame:
+    """Per contributor with at least three requests: total, merged, unmerged and rounded merge percent."""
     active = L.keep_active(_busiest_pull_requests(spark, folder), "contributor_name", min_prs)
     return L.acceptance_rates(active, "contributor_name", F.col("pr_merge_status") == "merged").select(
         "contributor_name", "total", "merged", "unmerged", "percent")
 
 
 def pr_cohort_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Mean merge percent of the five busiest against the five least busy active contributors."""
     rates = pr_acceptance_rates(spark, folder)
     found = L.compare_cohorts(rates, "contributor_name", "total", "percent", k)
     cohorts = spark.createDataFrame([("top",), ("bottom",)], "cohort string")
@@ -106,15 +115,18 @@ def pr_cohort_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFr
 
 
 def repo_time_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and first and last event time per repository and event type."""
     return A.time_span(cleaned(spark, folder), "event_time", ["repo_id", "event_type"]).select(
         "repo_id", "event_type", "events", "first_event", "last_event")
 
 
 def repo_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and exact repeated rows per event type of the raw export."""
     return count_duplicates(raw_events(spark, folder), by=["event_type"]).select("event_type", "rows", "duplicates")
 
 
 def active_pr_authors(spark: SparkSession, folder: str, min_prs: int = 20) -> DataFrame:
+    """Per repository, contributors with at least twenty pull requests that carry a merge status."""
     raw = raw_events(spark, folder).where((F.col("event_type") == "pull_request") & F.col("contributor_name").isNotNull())
     return (raw.groupBy("repo_id", "contributor_name")
             .agg(F.count("pr_merge_status").alias("prs"), F.count_if(F.col("pr_merge_status") == "merged").alias("merged"))
@@ -135,6 +147,7 @@ def repo_contributors_approx(spark: SparkSession, folder: str, lg_k: int = 14) -
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, type and non-NULL count of each column of the raw export, with the row count."""
     return A.profile_columns(read_table(spark, folder, "repo_events"))
 
 
@@ -143,6 +156,7 @@ PROJECT_TABLES = ["repo_events", "actors", "seasons", "episodes", "segments", "a
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every project table with its row count, repeats included."""
     return inventory({t: read_table(spark, folder, t) for t in PROJECT_TABLES})
 
 

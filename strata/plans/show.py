@@ -53,6 +53,7 @@ def fact_table(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def dimensions(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Actor, season, segment and episode dimensions (the episode one with its segment count)."""
     actor = W.build_dimension(t["actors"], {"actor_id": "actor_id", "actor_name": "actor_name", "gender": "gender"})
     season = W.build_dimension(t["seasons"], {"season_id": "season_id", "season_year": "year",
                                               "season_num_episode_in_season": "num_episode_in_season"})
@@ -68,6 +69,7 @@ def dimensions(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def actor_product(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with the actor's name and the season year as a date."""
     return (fact.join(dims["actor"].select("actor_id", "actor_name"), "actor_id", "inner")
             .join(dims["season"].select("season_id", "season_year"), "season_id", "inner")
             .select("appearance_id", "actor_id", "actor_name", "gender", "capacity",
@@ -120,16 +122,19 @@ def show_star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def show_episode_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes that have segments, each with its number of distinct segments."""
     return dimensions(staging(spark, folder))["episode"].select(
         "episode_id", "episode_aired_at", "season_id", "episode_order_in_season", "num_segments_in_episode")
 
 
 def show_actor_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The actor data product: every fact row with actor name, episode and season year."""
     _, fact, dims = _model(spark, folder)
     return actor_product(fact, dims)
 
 
 def show_segment_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment data product: one row per segment with appearances, with episode and season data."""
     _, fact, dims = _model(spark, folder)
     return segment_product(fact, dims)
 
@@ -145,17 +150,20 @@ def show_top_participants(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 
 def show_gender_ratio_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Female-to-male appearance ratio per season year, overall, for cast and for hosts."""
     product = show_actor_product(spark, folder)
     return W.ratio_over_time(product, "season_year", "gender", "female", "male", scopes()).select(
         "season_year", "scope", "female", "male", "ratio")
 
 
 def show_segments_per_episode(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments per episode in episode order, for the segments-over-time chart."""
     product = show_segment_product(spark, folder)
     return W.children_over_time(product, "episode_id", ["season_year", "episode_aired_at", "num_segments_in_episode"])
 
 
 def show_term_mentions_by_year(spark: SparkSession, folder: str, term: str = "Mayor Brackwell") -> DataFrame:
+    """Per season year, segments whose name contains the term (case-sensitive)."""
     product = show_segment_product(spark, folder)
     return W.mentions_over_time(product, "season_year", "segment_name", term, "segment_id", "segments")
 
@@ -179,6 +187,7 @@ def show_referential_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def show_long_serving_actors(spark: SparkSession, folder: str, min_seasons: int = 10) -> DataFrame:
+    """Actors appearing in at least ten distinct seasons, with season, episode and appearance counts."""
     t, fact, _ = _model(spark, folder)
     per_actor = fact.groupBy("actor_id").agg(
         F.countDistinct("season_id").alias("seasons"), F.countDistinct("episode_id").alias("episodes"),

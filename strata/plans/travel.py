@@ -110,11 +110,13 @@ def travel_store_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_column_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shopper cell breaking the not-null or maximum-length rule, with the value's length."""
     shoppers = stores(spark, folder)["shoppers"]
     return C.column_violations(shoppers, "cust_id", _required("shoppers"), SHOPPER_MAX_LENGTHS)
 
 
 def orphan_customer_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservations and tickets whose customer id matches no shopper."""
     t = stores(spark, folder)
     res = C.check_foreign_key(t["reservations"], t["shoppers"], "cust_id", "cust_id").select(
         F.lit("reservations").alias("source"), F.col("res_id").cast("string").alias("row_id"), "cust_id")
@@ -139,6 +141,7 @@ def shoppers_other_city_currency(spark: SparkSession, folder: str, currency: str
 def nonstop_tickets_in_range(spark: SparkSession, folder: str, airline: str = "Larkspur Air",
                              stops: str = "non-stop", start: dt.date = dt.date(2020, 1, 1),
                              end: dt.date = dt.date(2024, 12, 31), n: int = 5) -> DataFrame:
+    """The earliest five non-stop tickets of one airline departing in a date range, with emails."""
     t = stores(spark, folder)
     picked = t["tickets"].where((F.col("airline") == airline) & (F.col("stops") == stops)
                                 & F.col("dep_date").between(F.lit(start), F.lit(end)))
@@ -177,6 +180,7 @@ def delete_airline_tickets(spark: SparkSession, folder: str, airline: str = "Sal
 
 
 def shoppers_add_point_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers with two integer reward-point columns added when absent (NULL everywhere)."""
     shoppers = stores(spark, folder)["shoppers"]
     added = alter_columns(shoppers, add={"reservations_points": "int", "travel_points": "int"})
     return added.select("cust_id", "email", "reservations_points", "travel_points")
@@ -209,21 +213,25 @@ def synthetic_reservations(spark: SparkSession, folder: str, n: int = 1000, seed
 
 def stay_age_by_postal_prefix(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 12, 31),
                               min_avg: float = 3.0) -> DataFrame:
+    """Per two-character postal prefix: reservations and mean age in calendar years, high means kept."""
     res = stores(spark, folder)["reservations"]
     return A.average_age_by_prefix(res, "postal_cd", "arr_date", as_of.year, min_avg)
 
 
 def dense_reservation_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense sequential numbers for reservations in arrival-date order, then by res_id."""
     res = stores(spark, folder)["reservations"].select("res_id", "arr_date")
     return assign_ids(res, ["arr_date", "res_id"], start=1, name="seq").select("res_id", "seq")
 
 
 def describe_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, exact quartiles and maximum of payments and ticket amounts."""
     t = stores(spark, folder)
     return A.describe_frames({"pmt_amt": (t["reservations"], "pmt_amt"), "tik_amt": (t["tickets"], "tik_amt")})
 
 
 def ticket_amount_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Ten equal-width bins of ticket amounts, empty bins included."""
     return A.histogram(stores(spark, folder)["tickets"], "tik_amt", bins)
 
 
@@ -236,6 +244,7 @@ def payment_quartiles_approx(spark: SparkSession, folder: str, accuracy: int = 1
 
 
 def ticket_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per airline and number of stops, highest first."""
     return A.value_counts(stores(spark, folder)["tickets"], ["airline", "stops"], name="tickets")
 
 

@@ -38,23 +38,27 @@ def _ranked(df: DataFrame, by, cols: list[str]) -> DataFrame:
 
 
 def weather_pressure_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with pressure strictly between 1008 and 1050, ranked by pressure."""
     p = D.path("pressure.value")
     hits = D.find(reports(spark, folder), (p > 1008) & (p < 1050))
     return _ranked(hits, [p.asc()], ["rank", "pressure", "ts"])
 
 
 def weather_call_letters_either(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose call letters are VC42 or TQBX."""
     c = F.col("callLetters")
     return D.find(reports(spark, folder), (c == "VC42") | (c == "TQBX"), ["_id", "ts", "callLetters", "type"])
 
 
 def weather_windy_low_dewpoint_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with wind rate above 12 and dew-point quality '9', ranked by wind rate."""
     rate = D.path("wind.speed.rate")
     hits = D.find(reports(spark, folder), (rate > 12) & (D.path("dewPoint.quality") == "9"))
     return _ranked(hits, [rate.asc()], ["_id", "rank", "wind", "dewPoint"])
 
 
 def weather_discrepancy_or_cold(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with discrepancy '2' or a temperature just below zero, ranked by temperature."""
     t = D.path("airTemperature.value")
     cond = (D.path("precipitationEstimatedObservation.discrepancy") == "2") | ((t > -5.0) & (t < 0))
     hits = D.find(reports(spark, folder), cond)
@@ -62,18 +66,21 @@ def weather_discrepancy_or_cold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_low_ceiling(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with a cloud ceiling below 50000, with sky and visibility, ranked by ceiling."""
     h = D.path("skyCondition.ceilingHeight.value")
     hits = D.find(reports(spark, folder), h < 50000)
     return _ranked(hits, [h.asc()], ["_id", "rank", "skyCondition", "ts", "visibility"])
 
 
 def weather_first_past_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose first manual past-weather entry has condition '0'."""
     cond = D.path("pastWeatherObservationManual.0.atmosphericCondition.value") == "0"
     return D.find(reports(spark, folder), cond, ["pastWeatherObservationManual", "precipitationEstimatedObservation",
                                                   "presentWeatherObservationManual"])
 
 
 def weather_present_condition_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose first present-weather code is '05' and wave period exceeds 3."""
     cond = ((D.path("presentWeatherObservationManual.0.condition") == "05")
             & (D.path("waveMeasurement.waves.period") > 3))
     return D.find(reports(spark, folder), cond, ["_id", "presentWeatherObservationManual",
@@ -81,6 +88,7 @@ def weather_present_condition_waves(spark: SparkSession, folder: str) -> DataFra
 
 
 def weather_fourth_section_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose fourth section is MD1, temperature above 200 and cavok 'N'."""
     t = D.path("airTemperature.value")
     cond = (D.path("sections.3") == "MD1") & (t > 200) & (D.path("skyCondition.cavok") == "N")
     hits = D.find(reports(spark, folder), cond)
@@ -88,6 +96,7 @@ def weather_fourth_section_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_past_period_or_latitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose first past period is in (2, 6) or latitude in (50, 62), ranked by period."""
     period = D.path("pastWeatherObservationManual.0.period.value")
     lat = D.path("position.coordinates.1")
     hits = D.find(reports(spark, folder), ((period > 2) & (period < 6)) | ((lat > 50) & (lat < 62)))
@@ -96,6 +105,7 @@ def weather_past_period_or_latitude(spark: SparkSession, folder: str) -> DataFra
 
 
 def weather_within_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports inside a longitude-latitude box with their measurements, ranked by longitude."""
     coords = D.path("position.coordinates")
     hits = D.find(reports(spark, folder), D.within_box(coords, (-141.0, -52.6), (41.6, 83.2)))
     hits = hits.withColumn("_lon", F.get(coords, 0)).withColumn("position", *D.project_paths(hits, {"position": ["coordinates"]}))
@@ -131,6 +141,7 @@ def weather_insert_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_set_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Field updates on one document and on all matches, with the new Review field as text."""
     docs = reports(spark, folder)
     first = D.nth_smallest_id(docs, n=1)
     out = D.set_fields(docs, F.col("_id") == F.lit(first), {"callLetters": F.lit("QZRT"), "dataSource": F.lit("3")})
@@ -141,12 +152,14 @@ def weather_set_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_push_section(spark: SparkSession, folder: str) -> DataFrame:
+    """DP1 appended to the sections of the document with the smallest id."""
     docs = reports(spark, folder)
     first = D.nth_smallest_id(docs, n=1)
     return D.push_value(docs, F.col("_id") == F.lit(first), "sections", "DP1").select("_id", "sections")
 
 
 def weather_delete_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids left after deleting one document by id and all documents matching two ranges."""
     docs = reports(spark, folder)
     second = D.nth_smallest_id(docs, n=2)
     out = D.delete_documents(docs, F.col("_id") == F.lit(second))
@@ -158,6 +171,7 @@ def weather_delete_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of reports equal in every field but the id, with the id to keep."""
     return D.duplicate_groups(reports(spark, folder), "_id", ["st", "ts"]).select("keep_id", "st", "ts", "copies")
 
 
@@ -166,6 +180,7 @@ MISSING_CODES = {"air_temperature": 999.9, "dew_point": 999.9, "pressure": 9999.
 
 
 def weather_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of four measurements, missing-value codes excluded, partners ranked."""
     docs = reports(spark, folder)
     raw = {"air_temperature": D.path("airTemperature.value"), "dew_point": D.path("dewPoint.value"),
            "pressure": D.path("pressure.value"), "wind_rate": D.path("wind.speed.rate")}
