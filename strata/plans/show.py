@@ -104,11 +104,11 @@ def show_star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     Each run writes into a fresh folder and replaces (never appends to) what
     it writes; the returned fact rows are read back from the written table.
     """
+    from strata.sources.catalog import reload_staging
+
     run = new_location(spark, "show")
-    staged = {}
-    for name, df in staging(spark, folder).items():
-        df.write.mode("overwrite").parquet(f"{run}/staging/{name}")
-        staged[name] = spark.read.parquet(f"{run}/staging/{name}")
+    staged = {name: reload_staging(spark, f"show_staging_{name}", df, f"{run}/staging/{name}")
+              for name, df in staging(spark, folder).items()}
     fact = fact_table(staged)
     fact.write.mode("overwrite").parquet(f"{run}/model/fact_appearance")
     fact = spark.read.parquet(f"{run}/model/fact_appearance")
