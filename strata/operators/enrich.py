@@ -58,17 +58,21 @@ class _Pacer:
 def generate_text(df: DataFrame, model_factory: Callable[[], object], prompt: str = "prompt",
                   keys: list[str] | None = None, options: dict | None = None,
                   requests_per_minute: float | None = None, batch_size: int = 16,
-                  parallel_calls: int | None = None) -> DataFrame:
+                  parallel_calls: int | None = None, trial: int | None = None) -> DataFrame:
     """One reply per prompt: keys, prompt, reply, reply_status ('' on success), generated_at.
 
-    ``parallel_calls`` (default: the number of input partitions) is how many
-    partitions call the model at the same time; each gets an equal share of
-    ``requests_per_minute``.
+    ``options`` (temperature, output tokens, top-p, top-k, ...) are passed to
+    the model unchanged. ``trial`` limits the call to the first rows by key,
+    to try a prompt before paying for the whole table. ``parallel_calls``
+    (default: the number of input partitions) is how many partitions call the
+    model at the same time; each gets an equal share of ``requests_per_minute``.
     """
     keys = keys or []
     options = dict(options or {})
     _ship_by_value(model_factory)
     src = df.select(*keys, prompt)
+    if trial is not None:
+        src = src.orderBy(*keys).limit(trial)
     parts = parallel_calls or max(src.rdd.getNumPartitions(), 1)
     share = requests_per_minute / parts if requests_per_minute else None
     schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in keys)

@@ -91,3 +91,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def sanitize_name(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]", "_", name).lower()
+
+
+def load_folder_scan(spark: SparkSession, pattern: str, schema: StructType | str, skip: list[str] | None = None,
+                     fmt: str = "csv") -> DataFrame:
+    """Files sharing one schema read in a single scan, each row tagged with its table name.
+
+    The name comes from the file name (text between the last '_' and the last
+    '.'), read from the hidden ``_metadata`` column, so listed names can be
+    filtered without reading the files twice.
+    """
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    df = reader.format(fmt).load(pattern)
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"([^_/]+)\.[^.]*$", 1)
+    out = df.withColumn("table_name", name)
+    if skip:
+        out = out.where(~F.col("table_name").isin(skip))
+    return out

@@ -86,3 +86,19 @@ def test_feature_weights(spark):
     model = K.fit_linear(K.assemble(df, ["x"], "y"))
     w = {r["feature"]: r["weight"] for r in K.feature_weights(model, ["x"]).collect()}
     assert w["x"] == pytest.approx(3.0) and w["(intercept)"] == pytest.approx(1.0)
+
+
+def test_folder_in_one_scan(spark):
+    work = _tmp()
+    for name in ("snl_actor", "snl_host", "snl_skipme"):
+        spark.createDataFrame([(1, name)], "id int, v string").coalesce(1).write.option("header", True).csv(
+            f"{work}/{name}")
+    import glob
+    import shutil
+
+    flat = _tmp()
+    for name in ("snl_actor", "snl_host", "snl_skipme"):
+        part = glob.glob(f"{work}/{name}/part-*.csv")[0]
+        shutil.copy(part, f"{flat}/{name}.csv")
+    df = files.load_folder_scan(spark, f"{flat}/*.csv", "id int, v string", skip=["skipme"])
+    assert sorted((r["table_name"], r["v"]) for r in df.collect()) == [("actor", "snl_actor"), ("host", "snl_host")]
