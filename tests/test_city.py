@@ -70,3 +70,12 @@ def test_pending_matches_fold(spark, data_dir):
 ])
 def test_against_sql(spark, data_dir, duck, name):
     assert_same(getattr(city, name)(spark, data_dir), duck, getattr(city, name.upper() + "_SQL"))
+
+
+def test_write_back_reports_duplicate_replies(spark, data_dir):
+    from strata.operators import enrich as E
+
+    parsed = E.parse_replies(city.model_replies(spark, data_dir))
+    dups = city.duplicate_reply_cities(parsed).collect()
+    usable = parsed.where("parse_ok AND city_id IS NOT NULL").groupBy("city_id").count()
+    assert {r["city_id"] for r in dups} == {r["city_id"] for r in usable.where("count > 1").collect()}

@@ -284,3 +284,11 @@ def test_keypoint_targets(spark):
     loss = H.mean_squared_error(spark.createDataFrame([([[1.0, -1.0]], [[2.0, -1.0]])], "p array<array<double>>, t array<array<double>>"),
                                 "p", "t", mask_missing=True).first()
     assert loss["cells"] == 1 and math.isclose(loss["mse"], 1.0)
+
+
+def test_star_schema_build_is_repeatable(spark, data_dir):
+    from strata.plans import show
+
+    first = sorted(tuple(r) for r in show.show_star_schema_build(spark, data_dir).collect())
+    second = sorted(tuple(r) for r in show.show_star_schema_build(spark, data_dir).collect())
+    assert first == second and len(first) == len({r[1] for r in first})
