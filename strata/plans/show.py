@@ -29,7 +29,6 @@ SCHEMAS = {
 }
 
 
-
 def scopes() -> dict:
     """Row filters of the three scopes: every row, cast members, hosts (exact, case-sensitive)."""
     return {"all": None, "cast": F.col("capacity") == "cast", "host": F.col("capacity") == "host"}
