@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.near_duplicates import near_duplicates
 from strata.llm.repeated_passages import remove_repeated_passages
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -19,3 +20,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of two-word shingles are at least 80 per cent alike."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle=2)
