@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import SPACES
+from strata.llm.line_repeats import remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.quality_rules import judge_documents, measure_rules
 from strata.llm.repeated_passages import remove_repeated_passages
+from strata.llm.storage import stored
+from strata.llm.url_filter import filter_urls
 
-SPACES = r"[\x20\x09-\x0D]+"
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +30,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of two-word shingles are at least 80 per cent alike."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=2)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host, path, the URL rule that fits it, and whether it is allowed or blocked."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return filter_urls(_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document, whether it fails the base rules, and whether it is kept."""
+    measured = measure_rules(_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")
+    return judge_documents(stored(measured, "quality")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its lines, how many of them repeat earlier runs, and a digest of what stays."""
+    docs = remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_removed_lines", F.sha2("text", 256).alias("kept_sha256"))
