@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.bpe import decode_documents, digest_round_trip, encode_documents
 from strata.llm.columns import SPACES
 from strata.llm.line_repeats import remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.quality_rules import judge_documents, measure_rules
 from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.storage import stored
+from strata.llm.tokens import tokenizer_file
+from strata.llm.training_order import token_sequences, write_training_order
 from strata.llm.url_filter import filter_urls
+from strata.session import new_location
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+ORDER_KEY = 20240229  # picks one of the possible training orders
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -49,3 +56,21 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its lines, how many of them repeat earlier runs, and a digest of what stays."""
     docs = remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_removed_lines", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents' token ids and their places in sequences of at most 2048 ids."""
+    return pack_pieces(document_pieces(_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as shards of token sequences in training order; one row per sequence tells where."""
+    sequences = token_sequences(_table(spark, folder, "documents"), tokenizer_file())
+    return write_training_order(sequences, new_location(spark, "training_order"), ORDER_KEY)
+
+
+def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count and digests of its ids and of the text decoded from them."""
+    tokenizer = tokenizer_file()
+    encoded = encode_documents(_table(spark, folder, "documents"), tokenizer)
+    return digest_round_trip(decode_documents(encoded, tokenizer))

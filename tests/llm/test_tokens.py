@@ -2,12 +2,15 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from strata.llm.bpe import codec, decode_documents, encode_documents
+from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.tokens import fast_encoder, tokenizer_file
+from strata.llm.training_order import permute, read_slots, token_sequences, write_training_order
 
 
 def made_up_texts(seed, n=1500):
@@ -39,3 +42,55 @@ def test_documents_survive_a_round_trip(spark):
     got = decode_documents(encode_documents(docs, path), path).collect()
     assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(i), t or "") for i, t, _ in rows)
     assert encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_packing(spark):
+    path = tokenizer_file()
+    rng = random.Random(7)
+    rows = [(i, "word " * rng.choice([0, 1, 5, 30, 30, 30, 64, 90, 300])) for i in range(700)] + [(7, None), (7, None), (None, "a b")]
+    docs = spark.createDataFrame([r + (1,) for r in rows], "doc_id long, text string, offset int")
+    got = pack_pieces(document_pieces(docs, path, 128), 128).collect()
+    library = Tokenizer.from_file(path)
+    sizes = [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in rows]
+    assert sum(r.length for r in got) == sum(sizes) and len(got) == sum(-(-s // 128) for s in sizes)
+    assert all(r.length == 128 for r in got if r.piece > 0)
+    sequences = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for places in sequences.values():
+        at = 0
+        for offset, length in sorted(places):
+            assert offset == at
+            at += length
+        assert at <= 128
+    assert len(sequences) <= best_fit(sorted((r.length for r in got), reverse=True), 128)
+    assert pack_pieces(document_pieces(docs.limit(0), path)).count() == 0
+
+
+def best_fit(sizes, capacity):
+    rooms = []
+    for size in sizes:
+        fitting = [r for r in rooms if r >= size]
+        room = min(fitting) if fitting else capacity
+        if fitting:
+            rooms.remove(room)
+        rooms.append(room - size)
+    return len(rooms)
+
+
+def test_training_order(spark, tmp_path):
+    for count in (1, 2, 3, 17, 1000, 4097):
+        assert sorted(permute(np.arange(count), count, 5)) == list(range(count))
+    assert (permute(np.arange(1000), 1000, 5) != permute(np.arange(1000), 1000, 6)).sum() > 900
+    path = tokenizer_file()
+    texts = [t for t in made_up_texts(3, 60)] + [None]
+    docs = spark.createDataFrame([(t, 2) for t in texts], "text string, slot int").repartition(4)
+    got = sorted(write_training_order(token_sequences(docs, path, 64), str(tmp_path), 9, shard_size=50).collect())
+    assert [r.slot for r in got] == list(range(len(got))) and sum(r.documents for r in got) == len(texts)
+    read = list(read_slots(str(tmp_path), 0, 10**6, 64, shard_size=50))
+    assert [zlib.crc32(s.tobytes()) for s in read] == [r.ids_crc32 for r in got]
+    assert all((a == b).all() for a, b in zip(read_slots(str(tmp_path), 77, 60, 64, shard_size=50), read[77:137], strict=True))
+    library = Tokenizer.from_file(path)
+    ids = sorted(i for t in texts for i in library.encode(t or "", add_special_tokens=False).ids if i)
+    assert sorted(i for s in read for i in s.tolist() if i) == ids
+    assert write_training_order(token_sequences(docs.limit(0), path), str(tmp_path / "none"), 9).count() == 0
