@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.shards import FOUND_SCHEMA, SCHEMA, Positions, from_shard, shard_count
+from strata.llm.shards import SCHEMA, Positions, by_document, from_shard, shard_count
 from strata.llm.texts import packed, unpacked
 from strata.llm.words import slices, text_buffers, words_of
 
@@ -40,7 +40,7 @@ def _later(at: Positions, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def _block_hits(docs: DataFrame, block: int) -> DataFrame:
-    """Per document and shard, the rolling runs of ``block`` words that match a reference block
+    """Per document, the rolling runs of ``block`` words that match a reference block
     elsewhere. A run that occurs twice within one slice is a hit at once, and one of its copies
     stands for all in the shard, so a common passage sends one entry for each slice."""
     shards = shard_count(docs)
@@ -68,14 +68,14 @@ def _block_hits(docs: DataFrame, block: int) -> DataFrame:
             sizes = np.diff(np.append(begins, len(order)))
             anchored = np.add.reduceat((sent.starts[order] % block == 0).astype(np.int64), begins) > 0
             sent = sent.take(order[np.repeat((sizes > 1) & anchored, sizes)])
-        return Positions(known.docs, np.append(sent.docs, known.docs), np.append(sent.starts, known.starts)).found()
+        return sent.and_(known).to_documents(shards)
 
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(probe, SCHEMA)
-    return rows.groupBy("shard").applyInArrow(match, FOUND_SCHEMA)
+    return by_document(rows.groupBy("shard").applyInArrow(match, SCHEMA))
 
 
 def _later_windows(texts: DataFrame, hits: DataFrame, window: int, block: int) -> DataFrame:
-    """Per document and shard, the windows around hits whose words also start earlier."""
+    """Per document, the windows around hits whose words also start earlier."""
     shards = shard_count(texts)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +83,8 @@ def _later_windows(texts: DataFrame, hits: DataFrame, window: int, block: int) -
         for k, batch in enumerate(slices(unpacked(near))):
             words = words_of(batch.column("text"))
             hit = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            for first, parts in zip(words.first, batch.column("found")):
-                for part in parts:
-                    hit[first + np.frombuffer(part.as_buffer(), dtype=np.uint32)] = 1
+            for first, found in zip(words.first, batch.column("found")):
+                hit[first + np.frombuffer(found.as_buffer(), dtype=np.uint32)] = 1
             before = np.append(0, np.cumsum(hit))
             at, hashes = words.windows(window)
             around = before[at + window - block + 1] > before[at]
@@ -104,12 +103,11 @@ def _later_windows(texts: DataFrame, hits: DataFrame, window: int, block: int) -
         sent, known = from_shard(table)
         order, begins = _groups(sent.hashes, sent.docs, sent.starts)
         sent = sent.take(_later(sent, order, begins))
-        return Positions(known.docs, np.append(sent.docs, known.docs), np.append(sent.starts, known.starts)).found()
+        return sent.and_(known).to_documents(shards)
 
-    found = hits.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
     # An outer join, so that this shuffle of the texts is the one that the final join reuses.
-    near = texts.join(found.withColumnRenamed("doc_id", "_near_doc"), F.col("doc_id") == F.col("_near_doc"), "left")
-    return near.mapInArrow(extend, SCHEMA).groupBy("shard").applyInArrow(settle, FOUND_SCHEMA)
+    near = texts.join(hits.withColumnRenamed("doc_id", "_near_doc"), F.col("doc_id") == F.col("_near_doc"), "left")
+    return by_document(near.mapInArrow(extend, SCHEMA).groupBy("shard").applyInArrow(settle, SCHEMA))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -128,7 +126,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     docs = docs.select(*names)
     texts = packed(docs)
     later = _later_windows(texts, _block_hits(docs, block), window, block)
-    later = later.groupBy(F.col("doc_id").alias("_later_doc")).agg(F.collect_list("found").alias("_later"))
+    later = later.select(F.col("doc_id").alias("_later_doc"), F.col("found").alias("_later"))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +134,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             texts = batch.column("text")
             words = words_of(texts)
             cover = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            for first, end, parts in zip(words.first, words.first[1:], batch.column("_later")):
-                for part in parts.values or () if parts.is_valid else ():
-                    at = first + np.frombuffer(part.as_buffer(), dtype=np.uint32).astype(np.int64)
+            for first, end, later in zip(words.first, words.first[1:], batch.column("_later")):
+                if later.is_valid:
+                    at = first + np.frombuffer(later.as_buffer(), dtype=np.uint32).astype(np.int64)
                     np.add.at(cover, at[at < end], 1)
                     np.add.at(cover, np.minimum(at[at < end] + window, end), -1)
             gone = np.cumsum(cover)[:-1] > 0

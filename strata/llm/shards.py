@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strata.llm.words import mix
+
 SCHEMA = "shard int, hashes binary, docs binary, runs binary, starts binary"
-FOUND_SCHEMA = "doc_id long, found binary"
 
 
 def shard_count(df: DataFrame) -> int:
@@ -49,6 +50,10 @@ class Positions:
     def take(self, index: np.ndarray) -> Positions:
         return Positions(self.hashes[index], self.docs[index], self.starts[index])
 
+    def and_(self, other: Positions) -> Positions:
+        return Positions(np.append(self.hashes, other.hashes), np.append(self.docs, other.docs),
+                         np.append(self.starts, other.starts))
+
     def to_shards(self, shards: int, width: type = np.uint64) -> pa.RecordBatch:
         """One row for each shard that gets windows. The hash's upper half picks the shard; a
         ``width`` of 32 bits sends its lower half only."""
@@ -60,13 +65,25 @@ class Positions:
         """One row without hashes: windows that are decided and only pass through."""
         return _rows(np.full(len(self.docs), shard, dtype=np.int32), self, None)
 
-    def found(self) -> pa.Table:
-        """One row for each document, with the first words of its windows."""
-        order = np.argsort(self.docs, kind="stable")
-        docs, starts = self.docs[order], self.starts[order].astype(np.uint32)
+    def to_documents(self, shards: int) -> pa.Table:
+        """One row for each shard of documents, without hashes."""
+        shard = (mix(self.docs.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
+        order = np.lexsort((self.starts, self.docs, shard))
+        return pa.Table.from_batches([_rows(shard[order], self.take(order), None)])
+
+
+def by_document(found: DataFrame) -> DataFrame:
+    """(doc_id, found): from rows of ``to_documents``, the first words of each document's windows."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        _, at = from_shard(table)
+        order = np.argsort(at.docs, kind="stable")
+        docs, starts = at.docs[order], at.starts[order].astype(np.uint32)
         cuts = _runs(docs)
         return pa.table({"doc_id": docs[cuts], "found": binary_rows(starts, np.append(cuts, len(docs)))})
 
+    return found.groupBy("shard").applyInArrow(gather, "doc_id long, found binary")
+
 
 def _rows(shard: np.ndarray, at: Positions, width: type | None) -> pa.RecordBatch:
     cuts = np.append(_runs(shard), len(shard))
@@ -92,7 +109,7 @@ def from_shard(table: pa.Table, width: type = np.uint64) -> tuple[Positions, Pos
         runs = runs.view(np.uint32)
         kind = np.uint16 if len(starts) == 2 * int(runs.sum()) else np.uint32
         part = parts[len(hashes) > 0]
-        part[0].append(hashes.view(width))
+        part[0].append(hashes.view(width) if len(hashes) else np.zeros(runs.sum(), dtype=width))
         part[1].append(np.repeat(docs.view(np.int64), runs))
         part[2].append(starts.view(kind).astype(np.int64))
     none = np.empty(0, dtype=np.int64)
