@@ -219,8 +219,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     families = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
 
+    # The families grow with the corpus: they are joined by shuffle at every size, never broadcast.
     texts = packed(docs.select("doc_id", "text"))
-    members = texts.join(families, texts["doc_id"] == families["member"]).select(
+    members = texts.join(families.hint("merge"), texts["doc_id"] == families["member"]).select(
         "doc_id", "text", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cells = members.select("doc_id", "text", "family", F.least("block", "other").alias("row"),
                            F.greatest("block", "other").alias("column"))

@@ -16,6 +16,7 @@ from strata.llm.storage import stored
 from strata.llm.tokens import tokenizer_file
 from strata.llm.training_order import token_sequences, write_training_order
 from strata.llm.url_filter import filter_urls
+from strata.llm.vector_links import link_vectors
 from strata.session import new_location
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -74,3 +75,8 @@ def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = tokenizer_file()
     encoded = encode_documents(_table(spark, folder, "documents"), tokenizer)
     return digest_round_trip(decode_documents(encoded, tokenizer))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings of one label with a cosine of at least 0.98."""
+    return link_vectors(_table(spark, folder, "embeddings"))
