@@ -9,6 +9,7 @@ from strata.llm.bpe import decode_documents, digest_round_trip, encode_documents
 from strata.llm.columns import SPACES
 from strata.llm.line_repeats import remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates
+from strata.llm.ngram_scores import score_documents
 from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.quality_rules import judge_documents, measure_rules
 from strata.llm.repeated_passages import remove_repeated_passages
@@ -80,3 +81,8 @@ def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings of one label with a cosine of at least 0.98."""
     return link_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a unigram and an n-gram model of the corpus."""
+    return score_documents(_table(spark, folder, "documents"))
