@@ -112,16 +112,27 @@ def json_object(*names: str, **exprs: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def parse_json(c: str | Column) -> Column:
+    """The text as a variant if it is exactly one JSON value, else NULL.
+
+    The JSON parser ignores what follows the first value. So the text is put in an array before its own
+    hash: only if it is one whole value does the hash come second.
+    """
+    mark = F.xxhash64(col(c))
+    pair = F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, F.lit("$[1]"), "bigint") == mark, F.try_variant_get(pair, F.lit("$[0]"), "variant"))
+
+
 def json_value(c: str | Column, path: str) -> Column:
     """Scalar at a JSON path as text; NULL when missing, malformed or not a scalar."""
-    v = F.try_variant_get(F.try_parse_json(col(c)), F.lit(path), "variant")
+    v = F.try_variant_get(parse_json(c), F.lit(path), "variant")
     is_scalar = ~F.schema_of_variant(v).startswith("OBJECT") & ~F.schema_of_variant(v).startswith("ARRAY")
     return F.when(v.isNotNull() & is_scalar, F.try_variant_get(v, F.lit("$"), "string"))
 
 
 def json_query(c: str | Column, path: str) -> Column:
     """JSON fragment at a path, as JSON text (strings keep their quotes)."""
-    v = F.try_variant_get(F.try_parse_json(col(c)), F.lit(path), "variant")
+    v = F.try_variant_get(parse_json(c), F.lit(path), "variant")
     return F.when(v.isNotNull(), F.to_json(v))
 
 

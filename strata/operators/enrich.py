@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import json_object, strip_code_fences
+from strata.functions.scalar import json_object, parse_json, strip_code_fences
 
 
 def build_prompts(df: DataFrame, instruction: str, fields: list[str], key: str, name: str = "prompt") -> DataFrame:
@@ -55,16 +55,29 @@ class _Pacer:
         self.next_at = max(now, self.next_at) + self.interval * calls
 
 
+def _call_each(call: Callable[[list], list], items: list, pacer: _Pacer) -> tuple[list, list[str]]:
+    """Results of one call for all items, and '' for each. If the call fails, every item is tried alone, and
+    only those that fail again have no result but the error's text."""
+    pacer.wait(len(items))
+    try:
+        return list(call(items)), [""] * len(items)
+    except Exception as exc:  # errors become data
+        if len(items) == 1:
+            return [None], [f"{type(exc).__name__}: {exc}"]
+    results, errors = zip(*(_call_each(call, [item], pacer) for item in items))
+    return [r[0] for r in results], [e[0] for e in errors]
+
+
 def generate_text(df: DataFrame, model_factory: Callable[[], object], prompt: str = "prompt",
                   keys: list[str] | None = None, options: dict | None = None,
                   requests_per_minute: float | None = None, batch_size: int = 16,
-                  parallel_calls: int | None = None, trial: int | None = None) -> DataFrame:
+                  parallel_calls: int = 4, trial: int | None = None) -> DataFrame:
     """One reply per prompt: keys, prompt, reply, reply_status ('' on success), generated_at.
 
     ``options`` (temperature, output tokens, top-p, top-k, ...) are passed to
     the model unchanged. ``trial`` limits the call to the first rows by key,
     to try a prompt before paying for the whole table. ``parallel_calls``
-    (default: the number of input partitions) is how many partitions call the
+    is how many partitions the prompts are dealt to, and so how many call the
     model at the same time; each gets an equal share of ``requests_per_minute``.
     """
     keys = keys or []
@@ -73,8 +86,7 @@ def generate_text(df: DataFrame, model_factory: Callable[[], object], prompt: st
     src = df.select(*keys, prompt)
     if trial is not None:
         src = src.orderBy(*keys).limit(trial)
-    parts = parallel_calls or max(src.rdd.getNumPartitions(), 1)
-    share = requests_per_minute / parts if requests_per_minute else None
+    share = requests_per_minute / parallel_calls if requests_per_minute else None
     schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in keys)
               + (", " if keys else "") + f"`{prompt}` string, reply string, reply_status string, generated_at timestamp")
 
@@ -84,20 +96,12 @@ def generate_text(df: DataFrame, model_factory: Callable[[], object], prompt: st
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 chunk = pdf.iloc[start:start + batch_size].copy()
-                prompts = chunk[prompt].tolist()
-                pacer.wait(len(prompts))
-                try:
-                    replies = list(client.generate(prompts, options))
-                    status = [""] * len(prompts)
-                except Exception as exc:  # errors become data
-                    replies = [None] * len(prompts)
-                    status = [f"{type(exc).__name__}: {exc}"[:500]] * len(prompts)
-                chunk["reply"] = replies
-                chunk["reply_status"] = status
+                chunk["reply"], chunk["reply_status"] = _call_each(
+                    lambda prompts: client.generate(prompts, options), chunk[prompt].tolist(), pacer)
                 chunk["generated_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
                 yield chunk
 
-    return src.mapInPandas(run, schema)
+    return src.repartition(parallel_calls).mapInPandas(run, schema)
 
 
 def parse_replies(df: DataFrame, reply: str = "reply", key_path: str = "$.city_id",
@@ -108,17 +112,20 @@ def parse_replies(df: DataFrame, reply: str = "reply", key_path: str = "$.city_i
     ``parse_ok`` is true only when the cleaned text is exactly one JSON object.
     """
     cleaned = strip_code_fences(reply)
-    v = F.try_parse_json(cleaned)
+    v = parse_json(cleaned)
     ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fragment = F.try_variant_get(v, F.lit(value_path), "variant")
     kind = F.schema_of_variant(fragment)
     text = (F.when(fragment.isNull() | F.is_variant_null(fragment), F.lit(None).cast("string"))
             .when(kind == "STRING", F.to_json(fragment))
             .otherwise(F.get_json_object(cleaned, value_path)))
+    key = F.try_variant_get(v, F.lit(key_path), "variant")
+    digits = F.try_variant_get(key, F.lit("$"), "string")
+    whole = (F.schema_of_variant(key) == "BIGINT") | ((F.schema_of_variant(key) == "STRING") & digits.rlike("^[0-9]+$"))
     return df.withColumns({
         "cleaned": cleaned,
         "parse_ok": ok,
-        key_name: F.when(ok, F.try_variant_get(v, F.lit(key_path), "bigint")),
+        key_name: F.when(ok & whole, digits.try_cast("bigint")),
         value_name: F.when(ok, text),
     })
 
@@ -144,7 +151,7 @@ def enrichment_coverage(df: DataFrame, value: Column, name: str) -> DataFrame:
 
 def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], keys: list[str] | None = None,
                rows_per_second: float | None = None, batch_size: int = 32,
-               parallel_calls: int | None = None) -> DataFrame:
+               parallel_calls: int = 4) -> DataFrame:
     """A 0..1 score per text from a caller-supplied scorer, paced, with errors kept as data.
 
     Returns keys, text, score (NULL on error) and error ('' on success).
@@ -152,8 +159,7 @@ def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], k
     keys = keys or []
     _ship_by_value(scorer_factory)
     src = df.select(*keys, text)
-    parts = parallel_calls or max(src.rdd.getNumPartitions(), 1)
-    share = rows_per_second * 60 / parts if rows_per_second else None
+    share = rows_per_second * 60 / parallel_calls if rows_per_second else None
     schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in keys)
               + (", " if keys else "") + f"`{text}` string, score double, error string")
 
@@ -163,19 +169,11 @@ def score_text(df: DataFrame, text: str, scorer_factory: Callable[[], object], k
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 chunk = pdf.iloc[start:start + batch_size].copy()
-                texts = chunk[text].tolist()
-                pacer.wait(len(texts))
-                try:
-                    scores = [float(s) for s in client.score(texts)]
-                    errors = [""] * len(texts)
-                except Exception as exc:  # errors become data
-                    scores = [None] * len(texts)
-                    errors = [f"{type(exc).__name__}: {exc}"[:500]] * len(texts)
-                chunk["score"] = scores
-                chunk["error"] = errors
+                chunk["score"], chunk["error"] = _call_each(
+                    lambda texts: [float(s) for s in client.score(texts)], chunk[text].tolist(), pacer)
                 yield chunk
 
-    return src.mapInPandas(run, schema)
+    return src.repartition(parallel_calls).mapInPandas(run, schema)
 
 
 def enrich(target: DataFrame, key: str, instruction: str, fields: list[str], model_factory: Callable[[], object],

@@ -170,29 +170,14 @@ def add_nodes(g: Graph, new: list[tuple[list[str], dict[str, str]]]) -> tuple[Gr
     return Graph(g.vertices.unionByName(created), g.edges), created
 
 
-# Largest side whose ids are shipped to every task when pairing endpoints.
-PAIR_BROADCAST_ROWS = 10_000
-
-
 def endpoint_pairs(left: DataFrame, right: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Every (src, dst) pair of two matched vertex sets (ids in column ``id``).
 
     The pattern asks for every pair, so the result is as large as the product
-    of the two sides. The smaller side's ids are shipped as a literal when
-    their count is checked to be small; otherwise both sides are spread over
-    salt buckets (the right side replicated once per bucket) and joined on
-    the bucket, so the product is split across tasks.
+    of the two sides. The left side is spread over salt buckets, the right side
+    is repeated once in each, and they join on the bucket, so the product is
+    split across tasks.
     """
-    nl, nr = left.count(), right.count()
-    if min(nl, nr) == 0:
-        spark = left.sparkSession
-        return spark.createDataFrame([], "src bigint, dst bigint")
-    if nr <= PAIR_BROADCAST_ROWS:
-        ids = [r[0] for r in right.select("id").collect()]
-        return left.select(F.col("id").alias("src"), F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("dst"))
-    if nl <= PAIR_BROADCAST_ROWS:
-        ids = [r[0] for r in left.select("id").collect()]
-        return right.select(F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("src"), F.col("id").alias("dst"))
     lhs = left.select(F.col("id").alias("src"), F.pmod(F.xxhash64("id"), F.lit(salt_buckets)).alias("_b"))
     rhs = right.select(F.col("id").alias("dst"), F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_b"))
     return lhs.join(rhs, "_b").drop("_b")

@@ -18,7 +18,6 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the lo
 
 # Target bytes per range: each range is sorted inside one task.
 RANGE_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 100_000
 
 
 def range_count(df: DataFrame, requested: int | None = None) -> int:
@@ -28,11 +27,8 @@ def range_count(df: DataFrame, requested: int | None = None) -> int:
         return requested
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    return int(min(MAX_RANGES, max(base, -(-size // RANGE_BYTES))))
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return max(base, -(-size // RANGE_BYTES))
 
 
 def _cols(order: list[str | Column]) -> list[Column]:

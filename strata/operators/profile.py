@@ -56,18 +56,11 @@ def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-# Largest folded dictionary (characters) put on every row as a literal.
-MAX_DICTIONARY_CHARS = 1_000_000
-
-
 def fold_dictionary(lookup: DataFrame, key: str, value: str) -> str:
-    """'k:v,k:v,' over the lookup, keys in binary order; the lookup is small by nature, and its size is checked."""
-    folded = lookup.agg(F.array_join(F.transform(
+    """'k:v,k:v,' over the lookup, keys in binary order."""
+    return lookup.agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v")))),
         lambda e: F.concat(e["k"], F.lit(":"), e["v"], F.lit(","))), "").alias("d")).first()["d"] or ""
-    if len(folded) > MAX_DICTIONARY_CHARS:
-        raise ValueError(f"dictionary of {len(folded)} characters is too large to attach to every row")
-    return folded
 
 
 def attach_dictionary(df: DataFrame, lookup: DataFrame, key: str, value: str, name: str = "dictionary") -> DataFrame:

@@ -286,29 +286,6 @@ ORPHAN_CUSTOMER_REFS_SQL = """
   WHERE cust_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.cust_id = t.cust_id)
 """
 
-SHOPPERS_OTHER_CITY_CURRENCY_SQL = """
-  SELECT s.cust_id, s.email, count(*) AS reservation_count
-  FROM shoppers s JOIN reservations r ON r.cust_id = s.cust_id JOIN tickets t ON t.cust_id = s.cust_id
-  WHERE r.city <> s.city AND t.curr_code = 'MNT'
-  GROUP BY s.cust_id, s.email ORDER BY s.cust_id LIMIT 5
-"""
-
-NONSTOP_TICKETS_IN_RANGE_SQL = """
-  SELECT t.tck_id, t.cust_id, s.email, t.dep_airport, t.dep_date
-  FROM tickets t JOIN shoppers s ON s.cust_id = t.cust_id
-  WHERE t.airline = 'Larkspur Air' AND t.stops = 'non-stop'
-    AND t.dep_date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'
-  ORDER BY t.dep_date, t.tck_id LIMIT 5
-"""
-
-MATCHED_TRIP_TOTALS_SQL = """
-  SELECT s.cust_id, s.email, CAST(sum(r.pmt_amt) + sum(t.tik_amt) AS DECIMAL(23,2)) AS trip_amount,
-         CAST(sum(r.pmt_amt) AS DECIMAL(22,2)) AS pmt_amt, CAST(sum(t.tik_amt) AS BIGINT) AS tik_amt
-  FROM shoppers s JOIN reservations r ON r.cust_id = s.cust_id JOIN tickets t ON t.cust_id = s.cust_id
-  WHERE r.dep_date = t.arr_date OR r.arr_date = t.dep_date
-  GROUP BY s.cust_id, s.email ORDER BY trip_amount DESC, s.cust_id LIMIT 5
-"""
-
 DELETE_AIRLINE_TICKETS_SQL = """
   SELECT * FROM tickets WHERE NOT coalesce(airline = 'Saltmarsh Aviation', false)
 """

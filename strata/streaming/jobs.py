@@ -14,7 +14,6 @@ as a new snapshot, so reads never scan more than that many deltas.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from functools import reduce
 
@@ -191,26 +190,33 @@ def daily_activity_stream(spark: SparkSession, source: str, state_dir: str, max_
 STATE_LAYOUT = "deltas-1"
 
 
-def _state_dir(spark: SparkSession, name: str, folder: str) -> str:
-    """A state folder that stays the same for the same input, so a rerun resumes from its checkpoint."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+def _state_dir(spark: SparkSession, name: str, folder: str, table: str) -> str:
+    """A state folder that stays the same for the same input, so a rerun resumes from its checkpoint.
+
+    A table kept as one file is rewritten in place when it grows, which a stream over the folder would take for
+    a file it has read; so the file's size and time are part of the key, and a rewritten table is read anew.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    version = f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""
+    digest = hashlib.sha1(f"{status.getPath()} {version}".encode()).hexdigest()[:16]
     return stable_location(spark, f"streams/{STATE_LAYOUT}/{name}/{digest}")
 
 
 def actor_appearance_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Appearances and distinct segments per actor and capacity, consumed as a stream of appearance files."""
     return appearance_counts_stream(spark, table_glob(folder, "appearances"),
-                                    _state_dir(spark, "actor_appearance", folder))
+                                    _state_dir(spark, "actor_appearance", folder, "appearances"))
 
 
 def city_loads_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current city table maintained by upserting streamed load files."""
-    return city_upsert_stream(spark, table_glob(folder, "city_loads"), _state_dir(spark, "city_upsert", folder))
+    return city_upsert_stream(spark, table_glob(folder, "city_loads"), _state_dir(spark, "city_upsert", folder, "city_loads"))
 
 
 def daily_repo_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily event counts per repository and type maintained from streamed export files."""
-    return daily_activity_stream(spark, table_glob(folder, "repo_events"), _state_dir(spark, "daily_activity", folder))
+    return daily_activity_stream(spark, table_glob(folder, "repo_events"), _state_dir(spark, "daily_activity", folder, "repo_events"))
 
 
 # ---- reference SQL (the batch answer each stream must converge to) -----------------------
