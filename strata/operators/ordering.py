@@ -27,7 +27,7 @@ def range_count(df: DataFrame, requested: int | None = None) -> int:
         return requested
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return max(base, -(-size // RANGE_BYTES))
 
 
