@@ -23,19 +23,25 @@ from strata.llm.tokens import PATTERN, Encoder, vocabulary
 from strata.llm.words import slices
 
 
+KNOWN_PAIRS = 500_000  # pairs the table holds before it starts afresh
+
+
 class PairTable:
     """Whether two tokens can stand side by side."""
 
     def __init__(self, merges: dict[tuple[int, int], int]):
         self.merges = merges
         self.parts = {made: pair for pair, made in merges.items()}
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, bool] = {}
 
     def fits(self, left: int, right: int) -> bool:
-        pair = left, right
-        if pair not in self.known:
-            self.known[pair] = self._fits(left, right)
-        return self.known[pair]
+        pair = left << 32 | right
+        fits = self.known.get(pair)
+        if fits is None:
+            if len(self.known) >= KNOWN_PAIRS:
+                self.known.clear()
+            fits = self.known[pair] = self._fits(left, right)
+        return fits
 
     def _fits(self, left: int, right: int) -> bool:
         """Undo the merges beside the border, latest first, and look for one across it that would have
@@ -110,11 +116,16 @@ class Decoder:
         return self.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)].tobytes()
 
 
-@lru_cache(maxsize=2)
-def codec(source: str) -> tuple[Encoder, Decoder]:
-    """Encoder and decoder for the text of a byte-level tokenizer file."""
-    tokens, special = vocabulary(source)
-    return Encoder(special, BacktrackingEncoder(source).encode_parts), Decoder(tokens)
+@lru_cache(maxsize=1)
+def encoder_of(source: str) -> Encoder:
+    """The encoder for the text of a byte-level tokenizer file."""
+    return Encoder(vocabulary(source)[1], BacktrackingEncoder(source).encode_parts)
+
+
+@lru_cache(maxsize=1)
+def decoder_of(source: str) -> Decoder:
+    """The decoder for the text of a byte-level tokenizer file."""
+    return Decoder(vocabulary(source)[0])
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -127,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     source = _shipped(docs, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = codec(source.value)
+        encoder = encoder_of(source.value)
         for batch in slices(batches):
             ids = encoder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -140,7 +151,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     source = _shipped(encoded, tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, decoder = codec(source.value)
+        decoder = decoder_of(source.value)
         for batch in slices(batches, "ids"):
             texts = [decoder.decode(np.frombuffer(v.as_buffer(), dtype=np.uint32)).decode(errors="replace") for v in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
@@ -149,19 +160,21 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
-def digest_round_trip(decoded: DataFrame) -> DataFrame:
-    """Per row of ``decode_documents``: the number of ids, and SHA-256 of the ids (decimal, joined by
-    commas) and of the text."""
+def digest_round_trip(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """Per row of ``encode_documents``: the number of ids, and SHA-256 of the ids (decimal, joined by
+    commas) and of the text decoded from them."""
+    source = _shipped(encoded, tokenizer)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(v.as_buffer(), dtype=np.uint32).tolist() for v in batch.column("ids")]
-            sha = [hashlib.sha256(str(i)[1:-1].replace(" ", "").encode()).hexdigest() for i in ids]
-            text = [hashlib.sha256(v.as_buffer()).hexdigest() for v in batch.column("text")]
+        decoder = decoder_of(source.value)
+        for batch in slices(batches, "ids"):
+            ids = [np.frombuffer(v.as_buffer(), dtype=np.uint32) for v in batch.column("ids")]
+            sha = [hashlib.sha256(",".join(map(str, i.tolist())).encode()).hexdigest() for i in ids]
+            text = [hashlib.sha256(decoder.decode(i)).hexdigest() for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(sha), pa.array(text)],
                                              names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _shipped(df: DataFrame, tokenizer: str):

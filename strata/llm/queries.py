@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import decode_documents, digest_round_trip, encode_documents
+from strata.llm.bpe import digest_round_trip, encode_documents
 from strata.llm.columns import SPACES
 from strata.llm.line_repeats import remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates
@@ -75,7 +75,7 @@ def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count and digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer_file()
     encoded = encode_documents(_table(spark, folder, "documents"), tokenizer)
-    return digest_round_trip(decode_documents(encoded, tokenizer))
+    return digest_round_trip(encoded, tokenizer)
 
 
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from strata.llm.bpe import codec, decode_documents, encode_documents
+from strata.llm.bpe import decode_documents, decoder_of, digest_round_trip, encode_documents, encoder_of
 from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.tokens import fast_encoder, tokenizer_file
 from strata.llm.training_order import permute, read_slots, token_sequences, write_training_order
@@ -27,7 +28,7 @@ def test_encoders_match_the_library():
         source = f.read()
     library = Tokenizer.from_str(source)
     texts = made_up_texts(1)
-    slow, decoder = codec(source)
+    slow, decoder = encoder_of(source), decoder_of(source)
     for encoder in (fast_encoder(source), slow):
         for text, ids in zip(texts, encoder.encode(texts)):
             ids = np.frombuffer(ids, dtype=np.uint32)
@@ -41,6 +42,10 @@ def test_documents_survive_a_round_trip(spark):
     path = tokenizer_file(os.environ["TOKENIZER_DIR"])
     got = decode_documents(encode_documents(docs, path), path).collect()
     assert sorted((str(r.doc_id), r.text) for r in got) == sorted((str(i), t or "") for i, t, _ in rows)
+    for r in digest_round_trip(encode_documents(docs, path), path).where("doc_id != 5").collect():
+        ids = Tokenizer.from_file(path).encode(rows[r.doc_id][1], add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(rows[r.doc_id][1].encode()).hexdigest())
     assert encode_documents(docs.limit(0), path).count() == 0
 
 
