@@ -16,19 +16,9 @@ from strata.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-# Target bytes per range: each range is sorted inside one task.
-RANGE_BYTES = 256 * 1024 * 1024
-
-
 def range_count(df: DataFrame, requested: int | None = None) -> int:
-    """How many ranges to cut: the requested number, else enough for ~256 MB each (at least the
-    session's shuffle partitions), from the optimizer's size estimate of the input."""
-    if requested:
-        return requested
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(base, -(-size // RANGE_BYTES))
+    """How many ranges to cut: the requested number, else the session's shuffle partitions."""
+    return requested or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _cols(order: list[str | Column]) -> list[Column]:
