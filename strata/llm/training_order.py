@@ -48,13 +48,12 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """(part, number, documents, ids): the documents of each input partition, each closed by id 0, as one stream
     cut every ``length`` ids. The last sequence of a partition is filled up with 0. Ids are 16-bit where the
-    vocabulary allows, else 32-bit, compressed with zstd. ``documents`` counts those that end in the sequence."""
+    vocabulary allows, else 32-bit. ``documents`` counts those that end in the sequence."""
     with open(tokenizer, encoding="utf-8") as file:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = fast_encoder(source.value)
-        compress = zstandard.ZstdCompressor(level=3).compress
         part, number = TaskContext.get().partitionId(), 0
         waiting, ends = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
 
@@ -63,7 +62,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Da
             closed = np.bincount(ends // length, minlength=len(whole))
             return pa.RecordBatch.from_arrays([
                 pa.array(np.full(len(whole), part, dtype=np.int32)), pa.array(np.arange(number, number + len(whole))),
-                pa.array(closed[: len(whole)]), pa.array([compress(s.tobytes()) for s in whole.astype(kind)], pa.binary()),
+                pa.array(closed[: len(whole)]), pa.array([s.tobytes() for s in whole.astype(kind)], pa.binary()),
             ], names=["part", "number", "documents", "ids"])
 
         for batch in slices(batches):
@@ -103,7 +102,7 @@ def write_training_order(sequences: DataFrame, folder: str, key: int, shard_size
     shard is written whole under another name and then moved, so a task that runs twice does no harm. The same
     input and key give the same order. No sequences give no files.
     """
-    sequences = stored(sequences, "sequences")
+    sequences = stored(sequences, "sequences", "zstd")  # in corpus order, neighbours compress well together
     counts = {r["part"]: r["count"] for r in sequences.groupBy("part").count().collect()}  # one per partition
     total = sum(counts.values())
     parts = sorted(counts)
@@ -111,9 +110,11 @@ def write_training_order(sequences: DataFrame, folder: str, key: int, shard_size
     before[parts] = np.cumsum([0, *(counts[p] for p in parts)])[:-1]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress  # each alone, as neighbours part here
         for batch in batches:
+            ids = pa.array([compress(s.as_buffer()) for s in batch.column("ids")], pa.binary())
             slot = permute(before[batch.column("part").to_numpy()] + batch.column("number").to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // shard_size), batch.column("documents"), batch.column("ids")],
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // shard_size), batch.column("documents"), ids],
                                              names=["slot", "shard", "documents", "ids"])
 
     def write(table: pa.Table) -> pa.RecordBatch:
