@@ -127,16 +127,25 @@ def nest_children(parent: DataFrame, child: DataFrame, parent_key: str, child_fk
             .withColumn(name, F.coalesce(ordered, empty)).drop("_pk", "_kids"))
 
 
+def linked_children(bridge: DataFrame, child: DataFrame, bridge_keys: tuple[str, str], child_key: str) -> DataFrame:
+    """Each child once for every parent (column ``_p``) that the bridge links it to."""
+    pairs = bridge.select(F.col(bridge_keys[0]).alias("_p"), F.col(bridge_keys[1]).alias("_c")).distinct()
+    return pairs.join(child, F.col("_c") == child[child_key], "inner")
+
+
 def nest_via_bridge(parent: DataFrame, bridge: DataFrame, child: DataFrame, parent_key: str,
                     bridge_keys: tuple[str, str], child_key: str, name: str, fields: list[str]) -> DataFrame:
     """Copy each child under every parent the bridge links it to (distinct pairs, existing children only)."""
-    pairs = bridge.select(F.col(bridge_keys[0]).alias("_p"), F.col(bridge_keys[1]).alias("_c")).distinct()
-    linked = pairs.join(child, F.col("_c") == child[child_key], "inner")
-    return nest_children(parent, linked, parent_key, "_p", name, fields, child_key)
+    return nest_children(parent, linked_children(bridge, child, bridge_keys, child_key), parent_key, "_p", name, fields, child_key)
+
 
+def count_nested(parent: DataFrame, child: DataFrame, parent_key: str, child_fk: str, label: str) -> DataFrame:
+    """Parents, their children and childless parents of the collection :func:`nest_children` would build.
 
-def count_nested(df: DataFrame, column: str, label: str) -> DataFrame:
-    """Parents, total children and childless parents of one nested collection."""
-    return df.agg(F.lit(label).alias("collection"), F.count(F.lit(1)).alias("parents"),
-                  F.coalesce(F.sum(F.size(column)), F.lit(0)).cast("long").alias("children"),
-                  F.count_if(F.size(column) == 0).alias("childless"))
+    Children are counted per parent, so no array is built.
+    """
+    counts = child.groupBy(F.col(child_fk).alias("_pk")).agg(F.count(F.lit(1)).alias("_kids"))
+    joined = parent.select(parent_key).join(counts, F.col(parent_key) == F.col("_pk"), "left")
+    return joined.agg(F.lit(label).alias("collection"), F.count(F.lit(1)).alias("parents"),
+                      F.coalesce(F.sum("_kids"), F.lit(0)).cast("long").alias("children"),
+                      F.count_if(F.col("_kids").isNull()).alias("childless"))

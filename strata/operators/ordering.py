@@ -87,17 +87,20 @@ def running_sums(df: DataFrame, order: list[str | Column], sums: dict[str, str],
 def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> list[float | None]:
     """Quantiles with linear interpolation between closest ranks (position q * (n - 1), 0-based).
 
-    Exact without holding the values in one task: the non-NULL values are
-    numbered in order by range partitioning, only the rows at the needed
-    positions are fetched, and the interpolation runs on those few values.
+    Exact without holding the values in one task: equal values are counted
+    first, running totals of the counts give the positions each value takes,
+    and only the values at the needed positions are fetched.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
+    counts = (df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
+    upto, totals = running_sums(counts, ["_v"], {"_upto": "_n"})
+    n = totals["_n"]
     if n == 0:
         return [None for _ in qs]
     wanted = sorted({int(p) for q in qs for p in (q * (n - 1) // 1, -(-(q * (n - 1)) // 1))})
-    numbered = assign_ids(values, ["_v"], start=0, name="_pos")
-    picked = {r["_pos"]: r["_v"] for r in numbered.where(F.col("_pos").isin(wanted)).collect()}
+    held = F.filter(F.array(*[F.lit(p).cast("long") for p in wanted]),
+                    lambda p: (p < F.col("_upto")) & (p >= F.col("_upto") - F.col("_n")))
+    picked = {r["_pos"]: r["_v"] for r in upto.select("_v", F.explode(held).alias("_pos")).collect()}
     out = []
     for q in qs:
         pos = q * (n - 1)

@@ -102,7 +102,8 @@ def anti_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
 def scalar_lookup(df: DataFrame, other: DataFrame, key: str | list[str], value: str, alias: str | None = None) -> DataFrame:
     """Correlated scalar subquery: no match gives NULL, several matches fail the job."""
     keys = [key] if isinstance(key, str) else key
-    agg = other.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"), F.first(value).alias(alias or value))
+    asked = other.join(df.select(*keys), keys, "left_semi")
+    agg = asked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_matches"), F.first(value).alias(alias or value))
     checked = agg.withColumn(
         "_ok", F.when(F.col("_matches") > 1, F.raise_error(F.lit("scalar subquery returned more than one row")))
         .otherwise(F.lit(True))

@@ -152,8 +152,8 @@ def scd2_merge(history: DataFrame | None, staging: DataFrame, key: str, tracked:
     if history is None:
         return new_rows
     touched = grouped.select(key)
-    kept = history.join(touched, key, "left_anti").unionByName(
-        history.where(~F.col("status_flag")).join(touched, key, "left_semi"))
+    kept = history.where(~F.col("status_flag")).unionByName(
+        history.where(F.col("status_flag")).join(touched, key, "left_anti"))
     return kept.unionByName(new_rows.select(*history.columns))
 
 

@@ -17,7 +17,7 @@ PART_FIELDS = ["p_partkey", "p_name", "p_brand", "p_retailprice"]
 def nest_orders_under_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with its orders as a sorted array; customers without orders get an empty one."""
     customers = read_table(spark, folder, "customer").select("c_custkey", "c_name")
-    orders = read_table(spark, folder, "orders").select("o_custkey", *ORDER_FIELDS).dropDuplicates(["o_orderkey"])
+    orders = read_table(spark, folder, "orders").select("o_custkey", *ORDER_FIELDS)
     return D.nest_children(customers, orders, "c_custkey", "o_custkey", "orders", ORDER_FIELDS, "o_orderkey").select(
         "c_custkey", "c_name", "orders")
 
@@ -25,7 +25,7 @@ def nest_orders_under_customers(spark: SparkSession, folder: str) -> DataFrame:
 def nest_parts_under_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier with a copy of every part it shipped (distinct line-item pairs), sorted by part."""
     suppliers = read_table(spark, folder, "supplier").select("s_suppkey", "s_name")
-    parts = read_table(spark, folder, "part").select(*PART_FIELDS).dropDuplicates(["p_partkey"])
+    parts = read_table(spark, folder, "part").select(*PART_FIELDS)
     bridge = read_table(spark, folder, "lineitem").select("l_suppkey", "l_partkey")
     return D.nest_via_bridge(suppliers, bridge, parts, "s_suppkey", ("l_suppkey", "l_partkey"), "p_partkey",
                              "parts", PART_FIELDS).select("s_suppkey", "s_name", "parts")
@@ -33,9 +33,11 @@ def nest_parts_under_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_nested_children(spark: SparkSession, folder: str) -> DataFrame:
     """Parents, children and childless parents of the two nested collections."""
-    orders = D.count_nested(nest_orders_under_customers(spark, folder), "orders", "orders")
-    parts = D.count_nested(nest_parts_under_suppliers(spark, folder), "parts", "parts")
-    return orders.unionByName(parts)
+    orders = D.count_nested(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"),
+                            "c_custkey", "o_custkey", "orders")
+    shipped = D.linked_children(read_table(spark, folder, "lineitem"), read_table(spark, folder, "part").select("p_partkey"),
+                                ("l_suppkey", "l_partkey"), "p_partkey")
+    return orders.unionByName(D.count_nested(read_table(spark, folder, "supplier"), shipped, "s_suppkey", "_p", "parts"))
 
 
 def top_orders_per_customer(spark: SparkSession, folder: str, segment: str = "BUILDING", k: int = 10) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import new_location
+
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
@@ -26,6 +28,9 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = F
 def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, required: list[str] | None = None) -> DataFrame:
     """CSV with a declared schema: a row that does not fit the types fails the load.
 
+    The rows are written to the shared checkpoint folder and read from there: a CSV scan checks
+    only the columns it is asked for, so a faulty row would else pass until someone reads its column.
+
     File sources make every field nullable, so required fields are checked
     afterwards: a NULL in one of them fails the job as well.
     """
@@ -38,7 +43,9 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, req
         df = df.withColumn("_bad", bad).where(
             F.when(F.col("_bad"), F.raise_error(F.lit(f"NULL in a required column of {path}"))).otherwise(F.lit(True))
         ).drop("_bad")
-    return df
+    path = new_location(spark, "typed_csv")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_name_from_file(file_name: str) -> str:

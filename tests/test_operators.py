@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from strata.operators import graph as G
 from strata.operators import keypoints as H
 from strata.operators import tables as M
 from strata.operators.joins import pair_totals
-from strata.operators.ordering import assign_ids, running_sums
+from strata.operators.ordering import assign_ids, exact_quantiles, running_sums
+from strata.operators.relational import scalar_lookup
 
 
 def rows(df, *cols):
@@ -89,6 +91,22 @@ def test_running_sums_match_cumsum(spark):
 
 # ---- fan-out joins --------------------------------------------------------------------
 
+def test_quantiles_of_tied_values(spark):
+    values = [3.0] * 40 + [1.0, 2.0, 2.0, 9.5, -4.0, 7.0]
+    qs = [0.0, 0.02, 0.25, 0.5, 0.9, 0.97, 1.0]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    assert exact_quantiles(df, "x", qs) == pytest.approx(list(np.quantile(values, qs)))
+    assert exact_quantiles(df.where("x IS NULL"), "x", [0.5]) == [None]
+
+
+def test_scalar_lookup_fails_only_on_asked_keys(spark):
+    left = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    other = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c")], "k int, v string")
+    assert sorted(map(tuple, scalar_lookup(left, other, "k", "v").collect()), key=str) == [(1, "a"), (1, "a"), (2, None)]
+    with pytest.raises(Exception, match="more than one row"):
+        scalar_lookup(spark.createDataFrame([(3,)], "k int"), other, "k", "v").collect()
+
+
 def test_pair_totals_equals_brute_force(spark):
     random.seed(7)
     left = [(random.randint(1, 4), random.randint(1, 5), random.randint(1, 5), float(random.randint(1, 9)))
@@ -251,7 +269,9 @@ def test_one_hot_rejects_unseen_values(spark):
     train = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
     vocab = X.fit_vocabulary(train, ["c"])
     assert vocab == {"c": ["a", "b"]}
-    assert X.apply_one_hot(train, vocab).columns == ["c_a", "c_b"]
+    coded = X.apply_one_hot(train, vocab)
+    assert coded.columns == ["c_a", "c_b"]
+    assert sorted(tuple(r) for r in coded.collect()) == [(0, 0), (0, 1), (1, 0)]  # the NULL is in no category
     with pytest.raises(Exception):
         X.apply_one_hot(spark.createDataFrame([("z",)], "c string"), vocab).collect()
 

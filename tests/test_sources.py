@@ -24,7 +24,7 @@ def test_csv_round_trip_and_typed_load(spark):
     bad = spark.createDataFrame([("x", "y", "z")], "a string, b string, c string")
     files.write_csv(bad, f"{work}/bad")
     with pytest.raises(Exception):
-        files.load_typed_csv(spark, f"{work}/bad", "a int, b string, c string").collect()
+        files.load_typed_csv(spark, f"{work}/bad", "a int, b string, c string")
 
 
 def test_folder_names_and_documents(spark):
