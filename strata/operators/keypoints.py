@@ -31,18 +31,20 @@ def image_name(c: Column) -> Column:
     return F.when(pos > 0, c.substr(pos + 1, F.lit(1 << 30))).otherwise(c)
 
 
-def flatten_keypoints(df: DataFrame) -> DataFrame:
+def flatten_keypoints(df: DataFrame, keep: list[str] | None = None, of_point: list[str] | None = None) -> DataFrame:
     """One row per labelled point: image, annotation, point position, side (L/R), joint, index, x, y.
 
-    Unknown joint names get a NULL index instead of failing the job.
+    Unknown joint names get a NULL index instead of failing the job. ``keep`` names further columns of
+    ``df``, ``of_point`` further fields of each point, such as the image's size.
     """
     joints = F.create_map(*[x for k, v in JOINT_INDEX.items() for x in (F.lit(k), F.lit(v))])
-    ann = df.select(image_name(F.col("data.img")).alias("image"),
+    keep, of_point = keep or [], of_point or []
+    ann = df.select(*keep, image_name(F.col("data.img")).alias("image"),
                     F.posexplode_outer("annotations").alias("annotation", "a"))
-    pts = ann.select("image", "annotation", F.posexplode("a.result").alias("point", "r"))
+    pts = ann.select(*keep, "image", "annotation", F.posexplode("a.result").alias("point", "r"))
     label = F.get(F.col("r.value.keypointlabels"), 0)
     return pts.select(
-        "image", "annotation", "point",
+        *keep, "image", "annotation", "point", *[F.col(f"r.{f}").alias(f) for f in of_point],
         F.when(label.startswith("L_"), F.lit("L")).when(label.startswith("R_"), F.lit("R")).alias("side"),
         F.when(label.rlike("^[LR]_"), F.substring(label, 3, 1 << 30)).alias("joint"),
         F.element_at(joints, F.when(label.rlike("^[LR]_"), F.substring(label, 3, 1 << 30))).alias("index"),
@@ -69,10 +71,10 @@ def keypoint_targets(points: DataFrame) -> DataFrame:
     return per_ann.select("image", "annotation", target.alias("target"))
 
 
-def keypoints_to_pixels(points: DataFrame, width: int, height: int, scale: float = 100.0) -> DataFrame:
+def keypoints_to_pixels(points: DataFrame, width: int | Column, height: int | Column, scale: float = 100.0) -> DataFrame:
     """Percent (scale 100) or unit (scale 1) coordinates to truncated pixel positions."""
-    return points.withColumns({"px": (F.col("x") / F.lit(scale) * F.lit(width)).cast("int"),
-                               "py": (F.col("y") / F.lit(scale) * F.lit(height)).cast("int")})
+    return points.withColumns({"px": (F.col("x") * F.lit(width) / F.lit(scale)).cast("int"),
+                               "py": (F.col("y") * F.lit(height) / F.lit(scale)).cast("int")})
 
 
 def keypoint_error(pred: Column, truth: Column, mask_missing: bool = False) -> Column:

@@ -8,7 +8,7 @@ pull-request acceptance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import activity as L
@@ -160,6 +160,28 @@ def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory({t: read_table(spark, folder, t) for t in PROJECT_TABLES})
 
 
+def cross_repo_contributors(spark: SparkSession, folder: str, min_repos: int = 3) -> DataFrame:
+    """Contributors active in several repositories: reach, events, merged pull requests, first and last event."""
+    merged = F.count_if((F.col("event_type") == "pull_request") & (F.col("pr_merge_status") == "merged"))
+    per_repo = cleaned(spark, folder).groupBy("contributor_name", "repo_id").agg(
+        F.count("*").alias("events"), merged.alias("merged_prs"),
+        F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
+    return per_repo.groupBy("contributor_name").agg(
+        F.count("*").alias("repos"), F.sum("events").alias("events"), F.sum("merged_prs").alias("merged_prs"),
+        F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")).where(F.col("repos") >= min_repos)
+
+
+def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository and joining year, how many of those who joined were active in each year since."""
+    years = cleaned(spark, folder).groupBy("repo_id", "contributor_name").agg(
+        F.collect_set(F.year("event_time")).alias("years"))  # a few years each
+    active = years.select("repo_id", F.array_min("years").alias("joined_year"), F.explode("years").alias("active_year"))
+    counts = active.groupBy("repo_id", "joined_year", "active_year").agg(F.count("*").alias("contributors"))
+    joined = F.max(F.when(F.col("active_year") == F.col("joined_year"), F.col("contributors"))).over(
+        Window.partitionBy("repo_id", "joined_year"))
+    return counts.withColumn("joined", joined).withColumn("retention", F.col("contributors") / F.col("joined"))
+
+
 # ---- reference SQL -------------------------------------------------------------------
 
 _CLEAN_SQL = """
@@ -254,3 +276,19 @@ ACTIVE_PR_AUTHORS_SQL = """
 
 TABLE_INVENTORY_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
                                           for t in PROJECT_TABLES)
+
+CROSS_REPO_CONTRIBUTORS_SQL = f"""
+  SELECT contributor_name, count(DISTINCT repo_id) AS repos, count(*) AS events,
+         count(*) FILTER (WHERE event_type = 'pull_request' AND pr_merge_status = 'merged') AS merged_prs,
+         min(event_time) AS first_event, max(event_time) AS last_event
+  FROM ({_CLEAN_SQL}) GROUP BY 1 HAVING count(DISTINCT repo_id) >= 3
+"""
+
+CONTRIBUTOR_RETENTION_SQL = f"""
+  WITH e AS (SELECT DISTINCT repo_id, contributor_name, CAST(year(event_time) AS INTEGER) AS y FROM ({_CLEAN_SQL})),
+       j AS (SELECT repo_id, contributor_name, min(y) AS joined_year FROM e GROUP BY 1, 2),
+       n AS (SELECT repo_id, joined_year, count(*) AS joined FROM j GROUP BY 1, 2)
+  SELECT repo_id, joined_year, y AS active_year, count(*) AS contributors, any_value(joined) AS joined,
+         count(*) / any_value(joined) AS retention
+  FROM e JOIN j USING (repo_id, contributor_name) JOIN n USING (repo_id, joined_year) GROUP BY 1, 2, 3
+"""

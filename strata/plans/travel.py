@@ -8,6 +8,7 @@ a store through JDBC.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from strata.operators.ordering import assign_ids
 from strata.operators.tables import alter_columns, delete_where
 from strata.session import new_location
 from strata.sources import jdbc
-from strata.sources.files import read_table, write_csv
+from strata.sources.catalog import federated_query
+from strata.sources.files import load_folder, load_typed_csv, read_table, write_csv
 from strata.sources.synth import generate_table, uniform_date, uniform_decimal, uniform_int, sample_foreign_keys
 
 SCHEMAS = {
@@ -198,6 +200,39 @@ def shoppers_jdbc_round_trip(spark: SparkSession, folder: str, partitions: int =
                          for c, t in ((x.split()[0], x) for x in SCHEMAS["shoppers"].split(", "))])
 
 
+def shopper_bookings(spark: SparkSession, shoppers: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each shopper's bookings and spending, whatever stores the tables are in. Each booking counts once."""
+    return federated_query(spark, {"shopper_store": shoppers, "lodging_store": reservations, "flight_store": tickets},
+                           SHOPPER_BOOKINGS)
+
+
+SHOPPER_BOOKINGS = """
+  WITH r AS (SELECT cust_id, count(*) AS n, sum(pmt_amt) AS paid FROM lodging_store GROUP BY cust_id),
+       t AS (SELECT cust_id, count(*) AS n, sum(tik_amt) AS paid FROM flight_store GROUP BY cust_id),
+       s AS (SELECT CAST(shopper_store.cust_id AS bigint) AS cust_id, CAST(email AS string) AS email,
+                    coalesce(r.n, 0) AS reservations, coalesce(t.n, 0) AS tickets,
+                    CAST(coalesce(r.paid, 0) AS decimal(22,2)) AS pmt_amt, coalesce(t.paid, 0) AS tik_amt
+             FROM shopper_store LEFT JOIN r ON r.cust_id = shopper_store.cust_id
+                  LEFT JOIN t ON t.cust_id = shopper_store.cust_id)
+  SELECT *, CAST(pmt_amt + tik_amt AS decimal(23,2)) AS trip_amount FROM s
+"""
+
+
+def load_bookings(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Load yearly exports of reservations, each as a table named after the end of its file's name.
+
+    A cell that doesn't fit its type, or a missing one other than the second address line, fails the load.
+    Loading again replaces the tables. Returns the rows of all tables with ``table_name``.
+    """
+    schema = SCHEMAS["reservations"]
+    required = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in OPTIONAL]
+    tables = load_folder(spark, paths, reader=lambda p: load_typed_csv(spark, p, schema, required))
+    for name, table in tables.items():
+        table.createOrReplaceTempView(f"`{name}`")
+    rows = [table.select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, rows, spark.createDataFrame([], f"table_name string, {schema}"))
+
+
 def synthetic_reservations(spark: SparkSession, folder: str, n: int = 1000, seed: int = 7) -> DataFrame:
     """Reproducible reservations for existing shoppers: drawn shopper, dates 1-14 days apart, payment."""
     shoppers = stores(spark, folder)["shoppers"].select("cust_id", "city")

@@ -179,6 +179,19 @@ def weather_duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
 MISSING_CODES = {"air_temperature": 999.9, "dew_point": 999.9, "pressure": 9999.9, "wind_rate": 999.9}
 
 
+def weather_clean_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per distinct report: place, time and measures, with missing-value codes as nulls."""
+    docs = reports(spark, folder)
+    docs = docs.groupBy(*[c for c in docs.columns if c != "_id"]).agg(F.min("_id").alias("_id"))
+    spot = F.col("position.coordinates")
+    place = [F.when(F.size(spot) >= 2, F.get(spot, i)).alias(c) for i, c in enumerate(["lon", "lat"])]
+    measures = {  # column: path, code for a missing value
+        "elevation": ("elevation", 9999), "air_temperature": ("airTemperature.value", 999.9), "dew_point": ("dewPoint.value", 999.9),
+        "pressure": ("pressure.value", 9999.9), "wind_angle": ("wind.direction.angle", 999), "wind_rate": ("wind.speed.rate", 999.9),
+        "visibility": ("visibility.distance.value", 999999), "ceiling": ("skyCondition.ceilingHeight.value", 99999)}
+    return docs.select("_id", "st", "ts", *place, *[F.nullif(F.col(p), F.lit(code)).alias(c) for c, (p, code) in measures.items()])
+
+
 def weather_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of four measurements, missing-value codes excluded, partners ranked."""
     docs = reports(spark, folder)
@@ -323,3 +336,14 @@ WEATHER_STATION_SUMMARY_SQL = """
          max(CASE WHEN wind.speed.rate <> 999.9 THEN wind.speed.rate END) AS max_wind_rate
   FROM weather_reports GROUP BY st
 """
+
+WEATHER_CLEAN_OBSERVATIONS_SQL = """
+  WITH g AS (SELECT min(_id) AS _id, * EXCLUDE (_id) FROM weather_reports GROUP BY ALL)
+  SELECT _id, st, ts, CASE WHEN len(position.coordinates) >= 2 THEN position.coordinates[1] END AS lon,
+         CASE WHEN len(position.coordinates) >= 2 THEN position.coordinates[2] END AS lat,
+         nullif(elevation, 9999) AS elevation, nullif(airTemperature.value, 999.9) AS air_temperature,
+         nullif(dewPoint.value, 999.9) AS dew_point, nullif(pressure.value, 9999.9) AS pressure,
+         nullif(wind.direction.angle, 999) AS wind_angle, nullif(wind.speed.rate, 999.9) AS wind_rate,
+         nullif(visibility.distance.value, 999999) AS visibility, nullif(skyCondition.ceilingHeight.value, 99999) AS ceiling
+  FROM g
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,12 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, req
     only the columns it is asked for, so a faulty row would else pass until someone reads its column.
 
     File sources make every field nullable, so required fields are checked
-    afterwards: a NULL in one of them fails the job as well.
+    afterwards: a NULL in one of them fails the job as well. An empty cell is NULL and a quoted
+    empty one is empty text.
     """
+    null = uuid.uuid4().hex  # stands for an empty cell while parsing, so no text in the file can equal it
     df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-          .option("escape", '"').option("multiLine", True).csv(path))
+          .option("escape", '"').option("multiLine", True).option("lineSep", "\n").option("nullValue", null).csv(path))
     if required:
         bad = F.lit(False)
         for c in required:
@@ -79,9 +82,10 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Export with a header and a fixed column order."""
+    """Export with a header and a fixed column order. Spaces around a text stay."""
     out = df.select(*(columns or df.columns))
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    out.write.mode(mode).option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 
