@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.scalar import OFFSET_TIME_PATTERN, parse_utc, percent_rounded
+from strata.operators.relational import drop_duplicate_rows
 
 
 def clean_activity(raw: DataFrame, required: list[str], ts: str, out_ts: str = "event_time",
@@ -20,7 +21,7 @@ def clean_activity(raw: DataFrame, required: list[str], ts: str, out_ts: str = "
     3. ``ts`` (local time with an offset) is parsed to UTC; rows that do not
        fit the pattern go to the quarantine with a reason instead of the output.
     """
-    deduped = raw.dropDuplicates()
+    deduped = drop_duplicate_rows(raw)
     types = dict(deduped.dtypes)
 
     def present(c: str) -> Column:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.relational import anti_join
+
 
 def check_unique(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Key values (NULLs ignored) that occur more than once, with their count."""
@@ -22,7 +24,7 @@ def check_unique(df: DataFrame, key: str | list[str]) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent."""
     parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    return child.where(F.col(child_key).isNotNull()).join(parents, F.col(child_key) == F.col("_pk"), "left_anti")
+    return anti_join(child.where(F.col(child_key).isNotNull()), parents, F.col(child_key) == F.col("_pk"))
 
 
 def unique_violations(df: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.relational import append_rows
+
 
 def path(dotted: str) -> Column:
     """Column for a dotted path where numeric parts are zero-based array positions: ``a.0.b``."""
@@ -59,7 +61,7 @@ def within_box(point: Column, lon: tuple[float, float], lat: tuple[float, float]
 
 def insert_documents(df: DataFrame, docs: DataFrame) -> DataFrame:
     """Add documents whose fields differ from the collection's; absent fields are NULL."""
-    return df.unionByName(docs, allowMissingColumns=True)
+    return append_rows(df, docs)
 
 
 def nth_smallest_id(df: DataFrame, id_col: str = "_id", n: int = 1):

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.scalar import guarded_ratio
+from strata.operators.relational import filter_contains, join_chain
 
 
 def build_fact(base: DataFrame, lookups: list[tuple[DataFrame, str]], cols: list[str | Column]) -> DataFrame:
     """Inner-join the grain table to each lookup on its key; rows with a dangling reference drop out."""
-    joined = reduce(lambda acc, step: acc.join(step[0], step[1], "inner"), lookups, base)
-    return joined.select(*cols)
+    return join_chain(base, lookups).select(*cols)
 
 
 def build_dimension(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -69,5 +67,5 @@ def children_over_time(product: DataFrame, parent: str, cols: list[str]) -> Data
 
 def mentions_over_time(product: DataFrame, period: str, text: str, term: str, child: str, name: str) -> DataFrame:
     """Per period, distinct children whose ``text`` contains ``term`` (case-sensitive)."""
-    return (product.where(F.col(text).contains(term))
+    return (filter_contains(product, text, term)
             .groupBy(period).agg(F.countDistinct(child).alias(name)))

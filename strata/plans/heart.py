@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import models as M
+from strata.operators.relational import drop_incomplete
 from strata.session import new_location
 from strata.sources.files import read_table
 
@@ -24,7 +25,7 @@ def fit_risk_model(people: DataFrame) -> PipelineModel:
 
     It minimises the summed log loss plus half the squared weights; the intercept isn't penalised.
     """
-    clean = people.dropna(subset=[*MEASURES, "target"])
+    clean = drop_incomplete(people, [*MEASURES, "target"])
     estimator = M.logistic(1.0, clean.count(), max_iter=1000).setFeaturesCol("scaled").setLabelCol("target").setTol(1e-10)
     return Pipeline(stages=[VectorAssembler(inputCols=MEASURES, outputCol="measures"),
                             MinMaxScaler(inputCol="measures", outputCol="scaled"), estimator]).fit(clean)
@@ -34,7 +35,7 @@ def heart_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Save the model with its scaling and score everyone whose measures are complete; the others are written apart."""
     people, run = checks(spark, folder), new_location(spark, "heart_risk")
     fit_risk_model(people).write().save(f"{run}/model")
-    complete = people.dropna(subset=MEASURES)
+    complete = drop_incomplete(people, MEASURES)
     people.join(complete, "check_id", "left_anti").write.parquet(f"{run}/not_scored")
     scored = M.predict(complete, M.load_model(f"{run}/model"), "predicted", "probability")
     return scored.select("check_id", "probability", F.col("predicted").cast("int").alias("predicted"))
