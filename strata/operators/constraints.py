@@ -49,8 +49,10 @@ def check_columns(df: DataFrame, required: list[str], max_lengths: dict[str, int
     return counted.selectExpr(f"stack({len(rules)}, {stack}) as (column_name, rule, violations)")
 
 
-def column_violations(df: DataFrame, key: str, required: list[str], max_lengths: dict[str, int]) -> DataFrame:
-    """One row per offending (key, column, rule); ``length`` is the character count for max_length."""
+def column_violations(df: DataFrame, key: str, required: list[str], max_lengths: dict[str, int],
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per offending (key, column, rule); ``length`` is the character count for max_length.
+    ``keep`` names further columns to return."""
     checks = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"),
                                                 F.lit(None).cast("int").alias("length")))
               for c in required]
@@ -59,7 +61,7 @@ def column_violations(df: DataFrame, key: str, required: list[str], max_lengths:
                                F.char_length(F.col(c)).cast("int").alias("length")))
                for c, n in max_lengths.items()]
     found = F.filter(F.array(*checks), lambda s: s.isNotNull())
-    return df.select(F.col(key), F.explode(found).alias("_v")).select(key, "_v.*")
+    return df.select(key, *keep, F.explode(found).alias("_v")).select(key, *keep, "_v.*")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

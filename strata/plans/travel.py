@@ -74,22 +74,23 @@ def constraint_report(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def offending_rows(t: dict[str, DataFrame]) -> DataFrame:
-    """Every row that breaks a rule, as (table, row id, column, rule)."""
-    parts = []
+    """Every row that breaks a rule, as (table, row id, column, rule) and the row itself as JSON."""
+    whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    t, parts = {name: df.withColumn("row", whole) for name, df in t.items()}, []
     for table, key in PRIMARY_KEYS.items():
         lengths = SHOPPER_MAX_LENGTHS if table == "shoppers" else {}
-        cells = C.column_violations(t[table], key, _required(table), lengths)
+        cells = C.column_violations(t[table], key, _required(table), lengths, keep=("row",))
         parts.append(cells.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_id"),
-                                  "column_name", "rule"))
+                                  "column_name", "rule", "row"))
         dup_keys = C.check_unique(t[table], key).select(key)
         parts.append(t[table].join(dup_keys, key, "left_semi").select(
             F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_id"),
-            F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))
+            F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"), "row"))
     for table in ("reservations", "tickets"):
         key = PRIMARY_KEYS[table]
         parts.append(C.check_foreign_key(t[table], t["shoppers"], "cust_id", "cust_id").select(
             F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_id"),
-            F.lit("cust_id").alias("column_name"), F.lit("foreign_key").alias("rule")))
+            F.lit("cust_id").alias("column_name"), F.lit("foreign_key").alias("rule"), "row"))
     return C.union_all(parts)
 
 

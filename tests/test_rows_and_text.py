@@ -1,6 +1,7 @@
 """Row and text helpers on a few rows with nulls, repeats and ties."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,21 @@ def test_tables_and_plain_csv(spark, rows):
     assert catalog.materialize(rows.limit(1), "kept_rows", temp=True).count() == 1
     back = files.read_csv(spark, files.write_csv(rows, new_location(spark, "plain_csv")))
     assert dict(back.dtypes) == {"id": "int", "t": "string", "v": "double"} and back.count() == 6
+
+
+def test_offending_rows_come_whole(spark):
+    from strata.plans import travel
+
+    # Made-up stores: one shopper without a first name, and a ticket of nobody.
+    store = lambda name, *cells: spark.createDataFrame(list(cells), "map<string,string>").select(
+        *[F.col("value")[c.split()[0]].cast(c.split()[1]).alias(c.split()[0]) for c in travel.SCHEMAS[name].split(", ")])
+    full = lambda name, **own: {c.split()[0]: "1" for c in travel.SCHEMAS[name].split(", ")
+                                if c.split()[1] in ("string", "bigint") or c.split()[1].startswith("decimal")} | own
+    times = {"dep_date": "2020-01-01", "arr_date": "2020-01-02", "dep_time": "2020-01-01 00:00:00", "arr_time": "2020-01-02 00:00:00"}
+    t = {"shoppers": store("shoppers", full("shoppers", first_name=None)),
+         "reservations": store("reservations", full("reservations", arr_date="2020-01-01", dep_date="2020-01-02")),
+         "tickets": store("tickets", full("tickets", cust_id="9", **times))}
+    found = {(r["table_name"], r["column_name"], r["rule"]): json.loads(r["row"]) for r in travel.offending_rows(t).collect()}
+    assert set(found) == {("shoppers", "first_name", "not_null"), ("tickets", "cust_id", "foreign_key")}
+    assert found["shoppers", "first_name", "not_null"]["first_name"] is None
+    assert found["tickets", "cust_id", "foreign_key"]["cust_id"] == 9 and "airline" in found["tickets", "cust_id", "foreign_key"]
