@@ -12,16 +12,16 @@ from strata.operators.relational import drop_duplicate_rows
 
 def clean_activity(raw: DataFrame, required: list[str], ts: str, out_ts: str = "event_time",
                    required_when: dict[str, tuple[Column, list[str]]] | None = None,
-                   keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                   keep: list[str] | None = None, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """De-duplicate, drop incomplete rows, parse times, in that order; returns (clean, quarantined).
 
-    1. exact repeated rows are dropped (every column compared, NULL equal to NULL);
+    1. exact repeated rows are dropped (every column compared, NULL equal to NULL), unless ``raw`` is ``distinct``;
     2. rows with NULL or empty text in a required column are dropped, with
        extra required columns for rows matching a condition (``required_when``);
     3. ``ts`` (local time with an offset) is parsed to UTC; rows that do not
        fit the pattern go to the quarantine with a reason instead of the output.
     """
-    deduped = drop_duplicate_rows(raw)
+    deduped = raw if distinct else drop_duplicate_rows(raw)
     types = dict(deduped.dtypes)
 
     def present(c: str) -> Column:

@@ -8,12 +8,13 @@ pull-request acceptance.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import activity as L
 from strata.operators import profile as A
-from strata.operators.relational import count_duplicates
+from strata.operators.relational import count_duplicates, drop_duplicate_rows
 from strata.session import new_location
 from strata.sources.catalog import table_inventory as inventory
 from strata.sources.files import read_table
@@ -30,11 +31,11 @@ def raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "repo_events", EVENT_SCHEMA)
 
 
-def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of a raw export."""
+def clean_events(raw: DataFrame, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) of a raw export; ``distinct`` says that no row in it repeats."""
     clean, quarantined = L.clean_activity(
         raw, REQUIRED, "event_datetime",
-        required_when={"pull_request": (F.col("event_type") == "pull_request", ["pr_merge_status"])})
+        required_when={"pull_request": (F.col("event_type") == "pull_request", ["pr_merge_status"])}, distinct=distinct)
     clean = clean.withColumn("pr_merge_status", F.when(F.col("event_type") == "pull_request", F.col("pr_merge_status")))
     return clean.select(*CLEAN_COLUMNS), quarantined
 
@@ -46,10 +47,12 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def repo_events_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Write one cleaned table per event type and the quarantined rows with their reason."""
-    clean, quarantined = clean_events(raw_events(spark, folder))
+    raw = drop_duplicate_rows(raw_events(spark, folder)).persist(StorageLevel.DISK_ONLY)  # both writes read it
+    clean, quarantined = clean_events(raw, distinct=True)
     run = new_location(spark, "repo_events_clean")
     clean.write.partitionBy("event_type").parquet(f"{run}/clean")
     quarantined.write.parquet(f"{run}/quarantine")
+    raw.unpersist()
     return spark.read.parquet(f"{run}/clean").select(*CLEAN_COLUMNS)
 
 
