@@ -129,14 +129,24 @@ def context_totals(docs: DataFrame) -> np.ndarray:
     return totals
 
 
+def unseen_share(tokens: int, once: int, twice: int, new: int) -> tuple[float, float]:
+    """Probability of all tokens not seen in training together, and of each. ``once`` and ``twice`` count the
+    distinct training tokens seen that often, ``new`` the distinct tokens that only other texts have.
+
+    Chao's estimate says how many more distinct tokens there are. It is a lower bound, so at least the ``new`` ones
+    share the probability, and at least ``once``: no unseen token is likelier than one seen once."""
+    together = min(max(once, 1) / max(tokens, 2), 0.5)
+    return together, together / max(once * (once - 1) / (2 * (twice + 1)), new, once, 1)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``, both log10 probabilities of the whole text.
 
     Tokens are words, A-Z as a-z, and one end per text. Documents of one fold in seven are kept out of training.
     ``base_score`` adds one to each token's training count. ``score`` mixes a token's frequency after its context
-    with its frequency anywhere; a token not seen in training has the share of tokens seen once. A null or
-    empty text is one end. Repeated rows count each, and a null ``doc_id`` is treated as an empty one. Other
+    with its frequency anywhere. Tokens not seen in training get the share of tokens seen once, in equal parts: see
+    ``unseen_share``. A null or empty text is one end. Repeated rows count each, and a null ``doc_id`` is treated as an empty one. Other
     columns are ignored; an empty table gives an empty table.
     """
     docs = docs.select("doc_id", "text")
@@ -192,26 +202,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
         first = np.arange(len(texts)) == 0
         return pa.table({
             "slice": shard.column("slice"), "ids": shard.column("ids"), "sizes": shard.column("sizes"), **out,
-            "vocabulary": pa.array(first * np.count_nonzero(counts)), "once": pa.array(first * np.count_nonzero(counts == 1))})
+            "vocabulary": pa.array(first * np.count_nonzero(counts)),
+            **{name: pa.array(first * np.count_nonzero(counts == n)) for name, n in (("new", 0), ("once", 1), ("twice", 2))}})
 
     sums = "slice long, ids array<long>, sizes array<long>, base binary, known binary, model binary"
     visits = docs.mapInArrow(send, "shard long, slice long, tokens binary, runs binary, contexts binary, texts binary, "
                                    "held binary, ids array<long>, sizes array<long>")
-    scored = stored(visits.groupBy("shard").applyInArrow(score, sums + ", vocabulary long, once long"), "ngram_scores")
-    vocabulary, once = scored.agg(F.sum("vocabulary"), F.sum("once")).first()
-    unseen = min(max(once or 0, 1) / max(train_tokens, 2), 0.5)
-    scale = np.log10(train_tokens + (vocabulary or 0) + 1.0)
+    scored = stored(visits.groupBy("shard").applyInArrow(score, sums + ", vocabulary long, new long, once long, twice long"), "ngram_scores")
+    vocabulary, new, once, twice = (n or 0 for n in scored.agg(*map(F.sum, ("vocabulary", "new", "once", "twice"))).first())
+    unseen, each = unseen_share(train_tokens, once, twice, new)
+    scale = np.log10(train_tokens + vocabulary + 1.0)
 
     def add(slice_: pa.Table) -> pa.RecordBatch:
         total = lambda name, kind: np.sum([np.frombuffer(v.as_buffer(), dtype=kind) for v in slice_.column(name)], axis=0, dtype=np.float64)
         at = next(i for i, v in enumerate(slice_.column("ids")) if v.is_valid)
         ids, sizes = slice_.column("ids")[at].values, slice_.column("sizes")[at].values.to_numpy()
         known = total("known", np.uint32)
-        model = total("model", np.float32) + known * np.log10(1 - unseen) + (sizes - known) * np.log10(unseen)
+        model = total("model", np.float32) + known * np.log10(1 - unseen) + (sizes - known) * np.log10(each)
         return pa.RecordBatch.from_arrays([
             ids, pa.array(held_out(ids)), pa.array(sizes), pa.array(known.astype(np.int64)),
             pa.array(np.full(len(ids), train_tokens)), pa.array(total("base", np.float64) - sizes * scale), pa.array(model),
         ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return map_sorted_groups(scored.drop("vocabulary", "once"), ["slice"], add,
+    return map_sorted_groups(scored.drop("vocabulary", "new", "once", "twice"), ["slice"], add,
                              "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -51,3 +51,15 @@ def test_scores(spark):
     held = [r for r in got if r.held_out]
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_probabilities_sum_to_one_at_most(spark):
+    """One-word texts, so that each score is the word's probability times that of an end."""
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    train, out = [i for i in range(3000) if not held(i)], [i for i in range(3000) if held(i)]
+    words = ["common"] * 300 + [f"w{i // 2}" for i in range(200)] + [f"rare{i}" for i in range(100)]
+    docs = list(zip(train, words)) + list(zip(out, ["common", *(f"zq{i}" for i in range(200))]))
+    docs.append((out[201], ""))  # an end alone
+    got = {text: r.score for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect() for text in [dict(docs)[r.doc_id]]}
+    assert got["zq1"] < got["rare1"] < got["common"]
+    assert sum(10 ** score for score in got.values()) <= 1 + 1e-3
