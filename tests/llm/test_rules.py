@@ -89,3 +89,12 @@ def test_line_runs(spark):
     rows = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "a\nb\nd")], "doc_id long, text string")
     assert Counter(r.text for r in remove_repeated_lines(rows).collect()) == {"a\nb\nc": 3, "d": 1}
     assert remove_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_single_repeated_lines(spark):
+    """A line of several words goes without a neighbour, also from a text of one line; shorter lines stay."""
+    notice = "All rights reserved."
+    docs = [(1, f"one\n{notice}\n}}"), (2, notice), (3, f"two\n  {notice}\n\nthree\n}}\nNot now."), (4, f"Not now.\nfour\n{notice}\n{notice}")]
+    got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == {
+        1: (docs[0][1], 0), 2: ("", 1), 3: ("two\n\nthree\n}\nNot now.", 1), 4: ("Not now.\nfour", 2)}
