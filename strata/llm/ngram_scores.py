@@ -1,11 +1,14 @@
 """Score texts with an n-gram model held in Elias-Fano tries.
 
-The model gives each token a probability from the token itself and the class of the word before it: its
-first byte and its last two. There are CLASSES such contexts at most, whatever the corpus, so their
-totals go to every task. The n-grams themselves grow with the corpus and are split over shards by token.
-Each shard builds a trie of the training n-grams it holds: sorted contexts under each token, found through
-Elias-Fano pointers, with quantised smoothed probabilities, in memory-mapped levels. Texts don't travel;
-their n-grams visit the shards, and one sum per text comes back.
+The model gives each token a probability from the two words before it. It adds up how often the token follows both,
+follows the last one, and occurs at all, each with a weight, and divides by the same sum for the words before it:
+
+    (PAIR * c(v w) + TRIPLE * c(u v w) + ALONE * p(w)) / (PAIR * c(v) + TRIPLE * c(u v) + ALONE)
+
+Everything above the line is counted under w, everything below it under v. So a token visits one shard, which adds
+its own numerator and the next token's denominator to its text. Each shard builds tries of the training n-grams it
+holds: under each token the words before it, under each such pair the words before that, found through Elias-Fano
+pointers, with quantised counts, in memory-mapped levels. Texts don't travel; one sum per text comes back.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import map_sorted_groups
-from strata.llm.shards import binary_rows, shard_count
-from strata.llm.storage import stored
-from strata.llm.words import Words, mix, slices, words_of
+from strata.llm.shards import binary_rows, run_starts, shard_count
+from strata.llm.words import Words, slices, words_of
 
-CLASSES = 1 << 16
-WEIGHT = 0.7  # of the n-gram against the token's own frequency
-LEVELS = (1 << 16) - 1  # values a quantised probability can take
+PAIR, TRIPLE, ALONE = 1.0, 4.0, 100.0
+LEVELS = (1 << 16) - 1  # values a quantised count can take
 FOLDS, HELD_OUT = 7, 2
 
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the words' hashes
+_LOW = np.uint64((1 << 32) - 1)
 
 
 class EliasFano:
@@ -70,26 +73,57 @@ class NgramTrie:
         self.file = tempfile.TemporaryFile()
         self.size = len(contexts)
         if self.size:
-            contexts.astype(np.uint16).tofile(self.file)
+            contexts.astype(np.uint32).tofile(self.file)
             np.rint((values - self.least) / self.step).astype(np.uint16).tofile(self.file)
             self.file.flush()
-            self.contexts = np.memmap(self.file, np.uint16, "r", 0, self.size)
-            self.values = np.memmap(self.file, np.uint16, "r", 2 * self.size, self.size)
+            self.contexts = np.memmap(self.file, np.uint32, "r", 0, self.size)
+            self.values = np.memmap(self.file, np.uint16, "r", 4 * self.size, self.size)
 
-    def find(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each n-gram is there, and its value: a successor search among the token's contexts."""
+    def place(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram is there, and its place: a successor search among the token's contexts."""
         if not self.size:
-            return np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens))
+            return np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.int64)
         distinct, at = np.unique(tokens, return_inverse=True)
         low, end = self.pointers[distinct][at], self.pointers[distinct + 1][at]
         high = end.copy()
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (self.contexts[np.minimum(middle, self.size - 1)] < contexts)
-            low = np.where(less, middle + 1, low)
-            high = np.where(open_ & ~less, middle, high)
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) // 2
+            less = self.contexts[middle] < contexts[open_]
+            low[open_[less]] = middle[less] + 1
+            high[open_[~less]] = middle[~less]
+            open_ = open_[low[open_] < high[open_]]
         place = np.minimum(low, self.size - 1)
-        return (low < end) & (self.contexts[place] == contexts), self.values[place] * self.step + self.least
+        return (low < end) & (self.contexts[place] == contexts), place
+
+    def find(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram is there, and its value."""
+        found, place = self.place(tokens, contexts)
+        return found, self.values[place] * self.step + self.least if self.size else np.zeros(len(tokens))
+
+
+def ngram_counts(token: np.ndarray, contexts: np.ndarray, training: np.ndarray, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how often it follows the word before it in training, and how often the two words before it."""
+    trained, before = token[training], contexts[training]
+    order = np.lexsort((before, trained))
+    trained, before = trained[order], before[order]
+    triples = run_starts(trained, before)
+    times = np.diff(np.append(triples, len(trained)))
+    trained, before = trained[triples], before[triples]
+    last = before >> np.uint64(32)
+    pairs = run_starts(trained, last)
+    sizes = np.diff(np.append(pairs, len(trained)))
+    totals = np.diff(np.append(0, np.cumsum(times))[np.append(pairs, len(times))])
+    pair_trie = NgramTrie(trained[pairs], last[pairs], np.log10(totals), n_tokens)
+    triple_trie = NgramTrie(np.repeat(np.arange(len(pairs)), sizes), before & _LOW, np.log10(times), len(pairs))
+    out = np.zeros((2, len(token)))
+    found, place = pair_trie.place(token, contexts >> np.uint64(32))
+    at = np.flatnonzero(found)
+    if len(at):
+        out[0, at] = np.rint(10 ** (pair_trie.values[place[at]] * pair_trie.step + pair_trie.least))
+        found, value = triple_trie.find(place[at], contexts[at] & _LOW)
+        out[1, at[found]] = np.rint(10 ** value[found])
+    return out[0], out[1]
 
 
 def held_out(ids: pa.Array) -> np.ndarray:
@@ -98,35 +132,57 @@ def held_out(ids: pa.Array) -> np.ndarray:
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's words and an end: hash, class of the word before (0 at the start), and number of the text."""
+    """Each text's words and an end: hash, the two words before (half a hash each, the last one in the upper half, 0
+    before the start), and number of the text."""
     places = np.arange(len(words.hashes)) + words.text_of()
-    ends = words.first[1:] + np.arange(len(words.first) - 1)
-    hashes = np.full(len(words.hashes) + len(ends), _END)
+    starts = words.first[:-1] + np.arange(len(words.first) - 1)
+    hashes = np.full(len(words.hashes) + len(starts), _END)
     hashes[places] = words.hashes
-    lower = np.arange(256, dtype=np.uint64)
-    lower[65:91] += np.uint64(32)
-    first, last, before = (lower[words.data[i]] for i in (words.start, words.end - 1, np.maximum(words.end - 2, words.start)))
-    kind = mix(first << np.uint64(16) | before << np.uint64(8) | last) % np.uint64(CLASSES - 1) + np.uint64(1)
-    contexts = np.zeros(len(hashes), dtype=np.uint16)
-    contexts[places + 1] = kind
-    return hashes, contexts, np.repeat(np.arange(len(ends)), words.counts + 1)
+    last, second = np.zeros_like(hashes), np.zeros_like(hashes)
+    last[places + 1] = words.hashes >> np.uint64(32)
+    second[1:] = last[:-1]
+    second[starts] = 0
+    return hashes, last << np.uint64(32) | second, np.repeat(np.arange(len(starts)), words.counts + 1)
 
 
-def context_totals(docs: DataFrame) -> np.ndarray:
-    """How many training tokens follow each context."""
+@dataclass
+class Vocabulary:
+    """What is known of single tokens before n-grams are counted."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(CLASSES, dtype=np.int64)
+    tokens: int  # in training, as are the next two
+    texts: int
+    distinct: int
+    unseen: float  # see unseen_share
+    each: float
+
+
+def vocabulary_of(docs: DataFrame, shards: int) -> Vocabulary:
+    """Count tokens: each slice of texts sends every distinct token once."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, contexts, texts = _tokens(words_of(batch.column("text"), lower=True))
-            totals += np.bincount(contexts[~held_out(batch.column("doc_id"))[texts]], minlength=CLASSES)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["context", "tokens"])
+            hashes, _, texts = _tokens(words_of(batch.column("text"), lower=True))
+            distinct, at = np.unique(hashes, return_inverse=True)
+            trained = np.bincount(at[~held_out(batch.column("doc_id"))[texts]], minlength=len(distinct)).astype(np.uint32)
+            shard = (distinct % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            cuts = np.append(run_starts(shard[order]), len(shard))
+            yield pa.RecordBatch.from_arrays([pa.array(shard[order][cuts[:-1]]), binary_rows(distinct[order], cuts), binary_rows(trained[order], cuts)],
+                                             names=["shard", "tokens", "trained"])
+
+    def count(shard: pa.Table) -> pa.Table:
+        tokens, trained = (np.concatenate([np.frombuffer(v.as_buffer(), dtype=kind) for v in shard.column(name)])
+                           for name, kind in (("tokens", np.uint64), ("trained", np.uint32)))
+        distinct, at = np.unique(tokens, return_inverse=True)
+        counts = np.bincount(at, trained).astype(np.int64)
+        sums = (counts.sum(), counts[distinct == _END].sum(), *(np.count_nonzero(x) for x in (counts, counts == 0, counts == 1, counts == 2)))
+        return pa.table({name: [int(n)] for name, n in zip(names, sums)})
 
-    totals = np.zeros(CLASSES, dtype=np.int64)
-    for row in docs.mapInArrow(count, "context long, tokens long").groupBy("context").sum("tokens").collect():
-        totals[row[0]] = row[1]
-    return totals
+    names = ("tokens", "texts", "distinct", "new", "once", "twice")
+    sent = docs.mapInArrow(send, "shard long, tokens binary, trained binary")
+    counted = sent.groupBy("shard").applyInArrow(count, ", ".join(f"{n} long" for n in names))
+    tokens, texts, distinct, new, once, twice = (n or 0 for n in counted.agg(*map(F.sum, names)).first())
+    return Vocabulary(tokens, texts, distinct, *unseen_share(tokens, once, twice, new))
 
 
 def unseen_share(tokens: int, once: int, twice: int, new: int) -> tuple[float, float]:
@@ -144,15 +200,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``base_score`` and ``score``, both log10 probabilities of the whole text.
 
     Tokens are words, A-Z as a-z, and one end per text. Documents of one fold in seven are kept out of training.
-    ``base_score`` adds one to each token's training count. ``score`` mixes a token's frequency after its context
-    with its frequency anywhere. Tokens not seen in training get the share of tokens seen once, in equal parts: see
+    ``base_score`` adds one to each token's training count. ``score`` mixes how often a token
+    follows the two words before it, the last of them, and any. Tokens not seen in training get the share of tokens seen once, in equal parts: see
     ``unseen_share``. A null or empty text is one end. Repeated rows count each, and a null ``doc_id`` is treated as an empty one. Other
     columns are ignored; an empty table gives an empty table.
     """
     docs = docs.select("doc_id", "text")
     shards = shard_count(docs)
-    totals = context_totals(docs)
-    train_tokens = int(totals.sum())
+    known_tokens = vocabulary_of(docs, shards)
+    train_tokens = known_tokens.tokens
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
@@ -160,7 +216,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             words = words_of(batch.column("text"), lower=True)
             hashes, contexts, texts = _tokens(words)
             shard = (hashes % np.uint64(shards)).astype(np.int64)
-            order = np.lexsort((hashes, shard))
+            order = np.lexsort((contexts, hashes, shard))
             shard, hashes = shard[order], hashes[order]
             heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
             cuts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(shard))
@@ -180,49 +236,41 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(shard: pa.Table) -> pa.Table:
         column = lambda name, kind: [np.frombuffer(v.as_buffer(), dtype=kind) for v in shard.column(name)]
-        runs, contexts, held = column("runs", np.uint32), column("contexts", np.uint16), column("held", bool)
+        runs, contexts, held = column("runs", np.uint32), column("contexts", np.uint64), column("held", bool)
         texts = [t.view(np.uint16 if len(t) == 2 * len(c) else np.uint32) for t, c in zip(column("texts", np.uint8), contexts)]
         distinct, at = np.unique(np.concatenate(column("tokens", np.uint64)), return_inverse=True)
         token = np.repeat(at, np.concatenate(runs))
         training = ~np.concatenate([h[t] for h, t in zip(held, texts)])
-        contexts = np.concatenate(contexts)
         counts = np.bincount(token[training], minlength=len(distinct))
-        ngrams, times = np.unique(token[training].astype(np.int64) * CLASSES + contexts[training], return_counts=True)
-        of, context = np.divmod(ngrams, CLASSES)
-        alone = np.log10(np.maximum(counts, 1) / max(train_tokens, 1) * (1 - WEIGHT))
-        both = np.log10(WEIGHT * times / totals[context] + 10 ** alone[of])
-        found, value = NgramTrie(of, context, both, len(distinct)).find(token, contexts)
-        value = np.where(counts[token] > 0, np.where(found, value, alone[token]), 0.0)
+        pairs, triples = ngram_counts(token, np.concatenate(contexts), training, len(distinct))
+        alone = np.where(counts > 0, counts / max(train_tokens, 1) * (1 - known_tokens.unseen), known_tokens.each)
+        value = np.log10(PAIR * pairs + TRIPLE * triples + ALONE * alone[token])
+        value -= np.where(distinct[token] == _END, 0.0, np.log10(PAIR * counts[token] + TRIPLE * pairs + ALONE))
         base, known = np.log10(counts + 1.0)[token], counts[token] > 0
         cuts, out = np.append(0, np.cumsum([len(t) for t in texts])), {"base": [], "known": [], "model": []}
         for i, (text, h) in enumerate(zip(texts, held)):
             part = slice(cuts[i], cuts[i + 1])
             for name, v, kind in (("base", base, np.float64), ("known", known, np.uint32), ("model", value, np.float32)):
                 out[name].append(np.bincount(text, v[part], len(h)).astype(kind).tobytes())
-        first = np.arange(len(texts)) == 0
-        return pa.table({
-            "slice": shard.column("slice"), "ids": shard.column("ids"), "sizes": shard.column("sizes"), **out,
-            "vocabulary": pa.array(first * np.count_nonzero(counts)),
-            **{name: pa.array(first * np.count_nonzero(counts == n)) for name, n in (("new", 0), ("once", 1), ("twice", 2))}})
+        return pa.table({"slice": shard.column("slice"), "ids": shard.column("ids"), "sizes": shard.column("sizes"), **out})
 
     sums = "slice long, ids array<long>, sizes array<long>, base binary, known binary, model binary"
     visits = docs.mapInArrow(send, "shard long, slice long, tokens binary, runs binary, contexts binary, texts binary, "
                                    "held binary, ids array<long>, sizes array<long>")
-    scored = stored(visits.groupBy("shard").applyInArrow(score, sums + ", vocabulary long, new long, once long, twice long"), "ngram_scores")
-    vocabulary, new, once, twice = (n or 0 for n in scored.agg(*map(F.sum, ("vocabulary", "new", "once", "twice"))).first())
-    unseen, each = unseen_share(train_tokens, once, twice, new)
-    scale = np.log10(train_tokens + vocabulary + 1.0)
+    scored = visits.groupBy("shard").applyInArrow(score, sums)
+    scale = np.log10(train_tokens + known_tokens.distinct + 1.0)
+    start = np.log10((PAIR + TRIPLE) * known_tokens.texts + ALONE)
 
     def add(slice_: pa.Table) -> pa.RecordBatch:
         total = lambda name, kind: np.sum([np.frombuffer(v.as_buffer(), dtype=kind) for v in slice_.column(name)], axis=0, dtype=np.float64)
         at = next(i for i, v in enumerate(slice_.column("ids")) if v.is_valid)
         ids, sizes = slice_.column("ids")[at].values, slice_.column("sizes")[at].values.to_numpy()
         known = total("known", np.uint32)
-        model = total("model", np.float32) + known * np.log10(1 - unseen) + (sizes - known) * np.log10(each)
+        model = total("model", np.float32) - start
         return pa.RecordBatch.from_arrays([
             ids, pa.array(held_out(ids)), pa.array(sizes), pa.array(known.astype(np.int64)),
             pa.array(np.full(len(ids), train_tokens)), pa.array(total("base", np.float64) - sizes * scale), pa.array(model),
         ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return map_sorted_groups(scored.drop("vocabulary", "new", "once", "twice"), ["slice"], add,
+    return map_sorted_groups(scored, ["slice"], add,
                              "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -30,7 +30,7 @@ def binary_rows(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _runs(*columns: np.ndarray) -> np.ndarray:
+def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it in any column; 0 is always included."""
     new = np.zeros(len(columns[0]), dtype=bool)
     new[:1] = True
@@ -79,15 +79,15 @@ def by_document(found: DataFrame) -> DataFrame:
         _, at = from_shard(table)
         order = np.argsort(at.docs, kind="stable")
         docs, starts = at.docs[order], at.starts[order].astype(np.uint32)
-        cuts = _runs(docs)
+        cuts = run_starts(docs)
         return pa.table({"doc_id": docs[cuts], "found": binary_rows(starts, np.append(cuts, len(docs)))})
 
     return found.groupBy("shard").applyInArrow(gather, "doc_id long, found binary")
 
 
 def _rows(shard: np.ndarray, at: Positions, width: type | None) -> pa.RecordBatch:
-    cuts = np.append(_runs(shard), len(shard))
-    runs = _runs(shard, at.docs)
+    cuts = np.append(run_starts(shard), len(shard))
+    runs = run_starts(shard, at.docs)
     lengths = np.diff(np.append(runs, len(shard))).astype(np.uint32)
     run_cuts = np.searchsorted(runs, cuts)
     narrow = np.uint16 if len(at.starts) and at.starts.max() < 1 << 16 else np.uint32

@@ -63,3 +63,12 @@ def test_probabilities_sum_to_one_at_most(spark):
     got = {text: r.score for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect() for text in [dict(docs)[r.doc_id]]}
     assert got["zq1"] < got["rare1"] < got["common"]
     assert sum(10 ** score for score in got.values()) <= 1 + 1e-3
+
+
+def test_each_word_before_counts(spark):
+    """Words of the same first and last letters, and the word before the last, lead to different probabilities."""
+    lines = ["bone left", "bane right", "up then in", "down then out"]
+    other = ["bone right", "bane left", "up then out", "down then in"]
+    docs = list(enumerate(lines * 60 + other * 3))
+    got = {docs[r.doc_id][1]: r.score for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(got[a] > got[b] + 0.1 for a, b in zip(lines, other))
