@@ -9,6 +9,10 @@ Everything above the line is counted under w, everything below it under v. So a
 its own numerator and the next token's denominator to its text. Each shard builds tries of the training n-grams it
 holds: under each token the words before it, under each such pair the words before that, found through Elias-Fano
 pointers, with quantised counts, in memory-mapped levels. Texts don't travel; one sum per text comes back.
+
+A frequent token would fill its shard. Its visits are spread by the word before it, those of a frequent pair by the
+word before that, and those of a frequent triple by where they come from. Frequent ones are counted beforehand, from
+one number for each slice of texts, and every shard knows their counts.
 """
 
 from __future__ import annotations
@@ -21,14 +25,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strata.llm.groups import map_sorted_groups
 from strata.llm.shards import binary_rows, run_starts, shard_count
-from strata.llm.words import Words, slices, words_of
+from strata.llm.words import Words, mix, slices, words_of
 
 PAIR, TRIPLE, ALONE = 1.0, 4.0, 100.0
+CROWD = 8  # a shard's usual number of visits, divided by this, makes an n-gram frequent
 LEVELS = (1 << 16) - 1  # values a quantised count can take
 FOLDS, HELD_OUT = 7, 2
 
@@ -145,44 +150,99 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, last << np.uint64(32) | second, np.repeat(np.arange(len(starts)), words.counts + 1)
 
 
+def _keys(hashes: np.ndarray, contexts: np.ndarray, words: int) -> np.ndarray:
+    """One hash for each token with the last ``words`` words before it."""
+    return hashes if not words else mix(hashes ^ mix(contexts >> np.uint64(32) if words == 1 else ~contexts))
+
+
+@dataclass
+class Frequent:
+    """Frequent n-grams of one length: sorted keys, and how often each is in training."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``keys`` that hold a frequent one, and its count."""
+        if not len(self.keys):
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = np.flatnonzero(self.keys[at] == keys)
+        return found, self.counts[at[found]]
+
+
+def spread(hashes: np.ndarray, contexts: np.ndarray, frequent: list[Frequent], source: int) -> np.ndarray:
+    """A hash for each token that picks its shard; ``source`` is the number of its slice."""
+    out, at = hashes.copy(), np.arange(len(hashes))
+    for words, known in enumerate(frequent):
+        at = at[known.find(_keys(hashes[at], contexts[at], words))[0]]
+        out[at] = _keys(hashes[at], contexts[at], words + 1) if words < 2 else mix(np.uint64(source) + at.astype(np.uint64))
+    return out
+
+
 @dataclass
 class Vocabulary:
-    """What is known of single tokens before n-grams are counted."""
+    """What is known before n-grams are counted in tries."""
 
     tokens: int  # in training, as are the next two
     texts: int
     distinct: int
     unseen: float  # see unseen_share
     each: float
+    frequent: list[Frequent]  # tokens, pairs and triples
 
 
-def vocabulary_of(docs: DataFrame, shards: int) -> Vocabulary:
-    """Count tokens: each slice of texts sends every distinct token once."""
+def _count(docs: DataFrame, shards: int, frequent: list[Frequent]) -> list[Row]:
+    """Count the n-grams that are one word longer than those in ``frequent`` and end in one of them. Each slice of
+    texts sends a distinct one once. A row per shard: sums, and its most common n-grams."""
+    words = len(frequent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, _, texts = _tokens(words_of(batch.column("text"), lower=True))
-            distinct, at = np.unique(hashes, return_inverse=True)
-            trained = np.bincount(at[~held_out(batch.column("doc_id"))[texts]], minlength=len(distinct)).astype(np.uint32)
+            hashes, contexts, texts = _tokens(words_of(batch.column("text"), lower=True))
+            for n, known in enumerate(frequent):
+                at, _ = known.find(_keys(hashes, contexts, n))
+                hashes, contexts, texts = hashes[at], contexts[at], texts[at]
+            distinct, at, times = np.unique(_keys(hashes, contexts, words), return_inverse=True, return_counts=True)
+            if not len(distinct):
+                continue
+            trained = np.bincount(at[~held_out(batch.column("doc_id"))[texts]], minlength=len(distinct))
             shard = (distinct % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.append(run_starts(shard[order]), len(shard))
-            yield pa.RecordBatch.from_arrays([pa.array(shard[order][cuts[:-1]]), binary_rows(distinct[order], cuts), binary_rows(trained[order], cuts)],
-                                             names=["shard", "tokens", "trained"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(shard[order][cuts[:-1]]), *(binary_rows(x[order], cuts) for x in (distinct, trained.astype(np.uint32), times.astype(np.uint32))),
+            ], names=["shard", "keys", "trained", "times"])
 
     def count(shard: pa.Table) -> pa.Table:
-        tokens, trained = (np.concatenate([np.frombuffer(v.as_buffer(), dtype=kind) for v in shard.column(name)])
-                           for name, kind in (("tokens", np.uint64), ("trained", np.uint32)))
-        distinct, at = np.unique(tokens, return_inverse=True)
-        counts = np.bincount(at, trained).astype(np.int64)
-        sums = (counts.sum(), counts[distinct == _END].sum(), *(np.count_nonzero(x) for x in (counts, counts == 0, counts == 1, counts == 2)))
-        return pa.table({name: [int(n)] for name, n in zip(names, sums)})
+        keys, trained, times = (np.concatenate([np.frombuffer(v.as_buffer(), dtype=kind) for v in shard.column(name)])
+                                for name, kind in (("keys", np.uint64), ("trained", np.uint32), ("times", np.uint32)))
+        distinct, at = np.unique(keys, return_inverse=True)
+        counts, times = (np.bincount(at, x).astype(np.int64) for x in (trained, times))
+        top = np.argsort(-times)[: 4 * CROWD]
+        sums = (times.sum(), counts.sum(), counts[distinct == _END].sum(), *(np.count_nonzero(x) for x in (counts, counts == 0, counts == 1, counts == 2)))
+        return pa.table({**{name: [int(n)] for name, n in zip(names, sums)},
+                         **{name: pa.array([x[top]], pa.list_(pa.int64())) for name, x in zip(tops, (distinct.view(np.int64), counts, times))}})
+
+    names = ("all", "tokens", "texts", "distinct", "new", "once", "twice")
+    tops = ("top_keys", "top_trained", "top_times")
+    sent = docs.mapInArrow(send, "shard long, keys binary, trained binary, times binary")
+    return sent.groupBy("shard").applyInArrow(count, ", ".join([*(f"`{n}` long" for n in names), *(f"{n} array<long>" for n in tops)])).collect()
 
-    names = ("tokens", "texts", "distinct", "new", "once", "twice")
-    sent = docs.mapInArrow(send, "shard long, tokens binary, trained binary")
-    counted = sent.groupBy("shard").applyInArrow(count, ", ".join(f"{n} long" for n in names))
-    tokens, texts, distinct, new, once, twice = (n or 0 for n in counted.agg(*map(F.sum, names)).first())
-    return Vocabulary(tokens, texts, distinct, *unseen_share(tokens, once, twice, new))
+
+def vocabulary_of(docs: DataFrame, shards: int) -> Vocabulary:
+    """Count all tokens, then the pairs that end in a frequent one, then the triples that end in a frequent pair."""
+    frequent: list[Frequent] = []
+    rows = _count(docs, shards, frequent)
+    total = lambda name: sum(row[name] for row in rows)
+    sums = total("tokens"), total("texts"), total("distinct"), *unseen_share(*map(total, ("tokens", "once", "twice", "new")))
+    least = total("all") / shards / CROWD
+    while len(frequent) < 3:
+        top = sorted((key % (1 << 64), trained) for row in rows
+                     for key, trained, times in zip(row["top_keys"], row["top_trained"], row["top_times"]) if times > least)
+        frequent.append(Frequent(np.array([k for k, _ in top], dtype=np.uint64), np.array([n for _, n in top], dtype=np.int64)))
+        rows = _count(docs, shards, frequent) if top and len(frequent) < 3 else []
+    return Vocabulary(*sums, frequent)
 
 
 def unseen_share(tokens: int, once: int, twice: int, new: int) -> tuple[float, float]:
@@ -207,19 +267,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     shards = shard_count(docs)
-    known_tokens = vocabulary_of(docs, shards)
-    train_tokens = known_tokens.tokens
+    vocabulary = vocabulary_of(docs, shards)
+    train_tokens = vocabulary.tokens
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for k, batch in enumerate(slices(batches)):
             words = words_of(batch.column("text"), lower=True)
             hashes, contexts, texts = _tokens(words)
-            shard = (hashes % np.uint64(shards)).astype(np.int64)
+            shard = (spread(hashes, contexts, vocabulary.frequent, task + k) % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((contexts, hashes, shard))
             shard, hashes = shard[order], hashes[order]
-            heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-            cuts = np.append(np.flatnonzero(np.append(True, shard[1:] != shard[:-1])), len(shard))
+            heads = run_starts(shard, hashes)
+            cuts = np.append(run_starts(shard), len(shard))
             runs = np.diff(np.append(heads, len(hashes))).astype(np.uint32)
             head_cuts = np.searchsorted(heads, cuts)
             numbers = texts[order].astype(np.uint16 if len(words.first) <= 1 << 16 else np.uint32)
@@ -241,9 +301,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
         distinct, at = np.unique(np.concatenate(column("tokens", np.uint64)), return_inverse=True)
         token = np.repeat(at, np.concatenate(runs))
         training = ~np.concatenate([h[t] for h, t in zip(held, texts)])
+        contexts = np.concatenate(contexts)
         counts = np.bincount(token[training], minlength=len(distinct))
-        pairs, triples = ngram_counts(token, np.concatenate(contexts), training, len(distinct))
-        alone = np.where(counts > 0, counts / max(train_tokens, 1) * (1 - known_tokens.unseen), known_tokens.each)
+        pairs, triples = ngram_counts(token, contexts, training, len(distinct))
+        tokens, times = vocabulary.frequent[0].find(distinct)
+        counts[tokens] = times
+        at = np.flatnonzero(np.isin(token, tokens))
+        for words, ngrams in ((1, pairs), (2, triples)):  # of a frequent n-gram only a part is here
+            found, times = vocabulary.frequent[words].find(_keys(distinct[token[at]], contexts[at], words))
+            at = at[found]
+            ngrams[at] = times
+        alone = np.where(counts > 0, counts / max(train_tokens, 1) * (1 - vocabulary.unseen), vocabulary.each)
         value = np.log10(PAIR * pairs + TRIPLE * triples + ALONE * alone[token])
         value -= np.where(distinct[token] == _END, 0.0, np.log10(PAIR * counts[token] + TRIPLE * pairs + ALONE))
         base, known = np.log10(counts + 1.0)[token], counts[token] > 0
@@ -258,8 +326,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     visits = docs.mapInArrow(send, "shard long, slice long, tokens binary, runs binary, contexts binary, texts binary, "
                                    "held binary, ids array<long>, sizes array<long>")
     scored = visits.groupBy("shard").applyInArrow(score, sums)
-    scale = np.log10(train_tokens + known_tokens.distinct + 1.0)
-    start = np.log10((PAIR + TRIPLE) * known_tokens.texts + ALONE)
+    scale = np.log10(train_tokens + vocabulary.distinct + 1.0)
+    start = np.log10((PAIR + TRIPLE) * vocabulary.texts + ALONE)
 
     def add(slice_: pa.Table) -> pa.RecordBatch:
         total = lambda name, kind: np.sum([np.frombuffer(v.as_buffer(), dtype=kind) for v in slice_.column(name)], axis=0, dtype=np.float64)

@@ -7,8 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.ngram_scores import EliasFano, NgramTrie, score_documents
+from strata.llm.ngram_scores import ALONE, PAIR, TRIPLE, EliasFano, NgramTrie, _tokens, score_documents, spread, vocabulary_of
+from strata.llm.words import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,3 +74,25 @@ def test_each_word_before_counts(spark):
     docs = list(enumerate(lines * 60 + other * 3))
     got = {docs[r.doc_id][1]: r.score for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert all(got[a] > got[b] + 0.1 for a, b in zip(lines, other))
+
+
+def test_frequent_ngrams_are_spread(spark):
+    """A token, a pair and a triple that fill the corpus go to many shards, and every text gets the exact counts."""
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choice(["the", "of the", "all of the", f"w{rng.randrange(300)} the", "a a a a"]) for _ in range(20))) for i in range(400)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    vocabulary = vocabulary_of(frame, 8)
+    hashes, contexts, _ = _tokens(words_of(pa.array([t for _, t in docs])))
+    shard = spread(hashes, contexts, vocabulary.frequent, 1) % np.uint64(8)
+    assert np.bincount(shard.astype(int), minlength=8).max() < 2 * len(hashes) / 8
+    counts, padded = Counter(), {i: [0, 0, *t.split(), None] for i, t in docs}
+    trained = [ws for i, ws in padded.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    for ws in trained:
+        counts.update(tuple(ws[k - n : k + 1]) for k in range(2, len(ws)) for n in range(3))
+    counts[0,] = counts[0, 0] = len(trained)
+    for r in score_documents(frame).collect():
+        ws, expected = padded[r.doc_id], 0
+        for u, v, w in zip(ws, ws[1:], ws[2:]):
+            single = counts[w,] / vocabulary.tokens * (1 - vocabulary.unseen) if counts[w,] else vocabulary.each
+            expected += math.log10((PAIR * counts[v, w] + TRIPLE * counts[u, v, w] + ALONE * single) / (PAIR * counts[v,] + TRIPLE * counts[u, v] + ALONE))
+        assert math.isclose(r.score, expected, rel_tol=1e-4)
