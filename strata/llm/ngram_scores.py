@@ -35,6 +35,7 @@ from strata.llm.words import Words, mix, slices, words_of
 PAIR, TRIPLE, ALONE = 1.0, 4.0, 100.0
 CROWD = 8  # a shard's usual number of visits, divided by this, makes an n-gram frequent
 LEVELS = (1 << 16) - 1  # values a quantised count can take
+BLOCK = 1 << 18  # visits looked up at once
 FOLDS, HELD_OUT = 7, 2
 
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the words' hashes
@@ -107,28 +108,33 @@ class NgramTrie:
         return found, self.values[place] * self.step + self.least if self.size else np.zeros(len(tokens))
 
 
-def ngram_counts(token: np.ndarray, contexts: np.ndarray, training: np.ndarray, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, how often it follows the word before it in training, and how often the two words before it."""
-    trained, before = token[training], contexts[training]
-    order = np.lexsort((before, trained))
-    trained, before = trained[order], before[order]
-    triples = run_starts(trained, before)
-    times = np.diff(np.append(triples, len(trained)))
-    trained, before = trained[triples], before[triples]
-    last = before >> np.uint64(32)
-    pairs = run_starts(trained, last)
-    sizes = np.diff(np.append(pairs, len(trained)))
-    totals = np.diff(np.append(0, np.cumsum(times))[np.append(pairs, len(times))])
-    pair_trie = NgramTrie(trained[pairs], last[pairs], np.log10(totals), n_tokens)
-    triple_trie = NgramTrie(np.repeat(np.arange(len(pairs)), sizes), before & _LOW, np.log10(times), len(pairs))
-    out = np.zeros((2, len(token)))
-    found, place = pair_trie.place(token, contexts >> np.uint64(32))
-    at = np.flatnonzero(found)
-    if len(at):
-        out[0, at] = np.rint(10 ** (pair_trie.values[place[at]] * pair_trie.step + pair_trie.least))
-        found, value = triple_trie.find(place[at], contexts[at] & _LOW)
-        out[1, at[found]] = np.rint(10 ** value[found])
-    return out[0], out[1]
+class NgramCounts:
+    """Training counts of pairs, under each token, and of triples, under each pair."""
+
+    def __init__(self, token: np.ndarray, contexts: np.ndarray, n_tokens: int):
+        order = np.lexsort((contexts, token))
+        token, contexts = token[order], contexts[order]
+        del order
+        triples = run_starts(token, contexts)
+        times = np.diff(np.append(triples, len(token)))
+        token, contexts = token[triples], contexts[triples]
+        last = contexts >> np.uint64(32)
+        pairs = run_starts(token, last)
+        sizes = np.diff(np.append(pairs, len(token)))
+        totals = np.diff(np.append(0, np.cumsum(times))[np.append(pairs, len(times))])
+        self.pairs = NgramTrie(token[pairs], last[pairs], np.log10(totals), n_tokens)
+        self.triples = NgramTrie(np.repeat(np.arange(len(pairs)), sizes), contexts & _LOW, np.log10(times), len(pairs))
+
+    def find(self, token: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token follows the word before it, and how often the two words before it."""
+        out = np.zeros((2, len(token)))
+        found, place = self.pairs.place(token, contexts >> np.uint64(32))
+        at = np.flatnonzero(found)
+        if len(at):
+            out[0, at] = np.rint(10 ** (self.pairs.values[place[at]] * self.pairs.step + self.pairs.least))
+            found, value = self.triples.find(place[at], contexts[at] & _LOW)
+            out[1, at[found]] = np.rint(10 ** value[found])
+        return out[0], out[1]
 
 
 def held_out(ids: pa.Array) -> np.ndarray:
@@ -299,27 +305,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
         runs, contexts, held = column("runs", np.uint32), column("contexts", np.uint64), column("held", bool)
         texts = [t.view(np.uint16 if len(t) == 2 * len(c) else np.uint32) for t, c in zip(column("texts", np.uint8), contexts)]
         distinct, at = np.unique(np.concatenate(column("tokens", np.uint64)), return_inverse=True)
-        token = np.repeat(at, np.concatenate(runs))
+        token = np.repeat(at.astype(np.int32), np.concatenate(runs))
         training = ~np.concatenate([h[t] for h, t in zip(held, texts)])
         contexts = np.concatenate(contexts)
         counts = np.bincount(token[training], minlength=len(distinct))
-        pairs, triples = ngram_counts(token, contexts, training, len(distinct))
-        tokens, times = vocabulary.frequent[0].find(distinct)
-        counts[tokens] = times
-        at = np.flatnonzero(np.isin(token, tokens))
-        for words, ngrams in ((1, pairs), (2, triples)):  # of a frequent n-gram only a part is here
-            found, times = vocabulary.frequent[words].find(_keys(distinct[token[at]], contexts[at], words))
-            at = at[found]
-            ngrams[at] = times
+        ngrams = NgramCounts(token[training], contexts[training], len(distinct))
+        frequent, times = vocabulary.frequent[0].find(distinct)
+        counts[frequent] = times
+        spread_out = np.isin(np.arange(len(distinct)), frequent)
         alone = np.where(counts > 0, counts / max(train_tokens, 1) * (1 - vocabulary.unseen), vocabulary.each)
-        value = np.log10(PAIR * pairs + TRIPLE * triples + ALONE * alone[token])
-        value -= np.where(distinct[token] == _END, 0.0, np.log10(PAIR * counts[token] + TRIPLE * pairs + ALONE))
-        base, known = np.log10(counts + 1.0)[token], counts[token] > 0
+        value = np.empty(len(token), dtype=np.float32)
+        for begin in range(0, len(token), BLOCK):
+            t, c = token[begin : begin + BLOCK], contexts[begin : begin + BLOCK]
+            pairs, triples = ngrams.find(t, c)
+            at = np.flatnonzero(spread_out[t])
+            for words, n in ((1, pairs), (2, triples)):  # of a frequent n-gram only a part is here
+                found, times = vocabulary.frequent[words].find(_keys(distinct[t[at]], c[at], words))
+                at = at[found]
+                n[at] = times
+            below = np.where(distinct[t] == _END, 1.0, PAIR * counts[t] + TRIPLE * pairs + ALONE)
+            value[begin : begin + BLOCK] = np.log10((PAIR * pairs + TRIPLE * triples + ALONE * alone[t]) / below)
+        base, known = np.log10(counts + 1.0), counts > 0
         cuts, out = np.append(0, np.cumsum([len(t) for t in texts])), {"base": [], "known": [], "model": []}
         for i, (text, h) in enumerate(zip(texts, held)):
             part = slice(cuts[i], cuts[i + 1])
-            for name, v, kind in (("base", base, np.float64), ("known", known, np.uint32), ("model", value, np.float32)):
-                out[name].append(np.bincount(text, v[part], len(h)).astype(kind).tobytes())
+            for name, v, kind in (("base", base[token[part]], np.float64), ("known", known[token[part]], np.uint32), ("model", value[part], np.float32)):
+                out[name].append(np.bincount(text, v, len(h)).astype(kind).tobytes())
         return pa.table({"slice": shard.column("slice"), "ids": shard.column("ids"), "sizes": shard.column("sizes"), **out})
 
     sums = "slice long, ids array<long>, sizes array<long>, base binary, known binary, model binary"
