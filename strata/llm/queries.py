@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.alignment import align_vocabularies
 from strata.llm.bpe import digest_round_trip, encode_documents
+from strata.llm.centroids import cluster_vectors
 from strata.llm.columns import SPACES
 from strata.llm.line_repeats import remove_repeated_lines
 from strata.llm.near_duplicates import near_duplicates
@@ -14,6 +16,7 @@ from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.quality_rules import judge_documents, measure_rules
 from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.storage import stored
+from strata.llm.token_counts import count_tokens
 from strata.llm.tokens import tokenizer_file
 from strata.llm.training_order import token_sequences, write_training_order
 from strata.llm.url_filter import filter_urls
@@ -86,3 +89,18 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under a unigram and an n-gram model of the corpus."""
     return score_documents(_table(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster after five rounds with 40 centroids, and how tight the clusters are."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and in tokens of the lower-casing vocabulary with word ends."""
+    return count_tokens(_table(spark, folder, "documents"), tokenizer_file(name="word_bpe_49k.json"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how its tokens in two vocabularies overlap and how usual those overlaps are."""
+    return align_vocabularies(_table(spark, folder, "documents"), tokenizer_file(), tokenizer_file(name="piece_bpe_32k.model"))

@@ -23,9 +23,9 @@ _UNUSUAL = re.compile(r" \s| $")
 _CUT = re.compile(r" (?=\S)")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The 50k byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the 50k byte-level one, in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 @lru_cache(maxsize=2)
