@@ -65,32 +65,36 @@ class Aligner:
                         for i in range(b.vocab_size())]
         self.sizes_a = np.array([len(t) for t in tokens])
         self.sizes_b = np.array([len(t) for t in self.bytes_b])
+        self.names = [f"{i}{end}" for i in range(max(len(tokens), len(self.bytes_b))) for end in ",|;"]
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
 
-    def _align(self, part: str, a: np.ndarray, b: list[int]) -> tuple[str, bytes, int] | None:
-        """A part's groups as text, its linked pairs, and its numbers of ids and groups in one integer.
-        None if the second vocabulary doesn't keep the part's bytes."""
-        if b"".join([self.bytes_b[i] for i in b]) != b" " + part.encode():
-            return None
-        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        ends = np.union1d(ends_a, ends_b)
-        b = np.array(b)
-        pairs = a[np.searchsorted(ends_a, ends)].astype(np.uint32) << np.uint32(16) | b[np.searchsorted(ends_b, ends)].astype(np.uint32)
-        both = np.intersect1d(ends_a, ends_b)
-        split = lambda ids, at: [",".join(map(str, g.tolist())) for g in np.split(ids, np.searchsorted(at, both[:-1]) + 1)]
-        groups = ";".join([f"{x}|{y}" for x, y in zip(split(a, ends_a), split(b, ends_b))])
-        return groups, pairs.tobytes(), len(a) | len(b) << 40 | len(both) << 80
-
     def _learn(self, parts: list[str]) -> None:
-        ids = self.encode_a([" " + p for p in parts])
-        for part, a, b in zip(parts, ids, self.encode_b.encode(parts, num_threads=1)):
-            a = np.frombuffer(a, dtype=np.uint32)
-            if len(a) == len(b) == 1:  # most parts are one token on either side
-                fits = self.bytes_b[b[0]] == b" " + part.encode()
-                pair = np.uint32(a[0] << np.uint32(16) | np.uint32(b[0])).tobytes()
-                self.known[part] = (f"{a[0]}|{b[0]}", pair, 1 | 1 << 40 | 1 << 80) if fits else None
+        """Align parts, all at once as one text. Of each it keeps the groups as text, the linked pairs, and
+        its numbers of ids and groups in one integer; None if the second vocabulary changes its bytes."""
+        ids = self.encode_b.encode(" ".join(parts))
+        sizes = np.array([len(p.encode()) + 1 for p in parts])
+        if b"".join([self.bytes_b[i] for i in ids]) != "".join([" " + p for p in parts]).encode():
+            if len(parts) == 1:
+                self.known[parts[0]] = None
             else:
-                self.known[part] = self._align(part, a, b)
+                self._learn(parts[: len(parts) // 2])
+                self._learn(parts[len(parts) // 2 :])
+            return
+        a = np.frombuffer(b"".join(self.encode_a([" " + p for p in parts])), dtype=np.uint32)
+        b = np.array(ids, dtype=np.uint32)
+        ends_a, ends_b, ends_parts = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]), np.cumsum(sizes)
+        ends = np.union1d(ends_a, ends_b)
+        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        pairs = (a[np.searchsorted(ends_a, ends)] << np.uint32(16) | b[np.searchsorted(ends_b, ends)]).tobytes()
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        names = np.empty(len(a) + len(b), dtype=np.int64)  # groups in order, in each the first side's ids before the second's
+        names[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a.astype(np.int64) + (both[group_a] == ends_a)
+        names[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = 3 * b.astype(np.int64) + 2 * (both[group_b] == ends_b)
+        named = [self.names[n] for n in names.tolist()]
+        cuts = [[0, *np.searchsorted(e, ends_parts, side="right").tolist()] for e in (ends_a, ends_b, both, ends)]
+        for k, part in enumerate(parts):
+            (a0, a1), (b0, b1), (g0, g1), (l0, l1) = [(c[k], c[k + 1]) for c in cuts]
+            self.known[part] = "".join(named[a0 + b0 : a1 + b1]), pairs[4 * l0 : 4 * l1], a1 - a0 | b1 - b0 << 40 | g1 - g0 << 80
 
     def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int]]:
         """For each text its groups, linked pairs and numbers, all empty if it has no tokens."""
@@ -103,13 +107,16 @@ class Aligner:
         if len(known) + len(new) > KNOWN_PARTS:
             known.clear()
             new = list({p for parts in cut for p in parts})
-        self._learn(new)
+        self._learn([p for p in new if p == p.strip(" ") != ""])
+        for part in new:
+            if part != part.strip(" ") or not part:  # beside other parts its spaces would run into theirs
+                self._learn([part])
         out = []
         for parts in cut:
             found = [known[p] for p in parts]
             if None in found:
                 found = []
-            out.append((";".join([f[0] for f in found]), b"".join([f[1] for f in found]), sum([f[2] for f in found])))
+            out.append(("".join([f[0] for f in found])[:-1], b"".join([f[1] for f in found]), sum([f[2] for f in found])))
         return out
 
 
