@@ -8,8 +8,11 @@ matches a comparison and never raises.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.relational import append_rows
 
@@ -70,26 +73,52 @@ def nth_smallest_id(df: DataFrame, id_col: str = "_id", n: int = 1):
     return rows[n - 1][0] if len(rows) >= n else None
 
 
-def set_fields(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFrame:
-    """``$set`` on every match, creating absent top-level fields (NULL elsewhere)."""
+def _rewritten(doc: Column | None, kind: T.DataType | None, steps: list[str], hit: Column,
+               change: Callable[[Column | None, T.DataType | None], Column]) -> Column:
+    """``doc`` with ``change`` made where ``steps`` lead. Where ``hit`` holds, structs absent on the way are
+    created, with only the field that leads on; other rows stay as they are."""
+    if not steps:
+        return change(doc, kind)
+    step, rest = steps[0], steps[1:]
+    if isinstance(kind, T.ArrayType):
+        return F.transform(doc, lambda v, i: F.when(i == int(step), _rewritten(v, kind.elementType, rest, hit, change)).otherwise(v))
+    if kind is None:
+        return F.when(hit, F.struct(_rewritten(None, None, rest, hit, change).alias(step)))
+    there = F.coalesce(doc, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in kind]))
+    old = (there.getField(step), kind[step].dataType) if step in kind.names else (None, None)
+    return F.when(hit | doc.isNotNull(), there.withField(f"`{step}`", _rewritten(*old, rest, hit, change)))
+
+
+def _change_at(df: DataFrame, cond: Column, place: str, change: Callable[[Column | None, T.DataType | None], Column]) -> DataFrame:
     hit = F.coalesce(cond, F.lit(False))
-    out = df
-    for name, value in sets.items():
-        old = F.col(f"`{name}`") if name in out.columns else F.lit(None).cast(value_type(out, value))
-        out = out.withColumn(name, F.when(hit, value).otherwise(old))
-    return out
+    top, *rest = [place] if place in df.columns else place.split(".")
+    old = (F.col(f"`{top}`"), df.schema[top].dataType) if top in df.columns else (None, None)
+    keep = lambda was, kind: F.when(hit, change(was, kind)) if was is None else F.when(hit, change(was, kind)).otherwise(was)
+    return df.withColumn(top, _rewritten(*old, rest, hit, keep))
+
 
+def set_fields(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFrame:
+    """``$set`` on every match. Names may be paths such as ``a.0.b``, where a number is a position in an array.
 
-def value_type(df: DataFrame, value: Column) -> str:
-    return df.select(value.alias("_v")).schema["_v"].dataType.simpleString()
+    Absent fields and structs on the way are created (NULL elsewhere); an array position that isn't there
+    stays absent. All else in the document keeps its value and place.
+    """
+    for name, value in sets.items():
+        df = _change_at(df, cond, name, lambda was, kind: value)
+    return df
 
 
 def push_value(df: DataFrame, cond: Column, field: str, value) -> DataFrame:
-    """Append to an array field on matching documents, creating the array when it is missing."""
-    hit = F.coalesce(cond, F.lit(False))
-    arr = F.col(f"`{field}`")
-    appended = F.array_append(F.coalesce(arr, F.array().cast(df.schema[field].dataType)), F.lit(value))
-    return df.withColumn(field, F.when(hit, appended).otherwise(arr))
+    """Append to an array on matching documents, creating the array when it is missing. ``field`` may be a
+    path, as for :func:`set_fields`."""
+    value = value if isinstance(value, Column) else F.lit(value)
+
+    def append(was: Column | None, kind: T.DataType | None) -> Column:
+        if was is None:
+            return F.array(value)
+        return F.array_append(F.coalesce(was, F.array().cast(kind)), value.cast(kind.elementType))
+
+    return _change_at(df, cond, field, append)
 
 
 def delete_documents(df: DataFrame, cond: Column) -> DataFrame:

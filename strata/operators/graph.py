@@ -224,10 +224,10 @@ def merge_edges(g: Graph, src: Node, etype: str, dst: Node, on_match: dict[str,
 
 
 def retype_edges(g: Graph, old: str, new: str, src: Node | None = None, dst: Node | None = None) -> Graph:
-    """Ensure one ``new`` edge per distinct (src, dst) joined by an ``old`` edge, then delete every ``old`` edge.
+    """Ensure one ``new`` edge per distinct (src, dst) joined by an ``old`` edge, then delete these ``old`` edges.
 
     Parallel edges collapse into one and their properties are lost; an
-    existing ``new`` edge between the pair is reused.
+    existing ``new`` edge between the pair is reused. Edges whose ends don't fit ``src`` and ``dst`` stay.
     """
     olds = g.edges.where(F.col("type") == old)
     if src is not None:
@@ -238,8 +238,8 @@ def retype_edges(g: Graph, old: str, new: str, src: Node | None = None, dst: Nod
     missing = pairs.join(g.edges.where(F.col("type") == new).select("src", "dst"), ["src", "dst"], "left_anti")
     created = assign_ids(missing.withColumn("type", F.lit(new)), ["src", "dst"], start=next_id(g.edges), name="id")
     created = created.select("id", "src", "dst", "type", F.create_map().cast("map<string,string>").alias("props"))
-    kept = g.edges.where(F.col("type") != old)
-    return Graph(g.vertices, kept.unionByName(created))
+    kept = g.edges.join(olds.select("id"), "id", "left_anti") if src or dst else g.edges.where(F.col("type") != old)
+    return Graph(g.vertices, kept.select(*g.edges.columns).unionByName(created))
 
 
 def delete_edges(g: Graph, edge_ids: DataFrame) -> tuple[Graph, DataFrame]:

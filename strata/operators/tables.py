@@ -6,6 +6,8 @@ next state of the table as a DataFrame; callers write it to a new location.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,35 +128,24 @@ def scd2_merge(history: DataFrame | None, staging: DataFrame, key: str, tracked:
                columns: list[str]) -> DataFrame:
     """Merge staging rows into a type-2 history.
 
-    Staging rows newer than the key's current version are folded, in time
-    order, onto that version (:func:`fold_versions`); the current version is
-    closed when a new one opens. Keys new to the history open their first
-    version. Rows not newer than the current version are already applied,
-    so merging the same rows again changes nothing.
+    The versions of each key in ``staging`` are folded anew with its staging rows, in time order
+    (:func:`fold_versions`), so late rows land in their place and merging the same rows again changes nothing.
+    Other keys keep their versions. A history holds no rows that opened no version; where a late row would
+    turn such a row into a version, only a history kept with its loads (:class:`HistoryStore`) has it.
     """
     payload = [c for c in columns if c != key]
-    staged = staging.select(*columns).dropDuplicates([key, time_col])
-    row_struct = F.struct(*[F.col(c) for c in [time_col] + [p for p in payload if p != time_col]])
-    if history is not None:
-        current = history.where(F.col("status_flag")).select(
-            key, F.col("effective_time").alias("_cur_time"),
-            F.struct(*[F.col(c) for c in [time_col] + [p for p in payload if p != time_col]]).alias("_cur"))
-        staged = staged.join(current.select(key, "_cur_time"), key, "left").where(
-            F.col("_cur_time").isNull() | (F.col(time_col) > F.col("_cur_time"))).drop("_cur_time")
-    grouped = staged.groupBy(key).agg(F.array_sort(F.collect_list(row_struct)).alias("_rows"))
+    rows = staging.select(*columns)
     if history is not None:
-        grouped = grouped.join(current.drop("_cur_time"), key, "left").withColumn(
-            "_rows", F.when(F.col("_cur").isNotNull(), F.concat(F.array(F.col("_cur")), F.col("_rows")))
-            .otherwise(F.col("_rows")))
+        touched = staging.select(key).distinct()
+        rows = rows.unionByName(history.join(touched, key, "left_semi").select(*columns))
+    row_struct = F.struct(*[F.col(c) for c in [time_col] + [p for p in payload if p != time_col]])
+    grouped = rows.dropDuplicates([key, time_col]).groupBy(key).agg(F.array_sort(F.collect_list(row_struct)).alias("_rows"))
     versions = grouped.select(key, F.explode(history_rows(fold_versions(F.col("_rows"), tracked), time_col)).alias("v"))
     new_rows = versions.select(key, *[F.col(f"v.{c}").alias(c) for c in payload],
                                "v.effective_time", "v.discontinue_time", "v.status_flag")
     if history is None:
         return new_rows
-    touched = grouped.select(key)
-    kept = history.where(~F.col("status_flag")).unionByName(
-        history.where(F.col("status_flag")).join(touched, key, "left_anti"))
-    return kept.unionByName(new_rows.select(*history.columns))
+    return history.join(touched, key, "left_anti").select(*history.columns).unionByName(new_rows.select(*history.columns))
 
 
 def pending_changes(history: DataFrame | None, staging: DataFrame, key: str, tracked: list[str],
@@ -176,3 +167,30 @@ def pending_changes(history: DataFrame | None, staging: DataFrame, key: str, tra
                             .otherwise(F.col("_rows")).alias("_rows"), "_known")
     n_new = F.size(fold_versions(F.col("_rows"), tracked)) - F.when(F.col("_known"), 1).otherwise(0)
     return folded.where(n_new > 0).select(key)
+
+
+def changed_values(current: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Rows of ``values`` that differ from the key's row in ``current``; keys without one are left out."""
+    old = current.select(key, *[F.col(c).alias(f"_old_{c}") for c in values.columns if c != key])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values.columns if c != key])
+    return values.join(old, key).where(~same).select(*values.columns)
+
+
+def publish_values(history: DataFrame, values: DataFrame, key: str, now: Column) -> DataFrame:
+    """A type-2 history in which new values are in force from ``now`` on.
+
+    Where a key's current version differs from its row of ``values``, it ends a second before ``now`` and a
+    copy with the new values follows it. Other versions stay, so publishing the same values again changes
+    nothing. ``values`` may hold each key once; keys unknown to the history are ignored.
+    """
+    changes = changed_values(history.where("status_flag"), _unique_source(values, [key], "publish_values"), key)
+    sets = [c for c in values.columns if c != key]
+    joined = history.join(changes.select(key, F.struct(*sets).alias("_new")), key, "left")
+    old = F.struct(*history.columns)
+    ended = old.withField("discontinue_time", now - F.expr("INTERVAL 1 SECOND")).withField("status_flag", F.lit(False))
+    opened = old.withField("effective_time", now)
+    for c in sets:
+        opened = opened.withField(c, F.col(f"_new.{c}"))
+    changed = F.col("status_flag") & F.col("_new").isNotNull()
+    versions = F.when(changed, F.array(ended, opened)).otherwise(F.array(old))
+    return joined.select(F.explode(versions).alias("v")).select("v.*")

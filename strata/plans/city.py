@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import utc_date
+from strata.functions.scalar import parse_json, utc_date
 from strata.operators import enrich as E
 from strata.operators import tables as M
+from strata.operators.history import HistoryStore
 from strata.session import new_location
 from strata.sources.files import read_table
 
@@ -72,23 +73,18 @@ def history_from_loads(loads: DataFrame) -> DataFrame:
 def city_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the load batches one by one to the history, as a scheduled merge would.
 
-    Before each merge the pending changes are counted, after it the rows;
-    each state is written to a new location and the next merge reads it. The
-    per-batch counts are written next to the final state.
+    Before each merge the pending changes are counted, after it the rows; the counts are written next to the
+    final state. A merge writes what it changes to a new location.
     """
     loads = city_loads(spark, folder).withColumn("_batch", utc_date("load_time"))
     run = new_location(spark, "city_history")
-    history, metrics = None, []
-    for i, batch in enumerate(_batches(loads)):
-        staged = loads.where(F.col("_batch") == F.lit(batch)).drop("_batch")
-        pending = M.pending_changes(history, staged, "city_id", TRACKED, "load_time").count()
-        merged = M.scd2_merge(history, staged, "city_id", TRACKED, "load_time", CITY_COLUMNS)
-        path = f"{run}/state_{i:03d}"
-        merged.write.parquet(path)
-        history = spark.read.parquet(path)
-        metrics.append((str(batch), pending, history.count()))
+    store = HistoryStore(spark, run, "city_id", TRACKED, "load_time", CITY_SCHEMA)
+    metrics = []
+    for batch in _batches(loads):
+        pending = store.merge(loads.where(F.col("_batch") == F.lit(batch)))
+        metrics.append((str(batch), pending, store.read().count()))
     spark.createDataFrame(metrics, "load_date string, pending long, rows long").write.parquet(f"{run}/merge_counts")
-    return history
+    return store.read()
 
 
 def pending_city_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,33 +184,100 @@ def attach_country_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 def city_livability_enrichment(spark: SparkSession, folder: str, model_factory: Callable[[], object],
                                requests_per_minute: float | None = None, options: dict | None = None) -> DataFrame:
     """The whole job: prompt current cities, call the model, store and parse replies, overwrite, tag."""
-    target = city_current_state(spark, folder)
-    prompts = E.build_prompts(target, INSTRUCTION, PROMPT_FIELDS, "city_id")
     run = new_location(spark, "city_enrichment")
-    replies = E.generate_text(prompts, model_factory, keys=["city_id"], options=options,
-                              requests_per_minute=requests_per_minute)
-    replies.write.parquet(f"{run}/replies")
-    stored = spark.read.parquet(f"{run}/replies")
-    parsed = E.parse_replies(stored, key_name="echoed_city_id")
-    # The real key travels with the prompt; the echoed id only confirms it.
-    usable = parsed.where(F.col("parse_ok")).select(
-        "city_id", "livability", "generated_at",
-        (F.col("echoed_city_id").isNull() | (F.col("echoed_city_id") == F.col("city_id"))).alias("_echo_ok"))
-    usable = M.latest_per_key(usable.where("_echo_ok").drop("_echo_ok"), ["city_id"], ["generated_at"])
-    out = M.overwrite_from(target, usable, ["city_id"], {"livability": "livability"})
-    out = E.tag_provenance(out, ["livability"], "model")
-    out.write.parquet(f"{run}/city")
+    out = E.enrich(city_current_state(spark, folder), "city_id", INSTRUCTION, PROMPT_FIELDS, {"livability": "json"},
+                   model_factory, f"{run}/replies", requests_per_minute=requests_per_minute, options=options)
+    out.select(*CITY_COLUMNS).write.parquet(f"{run}/city")
     return spark.read.parquet(f"{run}/city")
 
 
 def generate_city_replies(spark: SparkSession, folder: str, model_factory: Callable[[], object],
                           requests_per_minute: float | None = None, options: dict | None = None) -> DataFrame:
     """Call the model once per current city's prompt, paced to the quota; store and return the raw replies."""
-    prompts = build_city_prompts(spark, folder)
-    path = new_location(spark, "city_replies")
-    E.generate_text(prompts, model_factory, keys=["city_id"], options=options,
-                    requests_per_minute=requests_per_minute).write.parquet(path)
-    return spark.read.parquet(path)
+    return E.answer_prompts(build_city_prompts(spark, folder), new_location(spark, "city_replies"), model_factory,
+                            options, requests_per_minute)
+
+
+DETAILS = {"district": "string", "population": "bigint", "livability": "json"}
+DETAILS_INSTRUCTION = ("Some details of the city described below are missing. Answer in JSON with the key city_id copied from the "
+                       "input, and with district, population and an object livability as far as you know them.")
+
+
+def fill_missing_details(cities: DataFrame, model_factory: Callable[[], object], store: str) -> DataFrame:
+    """Current cities with gaps filled from the model's replies; what a city has never changes, and only
+    cities with a gap are sent."""
+    gap = F.col("district").isNull() | F.col("population").isNull() | F.col("livability").isNull()
+    return E.enrich(cities, "city_id", DETAILS_INSTRUCTION, PROMPT_FIELDS, DETAILS, model_factory, store, "fill", gap)
+
+
+def city_missing_details_fill(spark: SparkSession, folder: str, model_factory: Callable[[], object]) -> DataFrame:
+    """Fill the gaps of every current city, and write the cities and the number of filled cells per column."""
+    run = new_location(spark, "city_details")
+    cities = city_current_state(spark, folder)
+    fill_missing_details(cities, model_factory, f"{run}/replies").select(*CITY_COLUMNS).write.parquet(f"{run}/city")
+    filled = spark.read.parquet(f"{run}/city")
+    known = lambda df: df.select(*[F.count(c).alias(c) for c in DETAILS])
+    changes = known(filled).alias("after").join(known(cities).alias("before"))
+    changes.select(*[(F.col(f"after.{c}") - F.col(f"before.{c}")).alias(c) for c in DETAILS]).write.parquet(f"{run}/filled_cells")
+    return filled
+
+
+PROJECTIONS = {"population_2100": "double", "population_3000": "double"}
+PROJECTION_COLUMNS = ["city_id", "name", "country_code", "district", "population", *PROJECTIONS, "data_source", "load_time",
+                      "effective_time", "discontinue_time", "status_flag"]
+PROJECTION_INSTRUCTION = ("Project the population of the city described below for the years 2100 and 3000. Answer in JSON with "
+                          "the keys city_id, copied from the input, population_2100 and population_3000.")
+
+
+def unprojected_history(cities: DataFrame) -> DataFrame:
+    """One current version for each city, in force since its load, without projections."""
+    return M.alter_columns(cities, add=PROJECTIONS, drop=["livability"]).withColumns({
+        "effective_time": F.col("load_time"), "discontinue_time": F.lit(None).cast("timestamp"), "status_flag": F.lit(True)}).select(*PROJECTION_COLUMNS)
+
+
+def project_populations(history: DataFrame, model_factory: Callable[[], object], run: str, now: Column) -> DataFrame:
+    """``history`` with a version from ``now`` on for each city whose projections are new or have changed.
+
+    Replies, the number of pending changes and that of the rows afterwards are written under ``run``. A city
+    whose call failed, or whose reply holds no projection, stays as it is.
+    """
+    current = history.where("status_flag")
+    answers = E.model_values(current, "city_id", PROJECTION_INSTRUCTION, PROMPT_FIELDS, PROJECTIONS, model_factory, f"{run}/replies")
+    answers.where(F.coalesce(*PROJECTIONS).isNotNull()).write.mode("overwrite").parquet(f"{run}/projections")
+    spark = history.sparkSession
+    projections = spark.read.parquet(f"{run}/projections").withColumn("data_source", F.lit("model"))
+    pending = M.changed_values(current, projections, "city_id").count()
+    path = new_location(spark, "city_projections")
+    M.publish_values(history, projections, "city_id", now).write.parquet(f"{path}/history")
+    published = spark.read.parquet(f"{path}/history")
+    counts = [(pending, published.count())]
+    spark.createDataFrame(counts, "pending long, rows long").write.parquet(f"{path}/merge_counts")
+    return published
+
+
+def city_population_projection(spark: SparkSession, folder: str, model_factory: Callable[[], object], now: Column) -> DataFrame:
+    """Project every current city's population for two years and publish the answers as type-2 history."""
+    history = unprojected_history(city_current_state(spark, folder))
+    return project_populations(history, model_factory, new_location(spark, "city_projections"), now)
+
+
+def city_reply_store(spark: SparkSession, folder: str, model_factory: Callable[[], object]) -> DataFrame:
+    """Keep a store of replies up to date through all load batches: (city_id, prompt, first_sent, calls, succeeded).
+
+    After each batch, every city known so far has one current prompt. Only prompts without a successful
+    reply are sent: new ones, and those whose calls have failed so far.
+    """
+    loads = city_loads(spark, folder)
+    store = new_location(spark, "city_reply_store")
+    for batch in _batches(loads):
+        cities = current_state(loads.where(utc_date("load_time") <= F.lit(batch)))
+        prompts = E.build_prompts(cities, INSTRUCTION, PROMPT_FIELDS, "city_id")
+        E.answer_prompts(prompts, store, model_factory, run=str(batch))
+    calls = E.read_store(spark, store, E.REPLIES)
+    city = F.try_variant_get(parse_json(F.substring("prompt", len(INSTRUCTION) + 1, 1 << 30)), F.lit("$.city_id"), "bigint")
+    return calls.groupBy("prompt").agg(
+        F.to_date(F.min("run")).alias("first_sent"), F.count("*").alias("calls"), F.bool_or(F.col("reply_status") == "").alias("succeeded")
+    ).select(city.alias("city_id"), "prompt", "first_sent", "calls", "succeeded")
 
 
 # ---- reference SQL -------------------------------------------------------------------

@@ -8,13 +8,16 @@ pull-request acceptance.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import activity as L
 from strata.operators import profile as A
 from strata.operators.relational import count_duplicates, drop_duplicate_rows
+from strata.operators.tables import upsert_by_key
 from strata.session import new_location
 from strata.sources.catalog import table_inventory as inventory
 from strata.sources.files import read_table
@@ -123,6 +126,52 @@ def repo_time_spans(spark: SparkSession, folder: str) -> DataFrame:
         "repo_id", "event_type", "events", "first_event", "last_event")
 
 
+EVENT_ID = ["repo_id", "event_type", "event_datetime", "contributor_name"]
+COLLECTED = ["data_collection_date", "row_index"]
+
+
+def repo_event_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest record of each event over all collections.
+
+    Writing one collection after another by event id leaves the record of the last collection that has the
+    event, and in it the one with the greatest row_index. So one aggregation over all of them gives the store,
+    and a later collection joins it with :func:`upsert_by_key`. Rows without an id, and how many records
+    each collection added and replaced, are written apart.
+    """
+    run = new_location(spark, "repo_event_store")
+    known = reduce(Column.__and__, [F.coalesce(F.col(c).cast("string") != "", F.lit(False)) for c in EVENT_ID])
+    rows = raw_events(spark, folder)
+    rows.where(~known).write.parquet(f"{run}/without_id")
+    upsert_by_key(rows.where(known).limit(0), rows.where(known), EVENT_ID, COLLECTED).write.parquet(f"{run}/events")
+    touched = rows.where(known).select(*EVENT_ID, "data_collection_date").distinct()
+    added = touched.groupBy(*EVENT_ID).agg(F.min("data_collection_date").alias("data_collection_date"))
+    counts = touched.groupBy("data_collection_date").agg(F.count("*").alias("records")).join(
+        added.groupBy("data_collection_date").agg(F.count("*").alias("added")), "data_collection_date", "left")
+    counts.select("data_collection_date", F.coalesce("added", F.lit(0)).alias("added"),
+                  (F.col("records") - F.coalesce("added", F.lit(0))).alias("replaced")).write.parquet(f"{run}/collections")
+    return spark.read.parquet(f"{run}/events").select(*EVENT_ID, "row_index", "repo_name", "data_collection_date", "pr_merge_status")
+
+
+def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest contributors who together made at least half of each repository's commits.
+
+    Contributors with equal numbers of commits are counted together, so even the largest repository has few
+    rows to run through: no more than there are different numbers.
+    """
+    commits = cleaned(spark, folder).where(F.col("event_type") == "commit")
+    people = commits.groupBy("repo_id", "contributor_name").agg(F.count("*").alias("n"))
+    levels = people.groupBy("repo_id", "n").agg(F.count("*").alias("people"))
+    all_, above = Window.partitionBy("repo_id"), Window.partitionBy("repo_id").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    made = F.col("n") * F.col("people")
+    levels = levels.select("repo_id", "n", F.sum(made).over(all_).alias("commits"), F.sum("people").over(all_).alias("contributors"),
+                           F.max("n").over(all_).alias("most"), F.coalesce(F.sum(made).over(above), F.lit(0)).alias("made_above"),
+                           F.coalesce(F.sum("people").over(above), F.lit(0)).alias("people_above"), made.alias("made"))
+    lacking = F.ceil(F.col("commits") / 2) - F.col("made_above")  # commits still needed for half of them
+    return levels.where((lacking > 0) & (lacking <= F.col("made"))).select(
+        "repo_id", "commits", "contributors", (F.col("people_above") + F.ceil(lacking / F.col("n"))).alias("bus_factor"),
+        (F.col("most") / F.col("commits")).alias("top_share"))
+
+
 def repo_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and exact repeated rows per event type of the raw export."""
     return count_duplicates(raw_events(spark, folder), by=["event_type"]).select("event_type", "rows", "duplicates")
@@ -295,3 +344,20 @@ CONTRIBUTOR_RETENTION_SQL = f"""
          count(*) / any_value(joined) AS retention
   FROM e JOIN j USING (repo_id, contributor_name) JOIN n USING (repo_id, joined_year) GROUP BY 1, 2, 3
 """
+
+REPO_EVENT_STORE_SQL = """
+  SELECT repo_id, event_type, event_datetime, contributor_name, row_index, repo_name, data_collection_date, pr_merge_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY repo_id, event_type, event_datetime, contributor_name
+                                     ORDER BY data_collection_date DESC, row_index DESC) AS rn
+        FROM repo_events WHERE repo_id IS NOT NULL AND event_type <> '' AND event_datetime <> '' AND contributor_name <> '')
+  WHERE rn = 1
+"""
+
+REPO_BUS_FACTOR_SQL = f"""
+  WITH c AS (SELECT repo_id, contributor_name, count(*) AS n FROM ({REPO_EVENTS_CLEAN_SQL}) WHERE event_type = 'commit' GROUP BY 1, 2),
+  r AS (SELECT *, sum(n) OVER (PARTITION BY repo_id ORDER BY n DESC, contributor_name) AS so_far,
+               sum(n) OVER (PARTITION BY repo_id) AS commits FROM c)
+  SELECT repo_id, CAST(any_value(commits) AS BIGINT) AS commits, count(*) AS contributors,
+         count(*) FILTER (WHERE 2 * (so_far - n) < commits) AS bus_factor, max(n) / any_value(commits) AS top_share
+  FROM r GROUP BY repo_id
+"""

@@ -8,12 +8,17 @@ the actor product (fact + actor name + season year) and the segment product
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.scalar import year_start
 from strata.operators import constraints as C
+from strata.operators import enrich as E
 from strata.operators import warehouse as W
+from strata.operators.profile import value_counts
+from strata.operators.relational import map_labels
 from strata.session import new_location
 from strata.sources.files import read_table
 
@@ -196,6 +201,46 @@ def show_long_serving_actors(spark: SparkSession, folder: str, min_seasons: int
             .select("actor_id", "actor_name", "seasons", "episodes", "appearances"))
 
 
+REVIEW_INSTRUCTION = ("Write a short review of the show episode whose segments are listed below. Answer in JSON with the keys "
+                      "episode_id, copied from the input, and review.")
+THEME_INSTRUCTION = "Name the theme of the show segment with the title below. Answer in JSON with the keys title and theme."
+THEMES = ["Brackwell", "Commercial", "Film", "Goodnights", "Monologue", "Open", "Performance", "Update"]
+
+
+def episode_reviews(spark: SparkSession, folder: str, model_factory: Callable[[], object]) -> DataFrame:
+    """Have a model review each episode from its segment titles, and store the reviews with the episodes.
+    An episode without titles is not sent and has no review."""
+    t = staging(spark, folder)
+    place = F.struct("segment_order_in_episode", "segment_id", "name")
+    titles = t["segments"].where(F.col("name") != "").groupBy("episode_id").agg(F.array_sort(F.collect_list(place)).alias("_segments"))
+    episodes = t["episodes"].join(titles, "episode_id", "left").select("episode_id", "aired_at", F.col("_segments.name").alias("titles"))
+    run = new_location(spark, "episode_reviews")
+    E.enrich(episodes, "episode_id", REVIEW_INSTRUCTION, ["episode_id", "titles"], {"review": "string"}, model_factory,
+             f"{run}/replies", "update", F.col("titles").isNotNull()).write.parquet(f"{run}/episodes")
+    return spark.read.parquet(f"{run}/episodes").select(
+        "episode_id", "aired_at", F.coalesce(F.size("titles"), F.lit(0)).cast("long").alias("titles"), "review")
+
+
+def segment_theme_labels(spark: SparkSession, folder: str, model_factory: Callable[[], object]) -> DataFrame:
+    """Label each segment with a theme from a closed list, asking a model once for each distinct title.
+
+    A reply outside the list gives 'Unknown' and is written apart, as is the number of segments per theme.
+    """
+    segments = staging(spark, folder)["segments"].select("segment_id", "name", F.trim("name").alias("title"))
+    run = new_location(spark, "segment_themes")
+    titles = segments.where(F.col("title") != "").select("title").distinct()
+    E.model_values(titles, "title", THEME_INSTRUCTION, ["title"], {"theme": "string"}, model_factory,
+                   f"{run}/replies").write.parquet(f"{run}/answers")
+    label = map_labels(F.lower("theme"), {t.lower(): t for t in THEMES}, "Unknown")
+    answers = spark.read.parquet(f"{run}/answers").withColumn("label", label)
+    answers.where(F.col("label") == "Unknown").write.parquet(f"{run}/unlisted_replies")
+    segments.join(answers.select("title", "label"), "title", "left").select(
+        "segment_id", "name", F.col("label").alias("theme")).write.parquet(f"{run}/segments")
+    labelled = spark.read.parquet(f"{run}/segments")
+    value_counts(labelled, ["theme"]).write.parquet(f"{run}/theme_counts")
+    return labelled
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------
 
 _FACT_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import constraints as C
@@ -20,7 +20,7 @@ from strata.operators.ordering import assign_ids
 from strata.operators.tables import alter_columns, delete_where
 from strata.session import new_location
 from strata.sources import jdbc
-from strata.sources.catalog import federated_query
+from strata.sources.catalog import federated_query, load_schema, schema_inventory
 from strata.sources.files import load_folder, load_typed_csv, read_table, write_csv
 from strata.sources.synth import generate_table, uniform_date, uniform_decimal, uniform_int, sample_foreign_keys
 
@@ -174,6 +174,43 @@ def matched_trip_totals(spark: SparkSession, folder: str, n: int = 5) -> DataFra
             .select("cust_id", "email", "trip_amount", "pmt_amt", "tik_amt"))
 
 
+def trips(bookings: DataFrame, key: str, start: str, end: str, sums: list[str]) -> DataFrame:
+    """(key, start_date, end_date, sums): spans of days that share a day, directly or by a chain, put together.
+
+    Spans that begin on one day share it, so they are added up first. A key then has at most one row a day,
+    however many bookings it has.
+    """
+    first, last = F.least(start, end), F.greatest(start, end)
+    days = bookings.groupBy(key, first.alias("_first")).agg(F.max(last).alias("_last"), *[F.sum(c).alias(c) for c in sums])
+    by_day = Window.partitionBy(key).orderBy("_first")
+    reached = F.max("_last").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("_first") <= reached, 0).otherwise(1)
+    numbered = days.withColumn("_begins", begins).withColumn("_trip", F.sum("_begins").over(by_day))
+    return numbered.groupBy(key, "_trip").agg(F.min("_first").alias("start_date"), F.max("_last").alias("end_date"),
+                                              *[F.sum(c).alias(c) for c in sums]).drop("_trip")
+
+
+def shopper_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper's lodging and flight bookings put together into trips."""
+    t = stores(spark, folder)
+    columns = "cust_id", "arr_date", "dep_date"
+    stays = t["reservations"].select(*columns, F.lit(1).alias("stays"), F.lit(0).alias("flights"), "pmt_amt")
+    flights = t["tickets"].select(*columns, F.lit(0).alias("stays"), F.lit(1).alias("flights"), F.lit(0).cast("decimal(12,2)").alias("pmt_amt"))
+    found = trips(stays.unionByName(flights), "cust_id", "arr_date", "dep_date", ["stays", "flights", "pmt_amt"])
+    return found.withColumn("pmt_amt", F.col("pmt_amt").cast("decimal(22,2)"))
+
+
+def travel_catalog_reload(spark: SparkSession, loads: list[dict[str, DataFrame]]) -> DataFrame:
+    """Load the stores into the catalog schema ``travel``, once for each of ``loads``, and return its inventory.
+
+    A load that fails leaves its table as it was. What became of each load is written to the shared folder.
+    """
+    report = [(n, *row) for n, tables in enumerate(loads, 1) for row in load_schema(spark, "travel", tables, PRIMARY_KEYS)]
+    spark.createDataFrame(report, "load int, table_name string, loaded boolean, reason string").write.parquet(
+        f"{new_location(spark, 'travel_loads')}/report")
+    return schema_inventory(spark, "travel")
+
+
 def delete_airline_tickets(spark: SparkSession, folder: str, airline: str = "Saltmarsh Aviation") -> DataFrame:
     """Next state of the tickets table without one airline; written to a new table, then read back."""
     tickets = stores(spark, folder)["tickets"]
@@ -383,3 +420,13 @@ RESERVATION_STAY_LENGTHS_SQL = """
          CAST(sum(pmt_amt) / sum(dep_date - arr_date) AS DOUBLE) AS payment_per_night
   FROM reservations GROUP BY prp_ch
 """
+
+SHOPPER_TRIPS_SQL = """
+  WITH b AS (SELECT cust_id, least(arr_date, dep_date) AS f, greatest(arr_date, dep_date) AS l, 1 AS stay, pmt_amt FROM reservations
+             UNION ALL SELECT cust_id, least(arr_date, dep_date), greatest(arr_date, dep_date), 0, 0 FROM tickets),
+  m AS (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY f, l, stay, pmt_amt) AS n,
+               max(l) OVER (PARTITION BY cust_id ORDER BY f, l, stay, pmt_amt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM b),
+  t AS (SELECT *, sum(CASE WHEN f <= reached THEN 0 ELSE 1 END) OVER (PARTITION BY cust_id ORDER BY n) AS trip FROM m)
+  SELECT cust_id, min(f) AS start_date, max(l) AS end_date, CAST(sum(stay) AS BIGINT) AS stays,
+         CAST(count(*) - sum(stay) AS BIGINT) AS flights, sum(pmt_amt) AS pmt_amt FROM t GROUP BY cust_id, trip
+"""

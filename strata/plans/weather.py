@@ -27,6 +27,8 @@ WEATHER_SCHEMA = (
     "presentWeatherObservationManual array<struct<condition:string,quality:string>>"
 )
 
+MISSING_ELEVATION = 9999
+
 
 def reports(spark: SparkSession, folder: str) -> DataFrame:
     """The collection read with its nested schema (nested fields prune down to the scan)."""
@@ -158,6 +160,16 @@ def weather_push_section(spark: SparkSession, folder: str) -> DataFrame:
     return D.push_value(docs, F.col("_id") == F.lit(first), "sections", "DP1").select("_id", "sections")
 
 
+def weather_nested_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections below the top level: how a ceiling was determined, the elevation as a third coordinate, and
+    the quality of the first past observation's period."""
+    docs = D.set_fields(reports(spark, folder), F.col("qualityControlProcess") == "V020",
+                        {"skyCondition.ceilingHeight.determination": F.lit("C")})
+    docs = D.push_value(docs, F.col("elevation") != MISSING_ELEVATION, "position.coordinates", F.col("elevation"))
+    docs = D.set_fields(docs, F.size("pastWeatherObservationManual") > 0, {"pastWeatherObservationManual.0.period.quality": F.lit("9")})
+    return docs.select("_id", "skyCondition", "position", "pastWeatherObservationManual")
+
+
 def weather_delete_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids left after deleting one document by id and all documents matching two ranges."""
     docs = reports(spark, folder)
@@ -347,3 +359,16 @@ WEATHER_CLEAN_OBSERVATIONS_SQL = """
          nullif(visibility.distance.value, 999999) AS visibility, nullif(skyCondition.ceilingHeight.value, 99999) AS ceiling
   FROM g
 """
+
+WEATHER_NESTED_UPDATES_SQL = """
+  SELECT _id,
+    CASE WHEN qualityControlProcess = 'V020' THEN {'ceilingHeight': {'value': skyCondition.ceilingHeight.value,
+      'quality': skyCondition.ceilingHeight.quality, 'determination': 'C'}, 'cavok': skyCondition.cavok} ELSE skyCondition END AS skyCondition,
+    CASE WHEN elevation <> 9999 THEN {'type': position.type,
+      'coordinates': list_append(coalesce(position.coordinates, []), CAST(elevation AS DOUBLE))} ELSE position END AS position,
+    CASE WHEN len(pastWeatherObservationManual) > 0 THEN list_concat(
+      [{'atmosphericCondition': pastWeatherObservationManual[1].atmosphericCondition,
+        'period': {'value': pastWeatherObservationManual[1].period.value, 'quality': '9'}}],
+      pastWeatherObservationManual[2:]) ELSE pastWeatherObservationManual END AS pastWeatherObservationManual
+  FROM weather_reports
+"""

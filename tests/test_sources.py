@@ -74,10 +74,10 @@ def test_enrich_modes(spark):
     work = _tmp()
     target = spark.createDataFrame([(1, "ab", None, "db"), (2, "abcd", '{"score":9}', "db")],
                                    "id int, name string, rating string, data_source string")
-    over = E.enrich(target, "id", "Rate:", ["id", "name"], EchoModel, f"{work}/r1", "$.rating", "rating")
+    over = E.enrich(target, "id", "Rate:", ["id", "name"], {"rating": "json"}, EchoModel, f"{work}/r1")
     got = {r["id"]: (json.loads(r["rating"]), r["data_source"]) for r in over.collect()}
     assert got == {1: ({"score": 2}, "model"), 2: ({"score": 4}, "model")}
-    fill = E.enrich(target, "id", "Rate:", ["id", "name"], EchoModel, f"{work}/r2", "$.rating", "rating", mode="fill")
+    fill = E.enrich(target, "id", "Rate:", ["id", "name"], {"rating": "json"}, EchoModel, f"{work}/r2", mode="fill")
     assert {r["id"]: json.loads(r["rating"]) for r in fill.collect()} == {1: {"score": 2}, 2: {"score": 9}}
 
 
