@@ -16,22 +16,6 @@ def _c(c: str | Column) -> Column:
 
 # ---- projections and filters -------------------------------------------------
 
-def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Select, rename and drop columns (``* except(...)`` is ``drop``)."""
-    out = df.select(*keep) if keep else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    return out
-
-
-def filter_rows(df: DataFrame, cond: Column) -> DataFrame:
-    """Keep rows where ``cond`` is true (NULL counts as false)."""
-    return df.where(cond)
-
-
 def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
     """Case-sensitive substring match; NULL and empty strings never match."""
     return df.where(F.col(column).contains(text) & (F.length(column) > 0))
@@ -42,6 +26,25 @@ def filter_lexicon(df: DataFrame, column: str, terms: list[str], case_insensitiv
     return df.where(F.col(column).rlike(word_boundary_pattern(terms, case_insensitive)))
 
 
+def filter_terms(df: DataFrame, column: str, terms: DataFrame) -> DataFrame:
+    """Keep texts holding any term of a lexicon of any size as a whole word, or as whole words.
+
+    ``terms`` has one text column. Each term is found through its longest word, so a text meets only the terms
+    that share one of its words. A term of several words is then looked up in the text as it is written.
+    Letter case counts. A term without a letter, digit or underscore matches nothing.
+    """
+    word = F.lit(r"[\p{L}\p{N}_]+")
+    longest = F.array_max(F.transform(F.regexp_extract_all("_term", word, 0), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
+    lexicon = terms.toDF("_term").distinct().select("_term", longest["w"].alias("_word")).where("_word IS NOT NULL")
+    texts = df.select(F.sha2(column, 256).alias("_text_id"), F.col(column).alias("_text")).where("_text IS NOT NULL")
+    met = texts.select("_text_id", F.explode(F.array_distinct(F.regexp_extract_all("_text", word, 0))).alias("_word")).join(lexicon, "_word")
+    edge = r"[\p{L}\p{N}_]"
+    pattern = F.concat(F.lit(f"(?<!{edge})\\Q"), F.replace("_term", F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(f"\\E(?!{edge})"))
+    phrases = met.where("_term != _word").select("_text_id", "_term").join(texts.dropDuplicates(["_text_id"]), "_text_id")
+    found = met.where("_term = _word").select("_text_id").unionByName(phrases.where(F.regexp_like("_text", pattern)).select("_text_id"))
+    return df.join(found.distinct(), F.sha2(column, 256) == F.col("_text_id"), "left_semi")
+
+
 def drop_duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     """Remove identical rows (or rows equal on ``subset``); NULL equals NULL."""
     return df.dropDuplicates(subset) if subset else df.dropDuplicates()
@@ -89,11 +92,6 @@ def join_chain(base: DataFrame, steps: list[tuple[DataFrame, str | list[str] | C
     return reduce(lambda acc, step: acc.join(step[0], step[1], how), steps, base)
 
 
-def semi_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """``key IN (subquery)``."""
-    return df.join(other, on, "left_semi")
-
-
 def anti_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows with no match."""
     return df.join(other, on, "left_anti")
@@ -120,11 +118,6 @@ def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame,
 
 # ---- sorts, limits, ranks, unions --------------------------------------------
 
-def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """Multi-key sort; pass explicit ``asc_nulls_first``/``desc_nulls_last`` columns."""
-    return df.orderBy(*keys)
-
-
 def head_tail(df: DataFrame, order: list[Column], n: int, reverse: list[Column] | None = None) -> DataFrame:
     """First ``n`` rows in ``order``; with ``reverse`` (the opposite order) the last ``n``, returned in ``order``."""
     if reverse is None:
@@ -132,11 +125,6 @@ def head_tail(df: DataFrame, order: list[Column], n: int, reverse: list[Column]
     return df.orderBy(*reverse).limit(n).orderBy(*order)
 
 
-def top_k(df: DataFrame, by: list[Column], k: int) -> DataFrame:
-    """Global top-k: planned as TakeOrderedAndProject (a per-task heap, then one merge of k rows each)."""
-    return df.orderBy(*by).limit(k)
-
-
 def top_k_per_group(df: DataFrame, group: list[str], by: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """Top ``k`` rows per group by ``row_number``; Spark pushes the limit into each window (WindowGroupLimit)."""
     w = Window.partitionBy(*group).orderBy(*by)

@@ -18,6 +18,7 @@ from strata.functions.scalar import parse_json, utc_date
 from strata.operators import enrich as E
 from strata.operators import tables as M
 from strata.operators.history import HistoryStore
+from strata.operators.relational import filter_terms
 from strata.session import new_location
 from strata.sources.files import read_table
 
@@ -280,6 +281,13 @@ def city_reply_store(spark: SparkSession, folder: str, model_factory: Callable[[
     ).select(city.alias("city_id"), "prompt", "first_sent", "calls", "succeeded")
 
 
+def documents_naming_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that name any city ever loaded, as whole words, with their source and language."""
+    names = city_loads(spark, folder).select(F.trim("name")).where(F.trim("name") != "")
+    documents = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    return filter_terms(documents, "text", names).drop("text")
+
+
 # ---- reference SQL -------------------------------------------------------------------
 
 _CURRENT_SQL = """
@@ -352,3 +360,9 @@ ATTACH_COUNTRY_DICTIONARY_SQL = f"""
         FROM (SELECT country_code, count(*) AS n FROM cur GROUP BY 1))
   SELECT city_id, country_code, dictionary FROM cur, d
 """
+
+DOCUMENTS_NAMING_CITIES_SQL = r"""
+  SELECT doc_id, lang, source FROM documents WHERE EXISTS (
+    SELECT 1 FROM (SELECT DISTINCT trim(name, ' ') AS name FROM city_loads) c
+    WHERE name <> '' AND regexp_matches(text, '(^|[^\p{L}\p{N}_])' || regexp_escape(name) || '($|[^\p{L}\p{N}_])'))
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import models as M
+from strata.operators.features import assign_folds
 from strata.operators.relational import drop_incomplete
 from strata.session import new_location
 from strata.sources.files import read_table
@@ -45,3 +46,15 @@ def heart_feature_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weight of each measure in the risk model, by name."""
     model = fit_risk_model(checks(spark, folder)).stages[-1]
     return M.feature_weights(model, MEASURES).where("feature <> '(intercept)'")
+
+
+def heart_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much accuracy the risk model loses in cross-validation without each measure."""
+    clean = drop_incomplete(checks(spark, folder), [*MEASURES, "target"])
+    vectors = VectorAssembler(inputCols=MEASURES, outputCol="measures").transform(clean)
+    scaled = MinMaxScaler(inputCol="measures", outputCol=M.FEATURES).fit(vectors).transform(vectors)
+    rows = assign_folds(scaled.withColumn(M.LABEL, F.col("target").cast("double")), "check_id", 5, stratify="target").select(
+        M.FEATURES, M.LABEL, "fold").cache()
+    losses = M.ablate_features(rows, MEASURES, lambda n: M.logistic(1.0, n))
+    rows.unpersist()
+    return losses

@@ -18,7 +18,7 @@ from strata.operators import constraints as C
 from strata.operators import enrich as E
 from strata.operators import warehouse as W
 from strata.operators.profile import value_counts
-from strata.operators.relational import map_labels
+from strata.operators.relational import map_labels, scalar_lookup
 from strata.session import new_location
 from strata.sources.files import read_table
 
@@ -234,8 +234,7 @@ def segment_theme_labels(spark: SparkSession, folder: str, model_factory: Callab
     label = map_labels(F.lower("theme"), {t.lower(): t for t in THEMES}, "Unknown")
     answers = spark.read.parquet(f"{run}/answers").withColumn("label", label)
     answers.where(F.col("label") == "Unknown").write.parquet(f"{run}/unlisted_replies")
-    segments.join(answers.select("title", "label"), "title", "left").select(
-        "segment_id", "name", F.col("label").alias("theme")).write.parquet(f"{run}/segments")
+    scalar_lookup(segments, answers, "title", "label", "theme").select("segment_id", "name", "theme").write.parquet(f"{run}/segments")
     labelled = spark.read.parquet(f"{run}/segments")
     value_counts(labelled, ["theme"]).write.parquet(f"{run}/theme_counts")
     return labelled

@@ -21,7 +21,7 @@ from strata.operators.tables import alter_columns, delete_where
 from strata.session import new_location
 from strata.sources import jdbc
 from strata.sources.catalog import federated_query, load_schema, schema_inventory
-from strata.sources.files import load_folder, load_typed_csv, read_table, write_csv
+from strata.sources.files import load_typed_csv, read_table, write_csv
 from strata.sources.synth import generate_table, uniform_date, uniform_decimal, uniform_int, sample_foreign_keys
 
 SCHEMAS = {
@@ -231,9 +231,7 @@ def shoppers_jdbc_round_trip(spark: SparkSession, folder: str, partitions: int =
     shoppers = stores(spark, folder)["shoppers"]
     url = jdbc.derby_memory_url("strata_travel")
     jdbc.write_jdbc(shoppers, url, "SHOPPERS", mode="overwrite", batchsize=500)
-    bounds = shoppers.agg(F.min("cust_id").alias("lo"), F.max("cust_id").alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    back = jdbc.read_jdbc(spark, url, "SHOPPERS", "CUST_ID", lo, hi + 1, partitions)
+    back = jdbc.read_jdbc_balanced(spark, url, "SHOPPERS", "CUST_ID", partitions)
     return back.select(*[F.col(c.upper()).cast(t.split()[1]).alias(c)
                          for c, t in ((x.split()[0], x) for x in SCHEMAS["shoppers"].split(", "))])
 
@@ -256,19 +254,18 @@ SHOPPER_BOOKINGS = """
 """
 
 
-def load_bookings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Load yearly exports of reservations, each as a table named after the end of its file's name.
+def load_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of yearly exports of reservations in one scan, each as a table named after the end of its file's name.
 
     A cell that doesn't fit its type, or a missing one other than the second address line, fails the load.
     Loading again replaces the tables. Returns the rows of all tables with ``table_name``.
     """
     schema = SCHEMAS["reservations"]
     required = [c.split()[0] for c in schema.split(", ") if c.split()[0] not in OPTIONAL]
-    tables = load_folder(spark, paths, reader=lambda p: load_typed_csv(spark, p, schema, required))
-    for name, table in tables.items():
-        table.createOrReplaceTempView(f"`{name}`")
-    rows = [table.select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, rows, spark.createDataFrame([], f"table_name string, {schema}"))
+    rows = load_typed_csv(spark, folder, schema, required, by_file="table_name")
+    for name in (r[0] for r in rows.select("table_name").distinct().collect()):  # one for each export
+        rows.where(F.col("table_name") == name).drop("table_name").createOrReplaceTempView(f"`{name}`")
+    return rows
 
 
 def synthetic_reservations(spark: SparkSession, folder: str, n: int = 1000, seed: int = 7) -> DataFrame:

@@ -26,9 +26,14 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = F
             .option("escape", '"').option("multiLine", multiline).csv(path))
 
 
-def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, required: list[str] | None = None) -> DataFrame:
+def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, required: list[str] | None = None,
+                   by_file: str | None = None) -> DataFrame:
     """CSV with a declared schema: a row that does not fit the types fails the load.
 
+    ``path`` may be a folder of exports, each a file or a folder named like one. All are read in one scan.
+    ``by_file`` names a first column that tells each row's export (see :func:`table_name_from_file`); the copy is
+    partitioned by it.
+
     The rows are written to the shared checkpoint folder and read from there: a CSV scan checks
     only the columns it is asked for, so a faulty row would else pass until someone reads its column.
 
@@ -38,7 +43,8 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, req
     """
     null = uuid.uuid4().hex  # stands for an empty cell while parsing, so no text in the file can equal it
     df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-          .option("escape", '"').option("multiLine", True).option("lineSep", "\n").option("nullValue", null).csv(path))
+          .option("escape", '"').option("multiLine", True).option("lineSep", "\n").option("nullValue", null)
+          .option("recursiveFileLookup", bool(by_file)).csv(path))
     if required:
         bad = F.lit(False)
         for c in required:
@@ -46,9 +52,15 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType | str, req
         df = df.withColumn("_bad", bad).where(
             F.when(F.col("_bad"), F.raise_error(F.lit(f"NULL in a required column of {path}"))).otherwise(F.lit(True))
         ).drop("_bad")
-    path = new_location(spark, "typed_csv")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    target = new_location(spark, "typed_csv")
+    if by_file is None:
+        df.write.parquet(target)
+        return spark.read.schema(df.schema).parquet(target)
+    names = df.columns
+    export = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)\.csv(?:/[^/]*)?$", 1)
+    df.withColumn(by_file, F.regexp_extract(export, r"([^_]*)$", 1)).write.partitionBy(by_file).parquet(target)
+    kinds = [f.simpleString().replace(":", " ", 1) for f in df.schema]
+    return spark.read.schema(f"{', '.join(kinds)}, `{by_file}` string").parquet(target).select(by_file, *names)
 
 
 def table_name_from_file(file_name: str) -> str:
@@ -58,20 +70,6 @@ def table_name_from_file(file_name: str) -> str:
     return stem[stem.rfind("_") + 1:] if "_" in stem else stem
 
 
-def load_folder(spark: SparkSession, paths: list[str], skip: list[str] | None = None,
-                reader=None) -> dict[str, DataFrame]:
-    """One table per file, named by :func:`table_name_from_file`; listed names are skipped."""
-    skip = set(skip or [])
-    reader = reader or (lambda p: read_csv(spark, p))
-    tables = {}
-    for p in paths:
-        name = table_name_from_file(p)
-        if name in skip:
-            continue
-        tables[name] = reader(p)
-    return tables
-
-
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str | None = None,
                         array_file: bool = False) -> DataFrame:
     """Nested JSON documents as rows; ``array_file`` for a file holding one top-level array."""
@@ -81,10 +79,11 @@ def read_json_documents(spark: SparkSession, path: str, schema: StructType | str
     return reader.json(path)
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Export with a header and a fixed column order. Spaces around a text stay."""
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite", by: str | None = None) -> str:
+    """Export with a header and a fixed column order. Spaces around a text stay. ``by`` names a column whose
+    values each get a folder of their own."""
     out = df.select(*(columns or df.columns))
-    out.write.mode(mode).option("header", True).option("escape", '"').option(
+    out.write.partitionBy(*[by] if by else []).mode(mode).option("header", True).option("escape", '"').option(
         "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 

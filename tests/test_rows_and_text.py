@@ -26,10 +26,7 @@ def ids(df):
     return [r["id"] for r in df.collect()]
 
 
-def test_projection_and_filters(rows):
-    assert R.project(rows, keep=["id", "t"], rename={"t": "text"}).columns == ["id", "text"]
-    assert R.project(rows, drop=["v"]).columns == ["id", "t"]
-    assert sorted(ids(R.filter_rows(rows, F.col("v") > 0.4))) == [1, 2, 5]
+def test_filters(rows):
     assert sorted(ids(R.filter_contains(rows, "t", "cat"))) == [1, 3]
     assert ids(R.filter_lexicon(rows, "t", ["cat"])) == [1]
     assert sorted(ids(R.filter_lexicon(rows, "t", ["cat"], case_insensitive=True))) == [1, 2]
@@ -47,7 +44,6 @@ def test_scores_and_labels(rows):
 
 def test_joins_through_keys_and_bridges(spark, rows):
     keys = spark.createDataFrame([(1,), (1,), (4,), (None,)], "id int")
-    assert sorted(ids(R.semi_join(rows, keys, "id"))) == [1, 4, 4]
     assert sorted(ids(R.anti_join(rows, keys, "id"))) == [2, 3, 5]
     bridge = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (9, "a"), (2, "gone")], "left_id int, right_id string")
     names = spark.createDataFrame([("a", "A"), ("b", "B")], "code string, name string")
@@ -59,7 +55,6 @@ def test_joins_through_keys_and_bridges(spark, rows):
 
 def test_order_and_ends(rows):
     up, down = [F.asc_nulls_first("v"), F.asc("id")], [F.desc_nulls_last("v"), F.desc("id")]
-    assert ids(R.sort_rows(rows, up)) == [3, 4, 4, 1, 5, 2]
     assert ids(R.head_tail(rows, up, 2)) == [3, 4]
     assert ids(R.head_tail(rows, up, 2, reverse=down)) == [5, 2]
 
@@ -119,3 +114,13 @@ def test_offending_rows_come_whole(spark):
     assert set(found) == {("shoppers", "first_name", "not_null"), ("tickets", "cust_id", "foreign_key")}
     assert found["shoppers", "first_name", "not_null"]["first_name"] is None
     assert found["tickets", "cust_id", "foreign_key"]["cust_id"] == 9 and "airline" in found["tickets", "cust_id", "foreign_key"]
+
+
+def test_a_lexicon_of_any_size(spark):
+    texts = ["the New York times", "New  York", "NewYork", "C++ and more", "say a.b now", "say axb now", "naïve", "na", "", None, "x\\Ey z", "w77777", "w77777_"]
+    terms = ["New York", "C++", "a.b", "na", "x\\Ey", "--", None, "", *[f"w{i}" for i in range(100_000)]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "id int, t string")
+    got = R.filter_terms(df, "t", spark.createDataFrame([(t,) for t in terms], "term string"))
+    assert got.columns == ["id", "t"] and sorted(ids(got)) == [0, 0, 3, 4, 7, 10, 11]
+    few = [t for t in terms[:5]] + ["w77777"]
+    assert sorted(ids(R.filter_lexicon(df, "t", few))) == sorted(ids(got))

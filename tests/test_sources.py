@@ -5,6 +5,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import enrich as E
 from strata.operators import models as K
@@ -102,3 +103,37 @@ def test_folder_in_one_scan(spark):
         shutil.copy(part, f"{flat}/{name}.csv")
     df = files.load_folder_scan(spark, f"{flat}/*.csv", "id int, v string", skip=["skipme"])
     assert sorted((r["table_name"], r["v"]) for r in df.collect()) == [("actor", "snl_actor"), ("host", "snl_host")]
+
+
+def test_ranges_of_equal_size_from_a_database(spark):
+    url = jdbc.derby_memory_url("strata_skew")
+    keys = [*range(900), *[10**9 + i for i in range(90)], None]  # nearly all rows at one end
+    jdbc.write_jdbc(spark.createDataFrame([(k, "v") for k in keys], "K long, V string"), url, "SKEWED")
+    back = jdbc.read_jdbc_balanced(spark, url, "SKEWED", "K", 8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and len(sizes) == 8 and max(sizes) <= 2 * sum(sizes) / 8
+    assert jdbc.read_jdbc_balanced(spark, url, "SKEWED", "K", 1).count() == len(keys)
+
+
+def test_a_folder_of_exports_is_one_typed_load(spark):
+    df = spark.createDataFrame([("x_2020.csv", 1, "a"), ("x_2021.csv", 2, "b\nc"), ("x_2021.csv", 3, None)], "export string, id int, v string")
+    work = _tmp()
+    files.write_csv(df, f"{work}/all", by="export")
+    got = files.load_typed_csv(spark, f"{work}/all", "id int, v string", ["id"], by_file="name")
+    assert got.columns == ["name", "id", "v"]
+    assert sorted(map(tuple, got.collect())) == [("2020", 1, "a"), ("2021", 2, "b\nc"), ("2021", 3, None)]
+    with pytest.raises(Exception):
+        files.load_typed_csv(spark, f"{work}/all", "id int, v string", ["id", "v"], by_file="name")
+
+
+def test_ablation_finds_the_planted_feature(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [(i, [rng.random(), float(i % 2) + rng.random() / 2, rng.random()], float(i % 2)) for i in range(200)]
+    df = K.assemble(spark.createDataFrame(rows, "i long, x array<double>, label double"), "x").withColumn("fold", (F.col("i") / 2 % 2).cast("int")).cache()
+    tree = lambda n: K.tree(3, seed=1)
+    losses = K.ablate_features(df, ["noise", "planted", "more"], tree, k=2).orderBy("rank").collect()
+    assert losses[0]["feature"] == "planted" and losses[0]["loss"] > 0.3 and [r["rank"] for r in losses] == [1, 2, 3]
+    best = K.search_feature_sets(df, {"good": [1, 2], "bad": [0]}, {"tree": tree, "logistic": lambda n: K.logistic(1.0, n)}, k=2)
+    assert best["good"].valid_accuracy > 0.9 > best["bad"].valid_accuracy and best["good"].name in ("tree", "logistic")
