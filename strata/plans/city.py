@@ -131,8 +131,10 @@ def duplicate_reply_cities(parsed: DataFrame) -> DataFrame:
 
 def _write_back(spark: SparkSession, folder: str, mode: str, name: str) -> DataFrame:
     target = city_current_state(spark, folder)
-    parsed = E.parse_replies(model_replies(spark, folder))
     run = new_location(spark, name)
+    E.parse_replies(model_replies(spark, folder)).select(
+        "request_id", "city_id", "livability", "parse_ok", "generated_at").write.parquet(f"{run}/parsed_replies")
+    parsed = spark.read.parquet(f"{run}/parsed_replies")
     duplicate_reply_cities(parsed).write.parquet(f"{run}/duplicate_replies")
     replies = usable_replies(parsed).select("city_id", F.col("livability").alias("_reply"))
     joined = target.join(replies.withColumn("_matched", F.lit(True)), "city_id", "left")

@@ -106,14 +106,15 @@ def top_pr_contributors(spark: SparkSession, folder: str, k: int = 5) -> DataFra
 
 def pr_acceptance_rates(spark: SparkSession, folder: str, min_prs: int = 3) -> DataFrame:
     """Per contributor with at least three requests: total, merged, unmerged and rounded merge percent."""
-    active = L.keep_active(_busiest_pull_requests(spark, folder), "contributor_name", min_prs)
-    return L.acceptance_rates(active, "contributor_name", F.col("pr_merge_status") == "merged").select(
-        "contributor_name", "total", "merged", "unmerged", "percent")
+    rates = L.acceptance_rates(_busiest_pull_requests(spark, folder), "contributor_name", F.col("pr_merge_status") == "merged")
+    return rates.where(F.col("total") >= min_prs).select("contributor_name", "total", "merged", "unmerged", "percent")
 
 
 def pr_cohort_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Mean merge percent of the five busiest against the five least busy active contributors."""
-    rates = pr_acceptance_rates(spark, folder)
+    path = new_location(spark, "pr_rates")  # both cohorts read it
+    pr_acceptance_rates(spark, folder).write.parquet(path)
+    rates = spark.read.parquet(path)
     found = L.compare_cohorts(rates, "contributor_name", "total", "percent", k)
     cohorts = spark.createDataFrame([("top",), ("bottom",)], "cohort string")
     return cohorts.join(found, "cohort", "left").select(
