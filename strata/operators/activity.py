@@ -79,10 +79,9 @@ def top_contributors(df: DataFrame, who: str, k: int, scopes: dict[str, Column |
     return ranked.join(totals, "scope", "inner")
 
 
-def keep_active(df: DataFrame, who: str, min_events: int = 3) -> DataFrame:
-    """Rows of contributors with at least ``min_events`` rows (exact name equality)."""
-    active = df.groupBy(who).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_events).select(who)
-    return df.join(active, who, "left_semi")
+def keep_active(counts: DataFrame, events: str, least: int = 3) -> DataFrame:
+    """Contributors with at least ``least`` events. It reads their counts, not the events again."""
+    return counts.where(F.col(events) >= least)
 
 
 def acceptance_rates(df: DataFrame, who: str, accepted: Column) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.scalar import text_after
+
 # Joint name -> index in the 21-point hand model (wrist 0; per finger base,
 # middle joint and tip). The labelling tool uses 16 of the 21 points.
 JOINT_INDEX = {
@@ -25,12 +27,6 @@ N_POINTS = 21
 MISSING = -1.0
 
 
-def image_name(c: Column) -> Column:
-    """The image file name: the text after the first '-' of the stored path, or the whole path."""
-    pos = F.instr(c, "-")
-    return F.when(pos > 0, c.substr(pos + 1, F.lit(1 << 30))).otherwise(c)
-
-
 def flatten_keypoints(df: DataFrame, keep: list[str] | None = None, of_point: list[str] | None = None) -> DataFrame:
     """One row per labelled point: image, annotation, point position, side (L/R), joint, index, x, y.
 
@@ -39,7 +35,7 @@ def flatten_keypoints(df: DataFrame, keep: list[str] | None = None, of_point: li
     """
     joints = F.create_map(*[x for k, v in JOINT_INDEX.items() for x in (F.lit(k), F.lit(v))])
     keep, of_point = keep or [], of_point or []
-    ann = df.select(*keep, image_name(F.col("data.img")).alias("image"),
+    ann = df.select(*keep, text_after("data.img", "-").alias("image"),
                     F.posexplode_outer("annotations").alias("annotation", "a"))
     pts = ann.select(*keep, "image", "annotation", F.posexplode("a.result").alias("point", "r"))
     label = F.get(F.col("r.value.keypointlabels"), 0)

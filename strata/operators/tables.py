@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.scalar import shift_time
+
 
 def update_where(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFrame:
     """Conditional assignment; rows where ``cond`` is NULL keep their values."""
@@ -187,7 +189,7 @@ def publish_values(history: DataFrame, values: DataFrame, key: str, now: Column)
     sets = [c for c in values.columns if c != key]
     joined = history.join(changes.select(key, F.struct(*sets).alias("_new")), key, "left")
     old = F.struct(*history.columns)
-    ended = old.withField("discontinue_time", now - F.expr("INTERVAL 1 SECOND")).withField("status_flag", F.lit(False))
+    ended = old.withField("discontinue_time", shift_time(now, -1, "SECOND")).withField("status_flag", F.lit(False))
     opened = old.withField("effective_time", now)
     for c in sets:
         opened = opened.withField(c, F.col(f"_new.{c}"))

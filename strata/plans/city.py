@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import parse_json, utc_date
+from strata.functions.scalar import json_value, utc_date
 from strata.operators import enrich as E
 from strata.operators import tables as M
 from strata.operators.history import HistoryStore
@@ -277,7 +277,7 @@ def city_reply_store(spark: SparkSession, folder: str, model_factory: Callable[[
         prompts = E.build_prompts(cities, INSTRUCTION, PROMPT_FIELDS, "city_id")
         E.answer_prompts(prompts, store, model_factory, run=str(batch))
     calls = E.read_store(spark, store, E.REPLIES)
-    city = F.try_variant_get(parse_json(F.substring("prompt", len(INSTRUCTION) + 1, 1 << 30)), F.lit("$.city_id"), "bigint")
+    city = json_value(F.substring("prompt", len(INSTRUCTION) + 1, 1 << 30), "$.city_id").cast("bigint")
     return calls.groupBy("prompt").agg(
         F.to_date(F.min("run")).alias("first_sent"), F.count("*").alias("calls"), F.bool_or(F.col("reply_status") == "").alias("succeeded")
     ).select(city.alias("city_id"), "prompt", "first_sent", "calls", "succeeded")

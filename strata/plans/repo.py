@@ -107,7 +107,7 @@ def top_pr_contributors(spark: SparkSession, folder: str, k: int = 5) -> DataFra
 def pr_acceptance_rates(spark: SparkSession, folder: str, min_prs: int = 3) -> DataFrame:
     """Per contributor with at least three requests: total, merged, unmerged and rounded merge percent."""
     rates = L.acceptance_rates(_busiest_pull_requests(spark, folder), "contributor_name", F.col("pr_merge_status") == "merged")
-    return rates.where(F.col("total") >= min_prs).select("contributor_name", "total", "merged", "unmerged", "percent")
+    return L.keep_active(rates, "total", min_prs).select("contributor_name", "total", "merged", "unmerged", "percent")
 
 
 def pr_cohort_comparison(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -181,9 +181,9 @@ def repo_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def active_pr_authors(spark: SparkSession, folder: str, min_prs: int = 20) -> DataFrame:
     """Per repository, contributors with at least twenty pull requests that carry a merge status."""
     raw = raw_events(spark, folder).where((F.col("event_type") == "pull_request") & F.col("contributor_name").isNotNull())
-    return (raw.groupBy("repo_id", "contributor_name")
-            .agg(F.count("pr_merge_status").alias("prs"), F.count_if(F.col("pr_merge_status") == "merged").alias("merged"))
-            .where(F.col("prs") >= min_prs))
+    counts = raw.groupBy("repo_id", "contributor_name").agg(
+        F.count("pr_merge_status").alias("prs"), F.count_if(F.col("pr_merge_status") == "merged").alias("merged"))
+    return L.keep_active(counts, "prs", min_prs)
 
 
 def repo_contributors_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.scalar import cast_columns
 from strata.operators import constraints as C
 from strata.operators import profile as A
 from strata.operators.joins import pair_totals
@@ -232,8 +233,7 @@ def shoppers_jdbc_round_trip(spark: SparkSession, folder: str, partitions: int =
     url = jdbc.derby_memory_url("strata_travel")
     jdbc.write_jdbc(shoppers, url, "SHOPPERS", mode="overwrite", batchsize=500)
     back = jdbc.read_jdbc_balanced(spark, url, "SHOPPERS", "CUST_ID", partitions)
-    return back.select(*[F.col(c.upper()).cast(t.split()[1]).alias(c)
-                         for c, t in ((x.split()[0], x) for x in SCHEMAS["shoppers"].split(", "))])
+    return cast_columns(back.select(*_columns("shoppers")), dict(c.split() for c in SCHEMAS["shoppers"].split(", ")))
 
 
 def shopper_bookings(spark: SparkSession, shoppers: DataFrame, reservations: DataFrame, tickets: DataFrame) -> DataFrame:
