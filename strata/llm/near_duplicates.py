@@ -3,11 +3,13 @@
 A signature has 32 symbols of 16 bits, in eight chunks of four. Two signatures that differ in at
 most 15 symbols have, by the pigeonhole principle, a chunk with at most one difference. So each
 chunk is indexed once for every symbol that may be wrong, with the other three as the key, and no
-pair within that distance is missed. At a similarity of 0.8 a pair differs in 6.4 symbols on average
-and in more than 15 once in ten thousand pairs, most of which still share a key.
+pair within that distance is missed. At a similarity of 0.8 a pair differs in 6.4 symbols on average.
+Pairs that share a key are proposed up to 18 differences, which loses about one pair in a million.
 
 Signatures only propose families of documents. Inside a family, links are decided on the full sets
 of shingles, in blocks of bounded size; only what is needed to tell components apart leaves a task.
+A large family is first dealt into blocks twice, at random, which joins most near copies of one text
+at a cost that grows with their number. Only members that stay apart then meet all others.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ from strata.llm.words import mix, slices, windows_of, words_of
 
 CHUNKS, CHUNK = 8, 4
 SYMBOLS = CHUNKS * CHUNK
-ALLOWED = 2 * CHUNKS - 1  # differing symbols up to which a pair surely shares a key
+PROPOSED = 18  # differing symbols up to which a pair that shares a key is compared in full; up to 15 all do
 CROWD = 64  # entries of one key in one batch from which one stands for all
-BLOCK = 384  # documents of a family that are compared with as many others in one task
+BLOCK = 384  # documents of a family that are compared with each other, or with as many others, at once
 
 _SEEDS = mix(np.arange(1, 2 * SYMBOLS + 1, dtype=np.uint64))
 
@@ -98,7 +100,7 @@ def _linked(ids: np.ndarray, symbols: np.ndarray) -> list[tuple[int, int]]:
         if not queue:
             queue, left = [left[0]], left[1:]
         at = queue.pop()
-        near = (symbols[left] != symbols[at]).sum(axis=1) <= ALLOWED
+        near = (symbols[left] != symbols[at]).sum(axis=1) <= PROPOSED
         edges += [(ids[at], i) for i in ids[left[near]]]
         queue += list(left[near])
         left = left[~near]
@@ -161,7 +163,7 @@ def _family_links(classes: DataFrame) -> DataFrame:
         sizes = np.diff(np.append(begins, len(order)))
         pairs = begins[sizes == 2]
         a, b = order[pairs], order[pairs + 1]
-        close = ((symbols[a] != symbols[b]).sum(axis=1) <= ALLOWED) | (marks[a] | marks[b] > 0)
+        close = ((symbols[a] != symbols[b]).sum(axis=1) <= PROPOSED) | (marks[a] | marks[b] > 0)
         edges.append(np.stack([ids[a[close]], ids[b[close]]], axis=1))
         for begin, size in zip(begins[sizes > 2], sizes[sizes > 2]):
             group = order[begin : begin + size]
@@ -177,18 +179,50 @@ def _family_links(classes: DataFrame) -> DataFrame:
     return sent.groupBy("shard").applyInArrow(link, "a long, b long").distinct()
 
 
-def _components_of_sets(shingles: np.ndarray, cuts: np.ndarray, percent: int) -> np.ndarray:
-    """Component numbers of the sets, linked where the similarity reaches ``percent``."""
+def _first_cells(families: DataFrame) -> DataFrame:
+    """(member, part, family, row, column): one cell for a family of up to BLOCK members. Members of a
+    larger one go to two cells of about that size, dealt independently."""
+    dealt = F.array(*[F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64("member", F.lit(i)), "blocks").cast("int").alias("column"))
+                      for i in range(2)])
+    cells = families.withColumn("cell", F.explode(F.when(F.col("blocks") > 1, dealt).otherwise(F.slice(dealt, 1, 1))))
+    return cells.select("member", F.col("member").alias("part"), "family", "cell.row", "cell.column")
+
+
+def _remaining_cells(large: DataFrame, links: DataFrame) -> DataFrame:
+    """The cells, as in ``_first_cells``, where members of large families that ``links`` don't join to
+    their family's largest part meet all its members. ``part`` is the part that links join so far."""
+    inside = links.join(large.select(F.col("member").alias("a")), "a", "left_semi")
+    parts = large.join(connected_components(inside), F.col("member") == F.col("node"), "left").select(
+        "member", "family", F.coalesce("component", "member").alias("part"))
+    counts = parts.groupBy("family", "part").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("members"))
+    largest = largest.where(F.col("members") > F.col("main.n")).select(
+        "family", F.col("main.part").alias("main"), F.ceil((F.col("members") - F.col("main.n")) / BLOCK).alias("apart"),
+        F.ceil(F.col("main.n") / BLOCK).alias("joined"))
+    # Blocks of members that are apart come first. They meet every block, the others meet only them.
+    is_apart = F.col("part") != F.col("main")
+    place = F.xxhash64("member")
+    block = F.when(is_apart, F.pmod(place, "apart")).otherwise(F.col("apart") + F.pmod(place, "joined"))
+    last = F.when(is_apart, F.col("apart") + F.col("joined")).otherwise(F.col("apart")) - 1
+    cells = parts.join(largest, "family").select("member", "part", "family", block.alias("block"),
+                                                 F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    return cells.select("member", "part", "family", F.least("block", "other").cast("int").alias("row"),
+                        F.greatest("block", "other").cast("int").alias("column"))
+
+
+def _components_of_sets(shingles: np.ndarray, cuts: np.ndarray, parts: np.ndarray, percent: int) -> np.ndarray:
+    """Component numbers of the sets, linked where the similarity reaches ``percent``. Sets of equal
+    ``parts`` are known to be joined."""
     sizes = np.diff(cuts)
     distinct, at = np.unique(shingles, return_inverse=True)
-    component = np.arange(len(sizes))
+    component = np.unique(parts, return_inverse=True)[1]
     todo = np.ones(len(sizes), dtype=bool)
     present = np.zeros(len(distinct), dtype=np.int32)
-    while True:
+    while len(sizes):
         # Members of the largest component need no comparison with each other.
-        todo_now = todo & (component != np.bincount(component).argmax()) if not todo.all() else todo
+        todo_now = todo & (component != np.bincount(component).argmax())
         if not todo_now.any():
-            return component
+            break
         i = int(todo_now.argmax())
         todo[i] = False
         own = at[cuts[i] : cuts[i + 1]]
@@ -198,6 +232,27 @@ def _components_of_sets(shingles: np.ndarray, cuts: np.ndarray, percent: int) ->
         near = 100 * shared >= percent * (sizes + sizes[i] - shared)
         joined = np.isin(component, component[near])
         component[joined] = component[near].min()
+    return component
+
+
+def _verified_links(texts: DataFrame, cells: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Edges (a, b) that join the documents of each cell as their full sets of shingles do."""
+
+    def verify(cell: pa.Table) -> pa.RecordBatch | None:
+        ids, parts = cell.column("doc_id").to_numpy(), cell.column("part").to_numpy()
+        texts = pa.concat_arrays([b.column("text") for b in unpacked(cell.select(["text"]).to_batches())])
+        shingles, cuts = shingle_sets(texts, shingle)
+        full = np.diff(cuts) > 0
+        ids, cuts = ids[full], np.append(cuts[:-1][full], len(shingles))
+        component = _components_of_sets(shingles, cuts, parts[full], percent)
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, component, ids)
+        linked = least[component] != ids
+        return _edge_batch(np.stack([least[component][linked], ids[linked]], axis=1)) if linked.any() else None
+
+    # The families grow with the corpus: they are joined by shuffle at every size, never broadcast.
+    members = texts.join(cells.hint("merge"), texts["doc_id"] == cells["member"]).drop("member")
+    return map_sorted_groups(members, ["family", "row", "column"], verify, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -216,29 +271,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     families = connected_components(_family_links(classes))
     families = families.select(F.col("node").alias("member"), F.col("component").alias("family"))
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    families = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    families = stored(families.join(sizes, "family"), "near_duplicates")
 
-    # The families grow with the corpus: they are joined by shuffle at every size, never broadcast.
     texts = packed(docs.select("doc_id", "text"))
-    members = texts.join(families.hint("merge"), texts["doc_id"] == families["member"]).select(
-        "doc_id", "text", "family", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    cells = members.select("doc_id", "text", "family", F.least("block", "other").alias("row"),
-                           F.greatest("block", "other").alias("column"))
-
-    def verify(cell: pa.Table) -> pa.RecordBatch | None:
-        ids = cell.column("doc_id").to_numpy()
-        texts = pa.concat_arrays([b.column("text") for b in unpacked(cell.select(["text"]).to_batches())])
-        shingles, cuts = shingle_sets(texts, shingle)
-        full = np.diff(cuts) > 0
-        ids, cuts = ids[full], np.append(cuts[:-1][full], len(shingles))
-        component = _components_of_sets(shingles, cuts, percent)
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, component, ids)
-        linked = least[component] != ids
-        return _edge_batch(np.stack([least[component][linked], ids[linked]], axis=1)) if linked.any() else None
-
-    links = map_sorted_groups(cells, ["family", "row", "column"], verify, "a long, b long")
+    links = stored(_verified_links(texts, _first_cells(families), shingle, percent), "near_duplicates")
+    large = families.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.union(_verified_links(texts, _remaining_cells(large, links), shingle, percent))
     # Documents with equal sets are linked through the class's smallest doc_id.
     copies = known.where("n_shingles > 0").select("doc_id", "digest").join(
         classes.select(F.col("doc_id").alias("least"), "digest"), "digest")

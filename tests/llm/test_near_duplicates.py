@@ -3,6 +3,7 @@
 import random
 import re
 
+from strata.llm import near_duplicates as module
 from strata.llm.components import connected_components
 from strata.llm.near_duplicates import near_duplicates
 
@@ -73,6 +74,33 @@ def test_matches_all_pairs(spark):
         assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == labels[r.doc_id]) for r in got)
 
 
+def test_large_families_match_all_pairs(spark, monkeypatch):
+    """Blocks far smaller than the families of near copies, so that every comparison crosses blocks."""
+    monkeypatch.setattr(module, "BLOCK", 5)
+    docs = made_up(3)
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected(docs, 2)[0]
+
+
+def test_large_families_cost_as_much_as_they_hold(spark, monkeypatch):
+    """Twice as many near copies of one made-up text: about twice as many texts are sent to be compared."""
+    monkeypatch.setattr(module, "BLOCK", 16)
+    sent, send = [], module.map_sorted_groups
+    monkeypatch.setattr(module, "map_sorted_groups", lambda df, *rest: sent.append(df.count()) or send(df, *rest))
+    rng, rows = random.Random(6), []
+    for copies in (300, 600):
+        docs = []
+        for i in range(copies):
+            words = [f"w{k}" for k in range(90)]
+            for _ in range(2):
+                words[rng.randrange(90)] = f"x{rng.randrange(10**6)}"
+            docs.append((i, " ".join(words)))
+        sent.clear()
+        assert {r.component_id for r in near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()} == {0}
+        rows.append(sum(sent))
+    assert rows[0] <= 4 * 300 and rows[1] <= 2.2 * rows[0]
+
+
 def test_odd_rows(spark):
     rows = [(3, "a b c d e f", 1), (3, "a b c d e f", 1), (3, "x y z", 1), (2, "x y z", None), (None, "x y z", 2), (9, "long " * 50_000, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
