@@ -72,7 +72,8 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     if mean is None:
         return hosts.withColumn("failure_rate", F.lit(0.0))
     chance = mean * (1 - mean)
-    between = spread - chance * noise
+    # Rates of one document each say nothing about differences between hosts.
+    between = (spread - chance * noise) / (1 - noise) if noise < 1 else 0.0
     if between <= 0:
         return hosts.withColumn("failure_rate", F.lit(float(mean)))
     weight = max(chance / between - 1, 0.0)

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from strata.llm.line_repeats import remove_repeated_lines
-from strata.llm.quality_rules import HOST_LIMIT, judge_documents, measure_rules
+from strata.llm.quality_rules import HOST_LIMIT, host_failure_rates, judge_documents, measure_rules
 from strata.llm.url_filter import filter_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +64,21 @@ def test_quality_measures_and_hosts(spark):
     assert judge_documents(measure_rules(frame.limit(0))).count() == 0 and 0 < HOST_LIMIT < 1
 
 
+def test_host_rates_follow_the_prior(spark):
+    """Made-up hosts of two or three documents whose true rates follow a beta distribution (2, 3): the
+    shrunk rates are those that this distribution gives."""
+    rng = random.Random(8)
+    rows = []
+    for host in range(20_000):
+        rate = rng.betavariate(2, 3)
+        rows += [(f"h{host}", rng.random() < rate) for _ in range(2 + host % 2)]
+    hosts = host_failure_rates(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()
+    assert len(hosts) == 20_000
+    assert all(abs(h.failure_rate - (h.failures + 2) / (h.documents + 5)) < 0.02 for h in hosts)
+    alone = spark.createDataFrame([(f"h{i}", i < 5) for i in range(20)], "source string, base_failed boolean")
+    assert {round(h.failure_rate, 6) for h in host_failure_rates(alone).collect()} == {0.25}
+
+
 def test_line_runs(spark):
     rng = random.Random(5)
     for run in (1, 2, 3):
