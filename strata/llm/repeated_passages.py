@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,11 @@ def _later(at: Positions, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.sort(order[(at.docs[order] != at.docs[first]) | (at.starts[order] != at.starts[first])])
 
 
+def _first_shard() -> int:
+    """Where a task starts to deal what is decided, so that many small tasks don't all begin at one shard."""
+    return TaskContext.get().partitionId()
+
+
 def _block_hits(docs: DataFrame, block: int) -> DataFrame:
     """Per document, the rolling runs of ``block`` words that match a reference block
     elsewhere. A run that occurs twice within one slice is a hit at once, and one of its copies
@@ -46,7 +52,7 @@ def _block_hits(docs: DataFrame, block: int) -> DataFrame:
     shards = shard_count(docs)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(slices(batches)):
+        for k, batch in enumerate(slices(batches), _first_shard()):
             words = words_of(batch.column("text"))
             at, hashes = words.windows(block)
             if not len(at):
@@ -80,7 +86,7 @@ def _later_windows(texts: DataFrame, hits: DataFrame, window: int, block: int) -
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = (b.filter(b.column("found").is_valid()) for b in batches)
-        for k, batch in enumerate(slices(unpacked(near))):
+        for k, batch in enumerate(slices(unpacked(near)), _first_shard()):
             words = words_of(batch.column("text"))
             hit = np.zeros(len(words.hashes) + 1, dtype=np.int64)
             for first, found in zip(words.first, batch.column("found")):
