@@ -4,7 +4,7 @@ A signature has 32 symbols of 16 bits, in eight chunks of four. Two signatures t
 most 15 symbols have, by the pigeonhole principle, a chunk with at most one difference. So each
 chunk is indexed once for every symbol that may be wrong, with the other three as the key, and no
 pair within that distance is missed. At a similarity of 0.8 a pair differs in 6.4 symbols on average.
-Pairs that share a key are proposed up to 18 differences, which loses about one pair in a million.
+Pairs that share a key are proposed up to 18 differences, which loses about two pairs in a million.
 
 Signatures only propose families of documents. Inside a family, links are decided on the full sets
 of shingles, in blocks of bounded size; only what is needed to tell components apart leaves a task.
