@@ -1,13 +1,17 @@
 """Near-duplicate embeddings: a pivot-permutation index with exact verification.
 
-Each vector is described by its nearest reference points. An inverted list per reference point holds the
-vectors that name it. Two vectors meet in the lists of the points they share, and are compared by
-cosine if they share enough of them. The pair counts in the list of the first shared point only.
+Each vector is described by its nearest reference points. An inverted list for every two reference points
+holds the vectors that name both. So two vectors meet if they share at least two points, and are then compared
+by cosine. The pair counts in the list of the first two points they share only.
+
+The number of reference points grows with the cube root of the number of vectors. Describing the vectors and
+comparing those that meet then both cost about n to the power of 4/3.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +23,9 @@ from strata.llm.components import connected_components
 from strata.llm.groups import map_sorted_groups
 from strata.llm.storage import stored
 
-SAMPLE = 2048  # vectors from which reference points are taken
-PIVOTS = 256  # reference points at most
-NEAREST = 12  # of them describe a vector
-SHARED = 2  # points two vectors must share to be compared
-APART = 0.7  # reference points have a lower cosine than this with each other
+POINTS = 8  # reference points are this many times the cube root of the number of vectors
+SAMPLE = 8  # vectors looked at for each reference point
+NEAREST = 5  # points that describe a vector
 BLOCK = 1024  # vectors of a list that are compared with as many others in one task
 
 
@@ -57,35 +59,44 @@ def _vectors(table: DataFrame) -> DataFrame:
         read, "vec_id long, label long, size int, digest binary, vector binary")
 
 
+def spread_out(rows: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the unit vectors ``rows``: each is the one farthest from all chosen before it. Fewer if the
+    others equal chosen ones."""
+    nearest, chosen = np.full(len(rows), -2.0), [0]
+    while len(chosen) < min(count, len(rows)):
+        np.maximum(nearest, rows @ rows[chosen[-1]], out=nearest)
+        farthest = int(nearest.argmin())
+        if nearest[farthest] > 1 - 1e-9:
+            break
+        chosen.append(farthest)
+    return rows[chosen]
+
+
 def reference_points(classes: DataFrame) -> dict[int, np.ndarray]:
-    """For each vector length, unit vectors that lie apart, from a sample of at most SAMPLE vectors."""
-    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").select("size", "vector").limit(SAMPLE).collect()
-    out = {}
-    for size in {r["size"] for r in sample}:
-        rows = _unit(np.stack([np.frombuffer(r["vector"]) for r in sample if r["size"] == size]))
-        chosen = rows[:1]
-        for row in rows[1:]:
-            if len(chosen) < PIVOTS and (chosen @ row).max() < APART:
-                chosen = np.vstack([chosen, row])
-        out[size] = chosen
-    return out
+    """For each vector length, unit vectors that lie far apart, from a sample. A billion vectors get 8,000 points from
+    64,000 sampled vectors."""
+    count = math.ceil(POINTS * classes.count() ** (1 / 3))
+    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").select("size", "vector").limit(SAMPLE * count).collect()
+    return {size: spread_out(_unit(np.stack([np.frombuffer(r["vector"]) for r in sample if r["size"] == size])), count)
+            for size in {r["size"] for r in sample}}
 
 
 def _describe(classes: DataFrame) -> DataFrame:
-    """``classes`` with the numbers of each vector's nearest reference points, nearest first. Where there are
-    too few points to choose from, all vectors of that length name the same one."""
+    """``classes`` with the sorted numbers of each vector's nearest reference points. Where there are too few
+    points to choose from, all vectors of that length name the same two."""
     points = reference_points(classes)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
-            found = [[0]] * len(sizes)
+            found = [[-1, 0]] * len(sizes)
             for size in np.unique(sizes):
                 if len(points.get(size, ())) > 2 * NEAREST:
                     at = np.flatnonzero(sizes == size)
                     rows = _unit(np.stack([np.frombuffer(batch.column("vector")[i].as_buffer()) for i in at]))
-                    for i, order in zip(at, np.argsort(-(rows @ points[size].T), axis=1)[:, :NEAREST].tolist()):
-                        found[i] = order
+                    named = np.argpartition(-(rows @ points[size].T), NEAREST, axis=1)[:, :NEAREST]
+                    for i, numbers in zip(at, np.sort(named, axis=1).tolist()):
+                        found[i] = numbers
             yield batch.append_column("points", pa.array(found, pa.list_(pa.int32())))
 
     schema = "vec_id long, copies long, label long, size int, vector binary, points array<int>"
@@ -95,9 +106,10 @@ def _describe(classes: DataFrame) -> DataFrame:
 def _links(described: DataFrame, cosine: float) -> DataFrame:
     """(vec_id, links, root): in each list, how many vectors a vector is linked with, and the smallest of those
     it is joined to there."""
-    lists = described.select("*", F.explode("points").alias("point"))
-    blocks = lists.groupBy("label", "size", "point").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    lists = lists.join(blocks, ["label", "size", "point"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    later = lambda point, i: F.transform(F.slice("points", i + 2, F.size("points")), lambda other: F.struct(point.alias("first"), other.alias("second")))
+    lists = described.select("*", F.inline(F.flatten(F.transform("points", later))))
+    blocks = lists.groupBy("label", "size", "first", "second").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    lists = lists.join(blocks, ["label", "size", "first", "second"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     cells = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"row": F.least("block", "other"), "column": F.greatest("block", "other")}).drop("blocks", "other")
 
@@ -106,25 +118,20 @@ def _links(described: DataFrame, cosine: float) -> DataFrame:
         order = np.argsort(block, kind="stable")
         ids, copies, block = ids[order], copies[order], block[order]
         rows = _unit(np.frombuffer(b"".join(cell.column("vector").to_pylist())).reshape(len(ids), -1)[order])
-        named = cell.column("points").combine_chunks()
-        width = len(named[0])
-        marks = np.zeros((len(ids), PIVOTS), dtype=np.float32)
-        np.put_along_axis(marks, named.flatten().to_numpy().reshape(-1, width)[order], 1, axis=1)
-        point = cell.column("point")[0].as_py()
+        named = np.stack(cell.column("points").to_pylist())[order]
+        second = cell.column("second")[0].as_py()
         cut = int(np.searchsorted(block, block[-1])) if block[0] != block[-1] else 0
         left, right = (slice(0, cut), slice(cut, None)) if cut else (slice(None), slice(None))
-        close = (rows[left] @ rows[right].T >= cosine) & (marks[left] @ marks[right].T >= min(SHARED, width))
-        close &= marks[left, :point] @ marks[right, :point].T == 0
-        if not cut:
-            np.fill_diagonal(close, False)
-        links = np.zeros(len(ids), dtype=np.int64)
-        links[left] += close @ copies[right]
-        if cut:
-            links[right] += copies[left] @ close
-        if not links.any():
-            return None
-        a, b = np.nonzero(close)
+        a, b = np.nonzero(rows[left] @ rows[right].T >= cosine)
         b = b + cut
+        before = sum((named[a, i, None] == named[b]).any(axis=1) & (named[a, i] < second) for i in range(named.shape[1]))
+        counted = (before == 1) & (a != b)  # no other two shared points come first
+        a, b = a[counted], b[counted]
+        if not len(a):
+            return None
+        links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
+        if cut:
+            links += np.bincount(b, copies[a], len(ids)).astype(np.int64)
         root = ids.copy()
         while True:  # the smallest id spreads over the links of this cell
             least = root.copy()
@@ -137,7 +144,7 @@ def _links(described: DataFrame, cosine: float) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(root[linked])],
                                           names=["vec_id", "links", "root"])
 
-    return map_sorted_groups(cells, ["label", "size", "point", "row", "column"], verify, "vec_id long, links long, root long")
+    return map_sorted_groups(cells, ["label", "size", "first", "second", "row", "column"], verify, "vec_id long, links long, root long")
 
 
 def link_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from strata.llm.vector_links import link_vectors
+from strata.llm.vector_links import link_vectors, spread_out
 
 
 def brute_force(rows, cosine=0.98):
@@ -35,6 +35,27 @@ def test_links_found(spark):
     assert label[2007] == 2006 and all(label[i] == i for i in range(2000, 2007))
 
 
+def test_vectors_in_a_narrow_cone(spark):
+    """Invented vectors with a mean cosine of 0.8, as many text models give, and close copies of a quarter of them."""
+    rng = np.random.default_rng(5)
+    loose = rng.normal(size=(2400, 32))
+    vectors = np.concatenate([loose, loose[:600] + rng.normal(size=(600, 32)) * 0.3]) + 2 * np.sign(rng.normal(size=32))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = np.triu(unit @ unit.T >= 0.98, 1)
+    assert 0.75 < (unit[:500] @ unit[:500].T).mean() < 0.85 and close.sum() > 300
+    got = link_vectors(spark.createDataFrame([(i, 0, v) for i, v in enumerate(vectors.tolist())], "vec_id long, label int, embedding array<double>"))
+    assert 0.95 * 2 * close.sum() <= sum(r.n_links for r in got.collect()) <= 2 * close.sum()
+
+
+def test_reference_points_lie_apart():
+    rng = np.random.default_rng(6)
+    rows = np.concatenate([np.eye(8), np.eye(8)[:1] + rng.normal(size=(200, 8)) * 1e-3])
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    chosen = spread_out(rows, 8)
+    assert len(chosen) == 8 and (chosen @ chosen.T - np.eye(8)).max() < 0.01
+    assert len(spread_out(np.repeat(rows[:3], 5, axis=0), 8)) == 3
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, [1.0, 0.0]), (1, 0, [1.0, 0.0]), (None, 0, [1.0, 0.0]), (2, 0, [2.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
