@@ -18,7 +18,7 @@ from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.storage import stored
 from strata.llm.token_counts import count_tokens
 from strata.llm.tokens import tokenizer_file
-from strata.llm.training_order import token_sequences, write_training_order
+from strata.llm.training_order import token_stream, write_training_order
 from strata.llm.url_filter import filter_urls
 from strata.llm.vector_links import link_vectors
 from strata.session import new_location
@@ -70,8 +70,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as shards of token sequences in training order; one row per sequence tells where."""
-    sequences = token_sequences(_table(spark, folder, "documents"), tokenizer_file())
-    return write_training_order(sequences, new_location(spark, "training_order"), ORDER_KEY)
+    docs = _table(spark, folder, "documents").select("text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return write_training_order(token_stream(docs, tokenizer_file()), new_location(spark, "training_order"), ORDER_KEY)
 
 
 def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,7 +108,8 @@ def _links(described: DataFrame, cosine: float) -> DataFrame:
     it is joined to there."""
     later = lambda point, i: F.transform(F.slice("points", i + 2, F.size("points")), lambda other: F.struct(point.alias("first"), other.alias("second")))
     lists = described.select("*", F.inline(F.flatten(F.transform("points", later))))
-    blocks = lists.groupBy("label", "size", "first", "second").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = lists.groupBy("label", "size", "first", "second").agg(F.count("*").alias("vectors")).where("vectors > 1")
+    blocks = blocks.withColumn("blocks", F.ceil(F.col("vectors") / BLOCK).cast("int")).drop("vectors")
     lists = lists.join(blocks, ["label", "size", "first", "second"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     cells = lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"row": F.least("block", "other"), "column": F.greatest("block", "other")}).drop("blocks", "other")

@@ -6,12 +6,13 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.bpe import decode_documents, decoder_of, digest_round_trip, encode_documents, encoder_of
 from strata.llm.packing import document_pieces, pack_pieces
 from strata.llm.tokens import fast_encoder, tokenizer_file
-from strata.llm.training_order import permute, read_slots, token_sequences, write_training_order
+from strata.llm.training_order import permute, read_manifest, read_slots, token_stream, write_training_order
 
 
 def made_up_texts(seed, n=1500):
@@ -87,15 +88,27 @@ def test_training_order(spark, tmp_path):
     for count in (1, 2, 3, 17, 1000, 4097):
         assert sorted(permute(np.arange(count), count, 5)) == list(range(count))
     assert (permute(np.arange(1000), 1000, 5) != permute(np.arange(1000), 1000, 6)).sum() > 900
-    path = tokenizer_file()
+    path, library = tokenizer_file(), Tokenizer.from_file(tokenizer_file())
     texts = [t for t in made_up_texts(3, 60)] + [None]
-    docs = spark.createDataFrame([(t, 2) for t in texts], "text string, slot int").repartition(4)
-    got = sorted(write_training_order(token_sequences(docs, path, 64), str(tmp_path), 9, shard_size=50).collect())
-    assert [r.slot for r in got] == list(range(len(got))) and sum(r.documents for r in got) == len(texts)
-    read = list(read_slots(str(tmp_path), 0, 10**6, 64, shard_size=50))
-    assert [zlib.crc32(s.tobytes()) for s in read] == [r.ids_crc32 for r in got]
-    assert all((a == b).all() for a, b in zip(read_slots(str(tmp_path), 77, 60, 64, shard_size=50), read[77:137], strict=True))
-    library = Tokenizer.from_file(path)
-    ids = sorted(i for t in texts for i in library.encode(t or "", add_special_tokens=False).ids if i)
-    assert sorted(i for s in read for i in s.tolist() if i) == ids
-    assert write_training_order(token_sequences(docs.limit(0), path), str(tmp_path / "none"), 9).count() == 0
+    table, groups = str(tmp_path / "table"), {"parquet.block.size": 2000, "parquet.block.size.row.check.min": 5}
+    spark.createDataFrame([(t, 2) for t in texts], "text string, slot int").repartition(3).write.options(**groups).parquet(table)
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    orders = []
+    for split in ("128m", "3k"):  # the order doesn't depend on how the files are split
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        docs, folder = spark.read.parquet(table).select("*", *place), str(tmp_path / split)
+        stream = token_stream(docs, path)
+        got = sorted(write_training_order(stream, folder, 9, 64, 50).collect())
+        assert [r.slot for r in got] == list(range(len(got))) and sum(r.documents for r in got) == len(texts)
+        read = list(read_slots(folder, 0, 10**6))
+        assert [zlib.crc32(s.tobytes()) for s in read] == [r.ids_crc32 for r in got]
+        assert all((a == b).all() for a, b in zip(read_slots(folder, 77, 60), read[77:137], strict=True))
+        orders.append((stream.select("part", "run").distinct().count(), got))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert orders[0][0] == 3 < orders[1][0] and orders[0][1] == orders[1][1]
+    ids = [i for r in sorted(docs.collect(), key=lambda r: (r.file, r.row)) for i in [*library.encode(r.text or "", add_special_tokens=False).ids, 0]]
+    assert read_manifest(folder) == {"sequences": -(-len(ids) // 64), "length": 64, "id_bytes": 2, "shard_size": 50, "key": 9}
+    corpus = np.concatenate([read[slot] for slot in permute(np.arange(len(read)), len(read), 9)])
+    assert corpus[: len(ids)].tolist() == ids and not corpus[len(ids) :].any()
+    assert write_training_order(token_stream(docs.limit(0), path), str(tmp_path / "none"), 9).count() == 0
+    assert list(read_slots(str(tmp_path / "none"), 0, 5)) == []
