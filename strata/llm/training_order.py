@@ -55,13 +55,13 @@ def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The token ids of ``docs`` (``text``, and ``file`` and ``row``, which tell its place), each document closed by id 0.
 
     Rows hold many documents: ``part`` and ``run`` number a run of rows that follow each other in one file, ``file``
-    and ``row`` say where it begins, ``before`` how many ids it has before these. ``size`` counts the ``ids``, which are
-    16-bit where the vocabulary allows, else 32-bit; ``ends`` are the documents' last places among them. A null text
+    and ``row`` say where it begins, ``before`` how many ids it has before these. ``size`` counts the ``ids``, of ``width``
+    bytes each: 2 where the vocabulary allows, else 4; ``ends`` are the documents' last places among them. A null text
     is empty. Within a partition, rows of a file must come in order, as Spark reads them.
     """
     with open(tokenizer, encoding="utf-8") as file:
         source = docs.sparkSession.sparkContext.broadcast(file.read())
-    kind = id_type(source.value)
+    kind, closing = id_type(source.value), bytes(4)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = fast_encoder(source.value)
@@ -71,21 +71,21 @@ def token_stream(docs: DataFrame, tokenizer: str) -> DataFrame:
             follows = [a[0] == b[0] and a[1] <= b[1] for a, b in zip([last, *places], places)]
             cuts = [0, *(i for i in range(1, len(places)) if not follows[i]), len(places)]
             last = places[-1]
-            encoded = [np.frombuffer(i, dtype=np.uint32) for i in encoder.encode(batch.column("text").to_pylist())]
+            encoded = encoder.encode(batch.column("text").to_pylist())
             for first, end in zip(cuts, cuts[1:]):
                 if not follows[first]:
                     run, begin, before = run + 1, places[first], 0
-                ids = np.concatenate([x for i in encoded[first:end] for x in (i, np.zeros(1, dtype=np.uint32))])
-                ends = np.cumsum([len(i) + 1 for i in encoded[first:end]]) - 1
+                ids = np.frombuffer(closing.join([*encoded[first:end], b""]), dtype=np.uint32)
+                ends = np.cumsum([len(i) // 4 + 1 for i in encoded[first:end]]) - 1
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "run": run, "file": begin[0], "row": begin[1], "before": before, "size": len(ids),
+                    "part": part, "run": run, "file": begin[0], "row": begin[1], "before": before, "size": len(ids), "width": np.dtype(kind).itemsize,
                     "ends": ends.astype(np.int64).tobytes(), "ids": ids.astype(kind).tobytes()}], schema)
                 before += len(ids)
 
     schema = pa.schema([("part", pa.int32()), ("run", pa.int32()), ("file", pa.string()), ("row", pa.int64()), ("before", pa.int64()),
-                        ("size", pa.int64()), ("ends", pa.binary()), ("ids", pa.binary())])
+                        ("size", pa.int64()), ("width", pa.int32()), ("ends", pa.binary()), ("ids", pa.binary())])
     return docs.select("text", "file", "row").mapInArrow(
-        encode, "part int, run int, file string, row long, before long, size long, ends binary, ids binary")
+        encode, "part int, run int, file string, row long, before long, size long, width int, ends binary, ids binary")
 
 
 def id_type(source: str) -> type:
@@ -122,11 +122,10 @@ def write_training_order(stream: DataFrame, folder: str, key: int, length: int =
     """
     stream = stored(stream, "token_stream", "zstd")  # in corpus order, neighbours compress well together
     runs = stream.groupBy("part", "run").agg(  # about one for each split of the input
-        F.first("file").alias("file"), F.first("row").alias("row"), F.sum("size").alias("size"), F.sum(F.octet_length("ids")).alias("bytes"))
+        F.first("file").alias("file"), F.first("row").alias("row"), F.sum("size").alias("size"), F.max("width").alias("width"))
     runs = sorted(runs.collect(), key=lambda r: (r["file"] or "", r["row"] or 0, r["part"], r["run"]))
     starts = dict(zip([(r["part"], r["run"]) for r in runs], np.cumsum([0, *(r["size"] for r in runs)]).tolist()))
-    tokens = sum(r["size"] for r in runs)
-    total, width = -(-tokens // length), sum(r["bytes"] for r in runs) // tokens if tokens else 2
+    total, width = -(-sum(r["size"] for r in runs) // length), max((r["width"] for r in runs), default=2)
     manifest = {"sequences": total, "length": length, "id_bytes": width, "shard_size": shard_size, "key": key}
     _write_whole(f"{folder}/{MANIFEST}", [json.dumps(manifest).encode()])
 

@@ -90,11 +90,11 @@ def test_training_order(spark, tmp_path):
     assert (permute(np.arange(1000), 1000, 5) != permute(np.arange(1000), 1000, 6)).sum() > 900
     path, library = tokenizer_file(), Tokenizer.from_file(tokenizer_file())
     texts = [t for t in made_up_texts(3, 60)] + [None]
-    table, groups = str(tmp_path / "table"), {"parquet.block.size": 2000, "parquet.block.size.row.check.min": 5}
+    table, groups = str(tmp_path / "table"), {"parquet.block.row.count.limit": 10}
     spark.createDataFrame([(t, 2) for t in texts], "text string, slot int").repartition(3).write.options(**groups).parquet(table)
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     orders = []
-    for split in ("128m", "3k"):  # the order doesn't depend on how the files are split
+    for split in ("128m", "1k"):  # the order doesn't depend on how the files are split
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
         docs, folder = spark.read.parquet(table).select("*", *place), str(tmp_path / split)
         stream = token_stream(docs, path)
