@@ -53,8 +53,8 @@ def heart_feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     clean = drop_incomplete(checks(spark, folder), [*MEASURES, "target"])
     vectors = VectorAssembler(inputCols=MEASURES, outputCol="measures").transform(clean)
     scaled = MinMaxScaler(inputCol="measures", outputCol=M.FEATURES).fit(vectors).transform(vectors)
-    rows = assign_folds(scaled.withColumn(M.LABEL, F.col("target").cast("double")), "check_id", 5, stratify="target").select(
-        M.FEATURES, M.LABEL, "fold").cache()
+    folds = assign_folds(scaled.withColumn(M.LABEL, F.col("target").cast("double")), "check_id", 5, stratify="target")
+    rows = M.training_table(folds.select(M.FEATURES, M.LABEL, "fold"))
     losses = M.ablate_features(rows, MEASURES, lambda n: M.logistic(1.0, n))
     rows.unpersist()
     return losses
