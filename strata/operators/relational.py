@@ -53,12 +53,14 @@ def drop_duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataF
 def count_duplicates(df: DataFrame, by: list[str] | None = None, cols: list[str] | None = None) -> DataFrame:
     """Rows beyond the first of each group of identical rows, optionally per ``by`` group.
 
-    Grouping treats NULL as equal to NULL, like pandas ``duplicated``. The
-    first aggregation runs map-side, so repeated rows collapse before the shuffle.
+    Grouping treats NULL as equal to NULL, like pandas ``duplicated``. Rows
+    are dealt by their values before they are counted: few of them repeat, so
+    counting in the tasks that read a file would keep nearly all its rows in memory.
     """
     cols = cols or df.columns
     by = by or []
-    groups = df.groupBy(*dict.fromkeys(by + cols)).agg(F.count(F.lit(1)).alias("_n"))
+    keys = list(dict.fromkeys(by + cols))
+    groups = df.repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*by).agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("duplicates"))
 
 

@@ -124,3 +124,18 @@ def test_a_lexicon_of_any_size(spark):
     assert got.columns == ["id", "t"] and sorted(ids(got)) == [0, 0, 3, 4, 7, 10, 11]
     few = [t for t in terms[:5]] + ["w77777"]
     assert sorted(ids(R.filter_lexicon(df, "t", few))) == sorted(ids(got))
+
+
+def comparing_starts_after_dealing(df, capsys):
+    """Whether no step below the first shuffle groups rows, so that reading a large file keeps none of them."""
+    capsys.readouterr()
+    df.explain()
+    steps = capsys.readouterr().out.splitlines()
+    return not any("Aggregate" in s for s in steps[max(i for i, s in enumerate(steps) if "Exchange" in s):])
+
+
+def test_repeats_are_counted_after_dealing_rows_by_value(rows, capsys):
+    counted = R.count_duplicates(rows, by=["t"])
+    assert {r["t"]: (r["rows"], r["duplicates"]) for r in counted.collect()}[None] == (2, 1)
+    whole = rows.select("id", "t")
+    assert comparing_starts_after_dealing(R.count_duplicates(whole), capsys)
