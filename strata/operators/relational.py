@@ -46,16 +46,19 @@ def filter_terms(df: DataFrame, column: str, terms: DataFrame) -> DataFrame:
 
 
 def drop_duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Remove identical rows (or rows equal on ``subset``); NULL equals NULL."""
-    return df.dropDuplicates(subset) if subset else df.dropDuplicates()
+    """Remove identical rows (or rows equal on ``subset``); NULL equals NULL.
+
+    Rows are dealt by their values before they are compared. Few rows of a table repeat, so comparing them in the
+    tasks that read it would only keep nearly all of a file's rows in memory.
+    """
+    return df.repartition(*(subset or df.columns)).dropDuplicates(subset)
 
 
 def count_duplicates(df: DataFrame, by: list[str] | None = None, cols: list[str] | None = None) -> DataFrame:
     """Rows beyond the first of each group of identical rows, optionally per ``by`` group.
 
     Grouping treats NULL as equal to NULL, like pandas ``duplicated``. Rows
-    are dealt by their values before they are counted: few of them repeat, so
-    counting in the tasks that read a file would keep nearly all its rows in memory.
+    are dealt by their values before they are counted (see drop_duplicate_rows).
     """
     cols = cols or df.columns
     by = by or []

@@ -11,6 +11,7 @@ from strata.operators import evaluation as V
 from strata.operators import profile as A
 from strata.operators import relational as R
 from strata.operators import tables as M
+from strata.plans import repo
 from strata.session import new_location
 from strata.sources import catalog, files
 
@@ -139,3 +140,10 @@ def test_repeats_are_counted_after_dealing_rows_by_value(rows, capsys):
     assert {r["t"]: (r["rows"], r["duplicates"]) for r in counted.collect()}[None] == (2, 1)
     whole = rows.select("id", "t")
     assert comparing_starts_after_dealing(R.count_duplicates(whole), capsys)
+
+
+@pytest.mark.parametrize("job", [
+    repo.repo_contributors_approx,
+])
+def test_activity_jobs_drop_repeats_after_dealing_rows_by_value(spark, data_dir, capsys, job):
+    assert comparing_starts_after_dealing(job(spark, data_dir), capsys)
