@@ -147,3 +147,7 @@ def test_repeats_are_counted_after_dealing_rows_by_value(rows, capsys):
 ])
 def test_activity_jobs_drop_repeats_after_dealing_rows_by_value(spark, data_dir, capsys, job):
     assert comparing_starts_after_dealing(job(spark, data_dir), capsys)
+
+
+def test_repeats_are_dropped_after_dealing_rows_by_value(rows, capsys):
+    assert comparing_starts_after_dealing(R.drop_duplicate_rows(rows.select("id", "t")), capsys)
