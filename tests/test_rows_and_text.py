@@ -145,6 +145,7 @@ def test_repeats_are_counted_after_dealing_rows_by_value(rows, capsys):
 @pytest.mark.parametrize("job", [
     repo.repo_contributors_approx,
     repo.busiest_repo_span,
+    repo.repo_activity_by_hour,
 ])
 def test_activity_jobs_drop_repeats_after_dealing_rows_by_value(spark, data_dir, capsys, job):
     assert comparing_starts_after_dealing(job(spark, data_dir), capsys)
