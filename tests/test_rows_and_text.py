@@ -147,6 +147,7 @@ def test_repeats_are_counted_after_dealing_rows_by_value(rows, capsys):
     repo.busiest_repo_span,
     repo.repo_activity_by_hour,
     repo.repo_activity_by_month,
+    repo.repo_activity_by_year,
 ])
 def test_activity_jobs_drop_repeats_after_dealing_rows_by_value(spark, data_dir, capsys, job):
     assert comparing_starts_after_dealing(job(spark, data_dir), capsys)
